@@ -34,56 +34,77 @@ from rcflow.functions.time import epoch_ms
 BUCKET_GAPS = 60
 
 
-def _chain_exits(times: np.ndarray, starts: np.ndarray, gap: int, max_steps: int) -> np.ndarray:
-    """Index of the last emission for chains starting at each index in ``starts``."""
-    nxt = np.searchsorted(times, times + gap, side="left")
+STRIDE = 1 << 40
+
+
+def _composite(pdf: pd.DataFrame, keys: list[str]) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """Sort a shard by (group, time) and give each row ``group * STRIDE + time - base``.
+
+    Searching the composite for ``composite + gap`` finds the next time at
+    least ``gap`` later within the same group for all groups at once; a hit
+    in another group means the chain ends.
+    """
+    pdf = pdf.sort_values([*keys, "time"], kind="stable").reset_index(drop=True)
+    group = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy(dtype=np.int64)
+    times = pdf["time"].to_numpy(dtype=np.int64)
+    base = int(times.min()) if len(times) else 0
+    return pdf, group, group * STRIDE + (times - base)
+
+
+def _next_index(comp: np.ndarray, group: np.ndarray, gap: int) -> np.ndarray:
+    nxt = np.searchsorted(comp, comp + gap, side="left")
+    n = len(comp)
+    same = nxt < n
+    same[same] = group[nxt[same]] == group[same]
+    return np.where(same, nxt, -1)
+
+
+def _follow(nxt: np.ndarray, starts: np.ndarray, max_steps: int, collect: bool = False):
+    """Follow chains from ``starts``; return last positions (and every visited position)."""
     pos = starts.copy()
-    n = len(times)
+    visited = [pos.copy()] if collect else None
     for _ in range(max_steps + 1):
         step = nxt[pos]
-        move = step < n
+        move = step >= 0
         if not move.any():
             break
         pos = np.where(move, step, pos)
-    return pos
-
+        if collect:
+            visited.append(pos[move])
+    return pos, (np.concatenate(visited) if collect else None)
 
-def _chain(times: np.ndarray, start: int, gap: int) -> list[int]:
-    """Indices emitted when the chain starts at index ``start``."""
-    out = [start]
-    n = len(times)
-    while True:
-        j = int(np.searchsorted(times, times[out[-1]] + gap, side="left"))
-        if j >= n:
-            return out
-        out.append(j)
 
-
-def _candidate_exits(by: list[str], gap: int, bucket_ms: int, start_ms: int):
+def _candidate_exits(keys: list[str], gap: int, bucket_ms: int, start_ms: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("time", kind="stable")
+        pdf, group, comp = _composite(pdf, keys)
         times = pdf["time"].to_numpy(dtype=np.int64)
-        bucket = int(pdf["_bucket"].iloc[0])
-        lo = start_ms + bucket * bucket_ms
-        head = int(np.searchsorted(times, lo + gap, side="left"))
-        starts = np.arange(min(head + 1, len(times)), dtype=np.int64)
-        exits = _chain_exits(times, starts, gap, bucket_ms // gap + 1)
-        out = pd.DataFrame({"_bucket": bucket, "entry": times[starts], "exit": times[exits]})
-        for col in by:
-            out[col] = pdf[col].iloc[0]
+        lo = start_ms + pdf["_bucket"].to_numpy(dtype=np.int64) * bucket_ms
+        # Candidates: records in the bucket's first gap, plus the first one after it.
+        head = times < lo + gap
+        first_after = np.searchsorted(comp, comp - times + lo + gap, side="left")
+        extra = np.zeros(len(times), dtype=bool)
+        ok = first_after < len(times)
+        hits = first_after[ok]
+        extra[hits[group[hits] == group[ok]]] = True
+        starts = np.flatnonzero(head | extra)
+        nxt = _next_index(comp, group, gap)
+        exits, _ = _follow(nxt, starts, bucket_ms // gap + 1)
+        out = pdf.loc[starts, keys].reset_index(drop=True)
+        out["entry"] = times[starts]
+        out["exit"] = times[exits]
         return out
 
     return fn
 
 
-def _replay(by: list[str], gap: int, out_cols: list[str]):
+def _replay(keys: list[str], gap: int, bucket_ms: int, out_cols: list[str]):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("time", kind="stable").reset_index(drop=True)
+        pdf, group, comp = _composite(pdf, keys)
         times = pdf["time"].to_numpy(dtype=np.int64)
-        seed = int(pdf["_seed"].iloc[0])
-        start = int(np.searchsorted(times, seed, side="left"))
-        idx = _chain(times, start, gap)
-        return pdf.loc[idx, out_cols]
+        seeds = np.flatnonzero(times == pdf["_seed"].to_numpy(dtype=np.int64))
+        nxt = _next_index(comp, group, gap)
+        _, visited = _follow(nxt, seeds, bucket_ms // gap + 1, collect=True)
+        return pdf.loc[np.unique(visited), out_cols]
 
     return fn
 
@@ -95,62 +116,55 @@ def throttle(
     by: Sequence[str] = (),
     tie_order: Sequence[str] = ("topic", "partition", "offset"),
     time_col: str = "timestamp",
+    shards: int | None = None,
 ) -> DataFrame:
     """Records that pass the gate, with ``time`` (epoch ms) added.
 
     Records are walked in ``(time, *tie_order)`` order per ``by`` group; the
     gate starts at ``start_ms``; a record passes when ``time - last >= gap_ms``
-    and then ``last`` becomes its time.
+    and then ``last`` becomes its time. ``(group, bucket)`` units are spread
+    over ``shards`` pandas tasks and processed vectorised inside each.
     """
     by = list(by)
     ties = [c for c in tie_order if c not in by]
     bucket_ms = gap_ms * BUCKET_GAPS
     spark = records.sparkSession
+    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*by, "_bucket"]
 
     timed = records.withColumn("time", epoch_ms(F.col(time_col))).where(F.col("time") >= F.lit(start_ms + gap_ms))
     # One row per (group, millisecond): the first record in tie order.
     firsts = timed.groupBy(*by, "time").agg(F.min(F.struct(*ties)).alias("_first"))
     firsts = firsts.select(*by, "time", *[F.col("_first")[c].alias(c) for c in ties])
     firsts = firsts.withColumn("_bucket", F.floor((F.col("time") - F.lit(start_ms)) / F.lit(bucket_ms)).cast("bigint"))
+    firsts = firsts.withColumn("_shard", F.pmod(F.xxhash64(*keys), F.lit(shards)))
+
+    def ddl(cols):
+        return ", ".join(f"`{c}` {firsts.schema[c].dataType.simpleString()}" for c in cols)
 
-    schema_by = [firsts.schema[c].dataType.simpleString() for c in by]
-    cand_schema = ", ".join([f"`{c}` {t}" for c, t in zip(by, schema_by)] + ["_bucket BIGINT", "entry BIGINT", "exit BIGINT"])
-    candidates = firsts.groupBy(*by, "_bucket").applyInPandas(_candidate_exits(by, gap_ms, bucket_ms, start_ms), cand_schema)
+    cand_schema = ddl(keys) + ", entry BIGINT, exit BIGINT"
+    candidates = firsts.groupBy("_shard").applyInPandas(_candidate_exits(keys, gap_ms, bucket_ms, start_ms), cand_schema)
 
     # Chain buckets in time order per group. The table holds at most one row
     # per distinct millisecond in the first gap of each bucket.
-    table = candidates.orderBy(*by, "_bucket", "entry").collect()
+    table = candidates.orderBy(*keys, "entry").collect()
     seeds = []
-    state: dict[tuple, int] = {}
-    current_key = None
-    bucket_rows: list = []
-
-    def flush(rows):
-        if not rows:
-            return
-        key = tuple(rows[0][c] for c in by)
-        last = state.get(key, start_ms)
-        threshold = last + gap_ms
-        for r in rows:
-            if r["entry"] >= threshold:
-                seeds.append((*key, rows[0]["_bucket"], int(r["entry"])))
-                state[key] = int(r["exit"])
-                return
-
+    last_exit: dict[tuple, int] = {}
+    done: set[tuple] = set()
     for r in table:
-        k = (tuple(r[c] for c in by), r["_bucket"])
-        if k != current_key:
-            flush(bucket_rows)
-            bucket_rows, current_key = [], k
-        bucket_rows.append(r)
-    flush(bucket_rows)
-
-    seed_schema = ", ".join([f"`{c}` {t}" for c, t in zip(by, schema_by)] + ["_bucket BIGINT", "_seed BIGINT"])
-    seed_df = spark.createDataFrame(seeds, seed_schema)
+        unit = tuple(r[c] for c in keys)
+        if unit in done:
+            continue
+        group = unit[:-1]
+        if r["entry"] >= last_exit.get(group, start_ms) + gap_ms:
+            seeds.append((*unit, int(r["entry"])))
+            last_exit[group] = int(r["exit"])
+            done.add(unit)
+
+    seed_df = spark.createDataFrame(seeds, ddl(keys) + ", _seed BIGINT")
     out_cols = [*by, "time", *ties]
-    out_schema = ", ".join(f"`{c}` {firsts.schema[c].dataType.simpleString()}" for c in out_cols)
-    seeded = firsts.join(F.broadcast(seed_df), on=[*by, "_bucket"], how="inner")
-    return seeded.groupBy(*by, "_bucket").applyInPandas(_replay(by, gap_ms, out_cols), out_schema)
+    seeded = firsts.join(F.broadcast(seed_df), on=keys, how="inner")
+    return seeded.groupBy("_shard").applyInPandas(_replay(keys, gap_ms, bucket_ms, out_cols), ddl(out_cols))
 
 
 def offset_heartbeats(log: DataFrame, start_ms: int, gap_ms: int = 60_000) -> DataFrame:

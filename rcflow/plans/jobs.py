@@ -363,3 +363,60 @@ def approx_edit_size_quantiles(spark, tables):
 
 def approx_heavy_hitter_titles(spark, tables, support: float = 0.002):
     return K.heavy_hitter_titles(_log(spark, tables), support)
+
+
+# ---- storage and delivery ------------------------------------------------
+
+def write_topics(spark, tables, clock_ms: int | None = None, log_path: str | None = None):
+    """Route capture messages, append them to a file log partitioned by topic, read it back."""
+    from rcflow.plans import delivery as D
+    from rcflow.session import new_work_path
+
+    records, _ = I.ingest_captures(_lines(spark, tables), clock_ms)
+    path = log_path or new_work_path(spark, "file-log")
+    return D.write_topics(spark, records, path).select("topic", "key", "value")
+
+
+def ingest_capture_to_log(spark, tables, clock_ms: int | None = None, log_path: str | None = None,
+                          quarantine_path: str | None = None):
+    """Full capture ingest into a file log and a quarantine; returns the stored records."""
+    from rcflow.plans import delivery as D
+    from rcflow.session import new_work_path
+
+    log_path = log_path or new_work_path(spark, "file-log")
+    quarantine_path = quarantine_path or new_work_path(spark, "quarantine")
+    return D.ingest_to_log(spark, _lines(spark, tables), log_path, quarantine_path, clock_ms).select("topic", "key", "value")
+
+
+def ingest_heartbeats(spark, tables, start_ms: int | None = None, url: str = "http://receiver.example/heartbeat",
+                      requests_path: str | None = None):
+    """Heartbeats from the log, each POSTed as JSON; returns the heartbeats."""
+    from rcflow.plans import delivery as D
+    from rcflow.session import new_work_path
+
+    log = _log(spark, tables)
+    requests_path = requests_path or new_work_path(spark, "requests")
+    return D.post_heartbeats(spark, log, url, requests_path, _armed_at(log, start_ms)).select("time", "offset", "topic")
+
+
+def post_json(spark, tables, url: str = "http://receiver.example/heartbeat", requests_path: str | None = None):
+    """POST the log's heartbeats and return the requests as recorded by the transport."""
+    from rcflow.plans import delivery as D
+    from rcflow.session import new_work_path
+
+    requests_path = requests_path or new_work_path(spark, "requests")
+    log = _log(spark, tables)
+    D.post_heartbeats(spark, log, url, requests_path, _armed_at(log, None))
+    return D.recorded_requests(spark, requests_path)
+
+
+def file_log_merge(spark, tables, log_path: str | None = None):
+    """Merge the log's exports into a file log, then rerun the merge; returns the stored log."""
+    from rcflow.plans import delivery as D
+    from rcflow.session import new_work_path
+
+    path = log_path or new_work_path(spark, "file-log")
+    exports = _log(spark, tables)
+    D.merge_exports(spark, exports, path)
+    D.merge_exports(spark, exports, path)
+    return D.file_log(spark, path)

@@ -44,7 +44,8 @@ def write_records(records: DataFrame, path: str, mode: str = "append") -> None:
     records.select(*LOG_COLUMNS).write.mode(mode).partitionBy("topic").parquet(path)
 
 
-def _has_table(spark: SparkSession, path: str) -> bool:
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds any data files (hidden and marker files aside)."""
     local = path.replace("file:", "")
     if "://" in path and not path.startswith("file:"):
         jvm = spark.sparkContext._jvm
@@ -56,9 +57,9 @@ def _has_table(spark: SparkSession, path: str) -> bool:
 
 def read_file_log(spark: SparkSession, path: str) -> DataFrame:
     """The stored file log (empty with the log's schema when nothing is stored yet)."""
-    if not _has_table(spark, path):
+    if not has_table(spark, path):
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.parquet(path).select(*LOG_COLUMNS)
+    return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
 
 
 def append_new_records(spark: SparkSession, exports: DataFrame, path: str) -> int:

@@ -20,8 +20,12 @@ LOG_SCHEMA = "key STRING, value STRING, topic STRING, partition INT, offset BIGI
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file log (a parquet table or folder with the log's columns)."""
-    return spark.read.parquet(path)
+    """Read a file log (a parquet table, or a folder partitioned by topic).
+
+    The schema is given rather than inferred, so a topic folder named like a
+    number still reads back as a string topic.
+    """
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
 def read_kafka(spark: SparkSession, brokers: str, topics: str | Iterable[str], streaming: bool = True,
