@@ -420,3 +420,13 @@ def file_log_merge(spark, tables, log_path: str | None = None):
     D.merge_exports(spark, exports, path)
     D.merge_exports(spark, exports, path)
     return D.file_log(spark, path)
+
+
+def hourly_volume_anomalies(spark, tables, baseline_days: int = 3, threshold: float = 3.0):
+    """Hours whose per-family counts depart from the same hour on the preceding days."""
+    return P.hourly_volume_anomalies(spark, _log(spark, tables), baseline_days, threshold)
+
+
+def sequence_restarts(spark, tables):
+    """Numbering segments of the ingest writer's sequence keys: restarts, lost and repeated numbers."""
+    return P.sequence_restarts(_log(spark, tables))

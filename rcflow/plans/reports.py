@@ -270,3 +270,76 @@ def fill_empty_batches(spark: SparkSession, log: DataFrame, interval: int | str
     start, end = _span(log, start, end)
     grid = interval_grid(spark, start, end, interval)
     return fill_channels(grid, channel_counts(log, interval))
+
+
+def hourly_volume_anomalies(spark: SparkSession, log: DataFrame, baseline_days: int = 3, threshold: float = 3.0,
+                            min_expected: float = 5.0, start=None, end=None) -> DataFrame:
+    """Flag hours whose accepted-event count per family departs from the same hour on preceding days.
+
+    Every hour of the span is reported for each known family, idle hours as
+    0, so an outage shows up as a run of flagged zeros. ``expected`` and
+    ``stddev`` come from the same hour of day on the ``baseline_days``
+    preceding days; an hour is flagged when its count is more than
+    ``threshold`` standard deviations (at least one event) away from
+    ``expected``, or when it is idle although ``expected >= min_expected``.
+    """
+    from rcflow.functions.family import FAMILY_RULES, OTHER_FAMILY, SIX_CHAR_FAMILY
+
+    families = [label for _, label in FAMILY_RULES] + [SIX_CHAR_FAMILY, OTHER_FAMILY]
+    ev = reader_events(log, "summary", "1 hour")
+    counts = ev.groupBy(F.col("batch_start").alias("hour"), "modality").agg(F.count(F.lit(1)).alias("events"))
+    start, end = _span(log, start, end)
+    grid = interval_grid(spark, start, end, "1 hour", "hour").select(
+        "hour", F.explode(F.array(*[F.lit(f) for f in families])).alias("modality"))
+    filled = grid.join(counts, on=["hour", "modality"], how="left").withColumn(
+        "events", F.coalesce(F.col("events"), F.lit(0)).cast("bigint"))
+    filled = filled.withColumn("_hod", F.hour("hour")).withColumn("_day", F.unix_date(F.to_date("hour")))
+    w = Window.partitionBy("modality", "_hod").orderBy("_day").rangeBetween(-baseline_days, -1)
+    out = filled.select(
+        "hour", "modality", "events",
+        F.avg("events").over(w).alias("expected"),
+        F.stddev_pop("events").over(w).alias("stddev"),
+        F.count(F.lit(1)).over(w).alias("_n"),
+    )
+    # Counts are roughly Poisson: never trust a spread below sqrt(expected).
+    spread = F.greatest(F.col("stddev"), F.sqrt(F.col("expected")), F.lit(1.0))
+    z = (F.col("events") - F.col("expected")) / spread
+    flagged = (F.col("_n") >= 2) & ((F.abs(z) > threshold) | ((F.col("events") == 0) & (F.col("expected") >= min_expected)))
+    return out.select("hour", "modality", "events", "expected", "stddev", z.alias("z_score"),
+                      F.coalesce(flagged, F.lit(False)).alias("flagged"))
+
+
+def sequence_restarts(log: DataFrame, bucket: str = "1 minute") -> DataFrame:
+    """Numbering segments of the ingest writer's sequence keys.
+
+    The writer numbers records 1, 2, 3, ... and starts again at 1 when it
+    restarts. Records with a numeric key are taken in ``(timestamp, topic,
+    partition, offset)`` order; each key ``1`` opens a segment. Per segment:
+    its time range, first and last key, records, distinct keys, keys missing
+    between the smallest and largest (lost numbering) and repeated keys
+    (re-sent records).
+    """
+    recs = log.select(*LOG_KEY, "timestamp", F.col("key").cast("bigint").alias("seq")).distinct()
+    recs = recs.where(F.col("seq").isNotNull())
+    recs = recs.withColumn("_b", floor_time(F.col("timestamp"), bucket)).withColumn(
+        "_start", (F.col("seq") == 1).cast("int"))
+    order = ["timestamp", *LOG_KEY]
+    per_bucket = recs.groupBy("_b").agg(F.sum("_start").alias("_s"))
+    # One row per bucket of the span; only this small table is ordered globally.
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("_before", F.coalesce(F.sum("_s").over(before), F.lit(0)))
+    recs = recs.join(per_bucket.select("_b", "_before"), on="_b")
+    running = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    recs = recs.withColumn("segment", F.col("_before") + F.sum("_start").over(running))
+    per_key = recs.groupBy("segment", "seq").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_t0"), F.max("timestamp").alias("_t1"))
+    seg = per_key.groupBy("segment").agg(
+        F.min("_t0").alias("started_at"), F.max("_t1").alias("ended_at"),
+        F.min("seq").alias("first_key"), F.max("seq").alias("last_key"),
+        F.sum("_n").cast("bigint").alias("records"), F.count(F.lit(1)).alias("distinct_keys"),
+    )
+    return seg.select(
+        F.col("segment").cast("bigint"), "started_at", "ended_at", "first_key", "last_key", "records", "distinct_keys",
+        (F.col("last_key") - F.col("first_key") + 1 - F.col("distinct_keys")).alias("missing_keys"),
+        (F.col("records") - F.col("distinct_keys")).alias("repeated_keys"),
+    )

@@ -135,3 +135,59 @@ def documents(spark: SparkSession, rs: ReaderStream) -> DataFrame:
     if posted is None:
         return spark.createDataFrame([], DOC_SCHEMA)
     return posted.select("batch_start", "channel", "count", "body")
+
+
+def _processing_time_batch(rs: ReaderStream):
+    from rcflow.operators.batching import cap_per_batch
+    from rcflow.operators.counts import dimension_counts
+    from rcflow.operators.documents import summary_documents
+    from rcflow.operators.events import reader_events
+    from rcflow.plans.readers import EMPTY_BODY, data_documents
+    from rcflow.sources.log import LOG_KEY
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        recs = select_topics(batch, rs.topics)
+        if rs.partition is not None:
+            recs = recs.where(F.col("partition") == rs.partition)
+        recs = recs.select(*LOG_COLUMNS).distinct().withColumn("batch_start", F.current_timestamp())
+        if rs.capacity is not None:
+            kept, _ = cap_per_batch(recs.select(*LOG_KEY, "timestamp", "batch_start"), rs.capacity)
+            recs = recs.join(kept.select(*LOG_KEY), on=LOG_KEY, how="left_semi")
+        events = reader_events(recs.drop("batch_start"), rs.profile, None, with_json=True).withColumn(
+            "batch_start", F.current_timestamp())
+        docs = data_documents(events).unionByName(
+            summary_documents(dimension_counts(events, rs.profile)).withColumnRenamed("dimension", "channel"))
+        channels = spark.createDataFrame([(c,) for c in ("data", "type", "modality", "language")], "channel STRING")
+        out = channels.join(docs.drop("batch_start"), on="channel", how="left").select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.current_timestamp().alias("batch_start"),
+            "channel",
+            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+            F.coalesce(F.col("body"), F.lit(EMPTY_BODY)).alias("body"),
+        )
+        out.write.mode("overwrite").parquet(f"{rs.documents}/batch={batch_id}")
+        if rs.endpoint:
+            stored = spark.read.parquet(f"{rs.documents}/batch={batch_id}")
+            post_documents(stored.select(channel_url(rs.endpoint, F.col("channel")).alias("url"), "body"), rs.transport)
+
+    return run
+
+
+def start_processing_time(stream: DataFrame, rs: ReaderStream, trigger: dict | None = None):
+    """Reader batched by micro-batch arrival, as a live deployment runs it.
+
+    Every micro-batch is one batch: its records (after the capacity cap) give
+    the four documents, stamped with the micro-batch's processing time.
+    Intervals without new data do not trigger a micro-batch.
+    """
+    writer = stream.writeStream.foreachBatch(_processing_time_batch(rs)).option("checkpointLocation", rs.checkpoint)
+    writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
+    return writer.start()
+
+
+def processing_time_documents(spark: SparkSession, rs: ReaderStream) -> DataFrame:
+    """Documents of a processing-time reader: ``batch_id, batch_start, channel, count, body``."""
+    if not has_table(spark, rs.documents):
+        return spark.createDataFrame([], "batch_id BIGINT, " + DOC_SCHEMA)
+    return spark.read.schema("batch_id BIGINT, " + DOC_SCHEMA).parquet(rs.documents)
