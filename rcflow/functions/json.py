@@ -15,16 +15,30 @@ _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _NUMBER_KINDS = _INTEGER_KINDS + ["FLOAT", "DOUBLE"]
 
 
-def strict_object(text: Column) -> Column:
-    """Parse ``text`` as a strict JSON object, else NULL.
-
-    ``try_parse_json`` already rejects broken text, single quotes, bare keys
-    and repeated keys at any depth. The text must also start with ``{`` and
-    end with ``}`` (JSON white space aside), which rules out arrays, scalars
-    and trailing text after the object.
+def object_in_array(text: Column) -> Column:
+    """Parse ``[text]``: a one-element array holding the object when ``text`` is a strict JSON object.
+
+    ``try_parse_json`` rejects broken text, single quotes, bare keys and keys
+    repeated at any depth, but it stops after the first value. Wrapping the
+    text in brackets makes trailing text a syntax error (``[{..} x]``) or a
+    second element (``[{..},{..}]``), which ``first_object`` rejects. The text
+    must also start with ``{`` (JSON white space aside), ruling out arrays and
+    scalars. Materialise the result (see ``operators.validate.with_doc``)
+    before calling ``first_object`` so the text is parsed once.
     """
-    framed = text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$")
-    return F.when(framed, F.try_parse_json(text))
+    framed = text.rlike(r"^[ \t\n\r]*\{")
+    return F.when(framed, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+
+
+def first_object(parsed: Column) -> Column:
+    """The object from ``object_in_array``, or NULL when the text held anything more."""
+    single = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(single, F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def strict_object(text: Column) -> Column:
+    """Parse ``text`` as a strict JSON object, else NULL (as one expression; see ``object_in_array``)."""
+    return first_object(object_in_array(text))
 
 
 def value_kind(doc: Column, path: str) -> Column:

@@ -32,16 +32,18 @@ def reader_events(
 
     Columns: ``topic, partition, offset, timestamp, type, modality,
     server_name`` plus ``batch_start`` (when ``interval`` is given),
-    ``event_json`` (the event re-serialised, when ``with_json``) and one
+    ``event_json`` (the event's JSON text, when ``with_json``) and one
     column per ``extra`` field function of the parsed document.
     """
-    need_doc = with_json or bool(extra)
+    need_doc = bool(extra)
     df = log.select(*LOG_KEY, "timestamp", "value")
     fields = reader_fields(df, profile, keep_doc=need_doc).where(F.col("error").isNull())
     cols = [*LOG_KEY, "timestamp", "type", "modality", "server_name"]
     extras = [fn(F.col("doc")).alias(name) for name, fn in (extra or {}).items()]
     if with_json:
-        extras.append(F.to_json(F.col("doc")).alias("event_json"))
+        # An accepted value is exactly one strict JSON object, so its text is
+        # embedded as is (no re-serialisation).
+        extras.append(F.col("value").alias("event_json"))
     out = fields.select(*cols, *extras)
     if dedup:
         # Rows sharing a record key are exact copies, so a distinct over the

@@ -31,12 +31,17 @@ def ordered_position(
     """
     part = list(partition_by)
     keys = part + list(buckets)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    before = Window.partitionBy(*part).orderBy(*buckets).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_bucket_first"))
-    inside = Window.partitionBy(*keys).orderBy(*order)
+    # One non-nullable struct key, so the optimizer infers no extra filters
+    # for the join and the two branches read the same scan exchange.
+    keyed = df.withColumn("_okey", F.struct(*keys))
+    sizes = keyed.groupBy("_okey").agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    before = (Window.partitionBy(*[F.col("_okey")[c] for c in part])
+              .orderBy(*[F.col("_okey")[c] for c in buckets])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_okey", F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_bucket_first"))
+    inside = Window.partitionBy("_okey").orderBy(*order)
     return (
-        df.join(offsets, on=keys, how="inner")
+        keyed.join(offsets, on="_okey", how="inner")
         .withColumn(name, F.col("_bucket_first") + F.row_number().over(inside) + F.lit(start - 1))
-        .drop("_bucket_first")
+        .drop("_bucket_first", "_okey")
     )

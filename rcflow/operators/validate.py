@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rcflow.functions.family import DIRECT_WEIGHTED_FAMILY, SUMMARY_PREFIX_FAMILIES
-from rcflow.functions.json import strict_object, string_field
+from rcflow.functions.json import first_object, object_in_array, string_field
 
 PROFILES = ("summary", "direct")
 
@@ -39,11 +39,6 @@ def host_families(profile: str) -> list[str]:
     return list(SUMMARY_PREFIX_FAMILIES) if profile == "summary" else [DIRECT_WEIGHTED_FAMILY]
 
 
-def parse_values(df: DataFrame, value_col: str = "value", doc_col: str = "doc") -> DataFrame:
-    """Add ``doc``: the value parsed as a strict JSON object (NULL when it is not one)."""
-    return df.withColumn(doc_col, strict_object(F.col(value_col)))
-
-
 def reader_error(doc: Column, type_: Column, modality: Column, server_name: Column, profile: str,
                  value: Column | None = None) -> Column:
     """First failing reason for a reader, or NULL when the record is accepted."""
@@ -62,6 +57,12 @@ def reader_error(doc: Column, type_: Column, modality: Column, server_name: Colu
     return expr
 
 
+def with_doc(df: DataFrame, text_col: str, name: str = "doc") -> DataFrame:
+    """Add ``name``: ``text_col`` parsed as a strict JSON object (NULL otherwise), parsing it once."""
+    wrapped = _generated(df, **{f"_{name}_array": object_in_array(F.col(text_col))})
+    return wrapped.withColumn(name, first_object(F.col(f"_{name}_array"))).drop(f"_{name}_array")
+
+
 def _generated(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns through a one-row generator.
 
@@ -82,7 +83,7 @@ def reader_fields(df: DataFrame, profile: str = "summary", value_col: str = "val
     than ``not_object``.
     """
     _check_profile(profile)
-    parsed = _generated(df, doc=strict_object(F.col(value_col)))
+    parsed = with_doc(df, value_col)
     doc = F.col("doc")
     out = _generated(
         parsed,
@@ -98,7 +99,7 @@ def reader_fields(df: DataFrame, profile: str = "summary", value_col: str = "val
 
 def ingest_fields(df: DataFrame, data_col: str = "data", keep_doc: bool = False) -> DataFrame:
     """Add ``wiki`` and ``error`` for ingest: a strict JSON object with a non-empty string ``wiki``."""
-    parsed = _generated(df, doc=strict_object(F.col(data_col)))
+    parsed = with_doc(df, data_col)
     out = _generated(parsed, wiki=string_field(F.col("doc"), "$.wiki"))
     err = (
         F.when(F.col("doc").isNull(), NOT_OBJECT)

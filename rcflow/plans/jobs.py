@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rcflow.functions.family import modality_of
-from rcflow.functions.json import value_kind
 from rcflow.operators import counts as C
 from rcflow.operators import sessions as S
 from rcflow.operators import sketches as K
@@ -67,11 +66,13 @@ def read_topic_tail_job(spark: SparkSession, tables: str, topics: str | None = N
 # ---- validation and enrichment ------------------------------------------
 
 def parse_events(spark: SparkSession, tables: str) -> DataFrame:
-    """Per record: whether the value is a strict JSON object, and the object re-serialised."""
-    log = _log(spark, tables).select(*LOG_KEY, "value")
-    parsed = reader_fields(log, "summary", keep_doc=True)
+    """Per record: whether the value is a strict JSON object, and its JSON text when it is."""
+    from rcflow.operators.validate import with_doc
+
+    parsed = with_doc(_log(spark, tables).select(*LOG_KEY, "value"), "value")
+    is_object = F.col("doc").isNotNull()
     return parsed.select(
-        *LOG_KEY, F.col("doc").isNotNull().alias("is_object"), F.to_json("doc").alias("doc")
+        *LOG_KEY, is_object.alias("is_object"), F.when(is_object, F.col("value")).alias("doc")
     ).distinct()
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rcflow.functions.family import modality_of
-from rcflow.functions.json import boolean_true, integer_field, number_field, string_field, strict_object
+from rcflow.functions.json import boolean_true, integer_field, number_field, string_field
 from rcflow.functions.time import floor_time
 from rcflow.operators.batching import cap_report, fill_channels, interval_grid
 from rcflow.operators.counts import dimension_counts
 from rcflow.operators.events import reader_events
-from rcflow.operators.validate import reader_fields
+from rcflow.operators.validate import reader_fields, with_doc
 from rcflow.sources.log import LOG_COLUMNS, LOG_KEY, distinct_records
 
 
@@ -122,7 +122,7 @@ def edit_size_by_wiki_day(log: DataFrame) -> DataFrame:
 
 def event_lag_report(log: DataFrame, late_ms: int = 600_000) -> DataFrame:
     """Per arrival hour: events, events later than ``late_ms`` and the largest lag."""
-    parsed = log.select(*LOG_KEY, "timestamp", F.inline(F.array(F.struct(strict_object(F.col("value")).alias("doc")))))
+    parsed = with_doc(log.select(*LOG_KEY, "timestamp", "value"), "value")
     fields = parsed.select(
         *LOG_KEY, "timestamp",
         F.inline(F.array(F.struct(
@@ -217,7 +217,7 @@ def server_name_mismatch(log: DataFrame, sites: DataFrame) -> DataFrame:
     site_hosts = sites.select(F.col("dbname").alias("topic"), F.col("server_name").alias("expected"))
     # The site list is a small dimension table; it is joined by broadcast.
     recs = log.select(*LOG_KEY, "value").join(F.broadcast(site_hosts), on="topic", how="inner")
-    parsed = recs.select(*LOG_KEY, "expected", F.inline(F.array(F.struct(strict_object(F.col("value")).alias("doc")))))
+    parsed = with_doc(recs, "value")
     found = F.coalesce(string_field(F.col("doc"), "$.server_name"), F.lit("(missing)"))
     rows = parsed.where(F.col("doc").isNotNull()).select(*LOG_KEY, "expected", found.alias("found")).distinct()
     return (

@@ -19,13 +19,29 @@ LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 LOG_SCHEMA = "key STRING, value STRING, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Hash-partition a scan by record key when it has fewer splits than the cluster has cores.
+
+    A split holds at most one row group or ``maxPartitionBytes``, so this only
+    happens to small logs, where a few tasks would otherwise parse all the
+    JSON. The record-key partitioning is the one the later de-duplication
+    needs, so that shuffle is not repeated. Large logs are left as scanned:
+    for them de-duplication shuffles only narrow parsed rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *LOG_KEY)
+    return df
+
+
+def read_log(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """Read a file log (a parquet table, or a folder partitioned by topic).
 
     The schema is given rather than inferred, so a topic folder named like a
     number still reads back as a string topic.
     """
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    df = spark.read.schema(LOG_SCHEMA).parquet(path)
+    return spread_small_scan(df) if spread else df
 
 
 def read_kafka(spark: SparkSession, brokers: str, topics: str | Iterable[str], streaming: bool = True,

@@ -48,6 +48,10 @@ def test_strict_object(spark):
         "{wiki:'enwiki'}": False,
         "{'wiki':'enwiki'}": False,
         '{"a":1} x': False,
+        '{"a":1}{"b":2}': False,
+        '{"a":1},{"b":2}': False,
+        '{"a":1}\n': True,
+        '{"s":"}{"}': True,
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "v string")
     got = dict(df.select("v", strict_object(F.col("v")).isNotNull()).collect())
