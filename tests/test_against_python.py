@@ -180,3 +180,93 @@ def test_capture_frames_and_sequence(spark, tables):
                 if (B.strict(d) or {}).get("wiki") not in (None, "") and B.is_str(B.strict(d).get("wiki"))]
     seq = {(r[0], r[1]): r[2] for r in jobs.assign_sequence(spark, tables).collect()}
     assert seq == {k: i + 1 for i, k in enumerate(accepted)}
+
+
+def _accepted(records, profile="summary"):
+    for r in records:
+        if B.reason(r["value"], profile) is None:
+            yield r, B.strict(r["value"])
+
+
+def test_extract_and_parse(spark, tables, records):
+    got = {(r[0], r[1], r[2]): tuple(r[3:]) for r in jobs.extract_fields_direct(spark, tables).collect()}
+    exp = {}
+    for r in records:
+        d = B.strict(r["value"]) or {}
+        vals = tuple(d.get(k) if B.is_str(d.get(k)) else None for k in ("type", "modality", "server_name"))
+        why = B.reason(r["value"], "direct")
+        exp[(r["topic"], r["partition"], r["offset"])] = (*vals, "not_object" if why == "null_value" else why)
+    assert got == exp
+    parsed = {(r[0], r[1], r[2]): (r[3], B.strict(r[4]) if r[4] else None) for r in jobs.parse_events(spark, tables).collect()}
+    assert parsed == {(r["topic"], r["partition"], r["offset"]): (B.strict(r["value"]) is not None, B.strict(r["value"]))
+                      for r in records}
+
+
+def test_cap_and_top(spark, tables, records):
+    batches = collections.defaultdict(list)
+    for r in records:
+        batches[B.hour(r["ms"])].append((r["ms"], r["topic"], r["partition"], r["offset"]))
+    kept = {(t, p, o) for rows in batches.values() for _, t, p, o in sorted(rows)[:10]}
+    assert {(r[0], r[1], r[2]) for r in jobs.cap_per_batch_job(spark, tables).collect()} == kept
+    per = collections.Counter((B.hour(r["ms"]), r["topic"]) for r, _ in _accepted(records))
+    top = collections.defaultdict(list)
+    for (h, t), n in per.items():
+        top[h].append((-n, t))
+    exp = {(h, i + 1): (t, -n) for h, rows in top.items() for i, (n, t) in enumerate(sorted(rows)[:10])}
+    got = {(_ms(r[0]), r[1]): (r[2], r[3]) for r in jobs.top_wikis_per_hour(spark, tables).collect()}
+    assert got == exp
+
+
+def test_lag_actions_and_mismatch(spark, tables, records):
+    lag = {}
+    actions = collections.Counter()
+    for r in records:
+        d = B.strict(r["value"])
+        if d is not None and B.is_int(d.get("producer_time")) and B.is_num(d.get("timestamp")):
+            x = d["producer_time"] - 1000 * d["timestamp"]
+            e = lag.setdefault(B.hour(r["ms"]), [0, 0, None])
+            e[0] += 1
+            e[1] += x > 600000
+            e[2] = x if e[2] is None else max(e[2], x)
+        if B.reason(r["value"]) is None and d["type"] == "log":
+            lt = d.get("log_type") if B.is_str(d.get("log_type")) else None
+            la = d.get("log_action") if B.is_str(d.get("log_action")) else None
+            actions[(B.day(r["ms"]), lt, la)] += 1
+    got = {_ms(r[0]): [r[1], r[2], r[3]] for r in jobs.event_lag_report(spark, tables).collect()}
+    assert got == {h: [a, b, int(c)] for h, (a, b, c) in lag.items()}
+    got = {(r[0], r[1], r[2]): r[3] for r in jobs.log_action_counts(spark, tables).collect()}
+    assert got == dict(actions)
+
+
+def test_sketch_accuracy(spark, tables, records):
+    users = collections.defaultdict(set)
+    sizes = collections.defaultdict(list)
+    for r, d in _accepted(records):
+        if B.is_str(d.get("user")):
+            users[(B.hour(r["ms"]), d["modality"])].add(d["user"])
+        ln = d.get("length")
+        if d["type"] == "edit" and isinstance(ln, dict) and B.is_int(ln.get("old")) and B.is_int(ln.get("new")):
+            sizes[d["modality"]].append(abs(ln["new"] - ln["old"]))
+    est = {(_ms(r[0]), r[1]): r[2] for r in jobs.approx_distinct_editors_hourly(spark, tables).collect()}
+    assert set(est) == set(users)
+    close = 0
+    for k, v in users.items():
+        n = len(v)
+        if n <= 10:
+            assert est[k] == n
+        assert abs(est[k] - n) <= 0.15 * n
+        close += abs(est[k] - n) <= 0.05 * n
+    assert close >= 0.95 * len(users)
+    for r in jobs.approx_edit_size_quantiles(spark, tables).collect():
+        vals = sorted(sizes[r["modality"]])
+        assert r["edits"] == len(vals)
+        def reach(x):
+            return sum(v <= x for v in vals) / len(vals)
+
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            assert got in vals
+            if any(q - 0.01 <= reach(x) <= q + 0.01 for x in vals):
+                assert q - 0.01 <= reach(got) <= q + 0.01
+            else:
+                # Small family: no value lies within the band; the exact percentile is required.
+                assert got == min(x for x in vals if reach(x) >= q)
