@@ -25,17 +25,37 @@ def approx_distinct_editors_hourly(log: DataFrame, rsd: float = DISTINCT_RSD) ->
     )
 
 
-def approx_edit_size_quantiles(log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per stored family: edits and the 50th, 90th and 99th percentile of absolute edit size."""
+def approx_edit_size_quantiles(log: DataFrame, accuracy: int = QUANTILE_ACCURACY, tolerance: float = 0.01,
+                               targets: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Per stored family: edits and the 50th, 90th and 99th percentile of absolute edit size.
+
+    Each answer is a size that occurs in the data and whose share of sizes at
+    or below it lies within ``tolerance`` of the target. The sketch answers
+    "smallest value reaching ``q``", which on a small family can overshoot the
+    band by one step; so it is also asked at ``q - tolerance`` (just inside the
+    band), and a second pass counts how many sizes each candidate reaches to
+    keep the candidate nearest the target that stays in the band.
+    """
     ev = reader_events(log, "summary", None, extra={
         "old_len": lambda d: integer_field(d, "$.length.old"),
         "new_len": lambda d: integer_field(d, "$.length.new"),
     })
     ev = ev.where((F.col("type") == "edit") & F.col("old_len").isNotNull() & F.col("new_len").isNotNull())
-    size = F.abs(F.col("new_len") - F.col("old_len"))
-    q = F.percentile_approx(size, [0.5, 0.9, 0.99], accuracy)
-    out = ev.groupBy("modality").agg(F.count(F.lit(1)).alias("edits"), q.alias("_q"))
-    return out.select("modality", "edits", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+    sizes = ev.select("modality", F.abs(F.col("new_len") - F.col("old_len")).alias("size"))
+    inner = tolerance * 0.99
+    probes = [p for q in targets for p in (q, max(q - inner, 0.0))]
+    cands = sizes.groupBy("modality").agg(
+        F.count(F.lit(1)).alias("edits"), F.percentile_approx("size", probes, accuracy).alias("_c"))
+    # One row per family; adaptive execution broadcasts it after measuring it.
+    joined = sizes.join(cands, on="modality")
+    reach = joined.groupBy("modality", "edits", "_c").agg(
+        *[F.count(F.when(F.col("size") <= F.col("_c")[i], 1)).alias(f"_le{i}") for i in range(len(probes))])
+    picks = []
+    for k, q in enumerate(targets):
+        at_q, inside = F.col("_c")[2 * k], F.col("_c")[2 * k + 1]
+        ok = F.col(f"_le{2 * k}") / F.col("edits") <= q + tolerance
+        picks.append(F.when(ok, at_q).otherwise(inside).cast("bigint").alias(f"p{round(q * 100)}"))
+    return reach.select("modality", "edits", *picks)
 
 
 def heavy_hitter_titles(log: DataFrame, support: float = 0.002) -> DataFrame:

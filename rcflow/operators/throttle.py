@@ -163,7 +163,9 @@ def throttle(
 
     seed_df = spark.createDataFrame(seeds, ddl(keys) + ", _seed BIGINT")
     out_cols = [*by, "time", *ties]
-    seeded = firsts.join(F.broadcast(seed_df), on=keys, how="inner")
+    # One seed per emitting (group, bucket); adaptive execution broadcasts the
+    # seed table when its measured size allows.
+    seeded = firsts.join(seed_df, on=keys, how="inner")
     return seeded.groupBy("_shard").applyInPandas(_replay(keys, gap_ms, bucket_ms, out_cols), ddl(out_cols))
 
 

@@ -17,6 +17,7 @@ from rcflow.sources.log import LOG_COLUMNS, LOG_KEY, distinct_records
 
 
 DAY_MS = 86_400_000
+SITE_BROADCAST_ROWS = 1_000_000
 
 
 def _span(recs: DataFrame, start, end):
@@ -215,8 +216,10 @@ def site_coverage(log: DataFrame, sites: DataFrame) -> DataFrame:
 def server_name_mismatch(log: DataFrame, sites: DataFrame) -> DataFrame:
     """Records whose host name differs from the site list's host for their topic."""
     site_hosts = sites.select(F.col("dbname").alias("topic"), F.col("server_name").alias("expected"))
-    # The site list is a small dimension table; it is joined by broadcast.
-    recs = log.select(*LOG_KEY, "value").join(F.broadcast(site_hosts), on="topic", how="inner")
+    # The site list has one row per wiki; it is broadcast once its size is checked.
+    if site_hosts.count() <= SITE_BROADCAST_ROWS:
+        site_hosts = F.broadcast(site_hosts)
+    recs = log.select(*LOG_KEY, "value").join(site_hosts, on="topic", how="inner")
     parsed = with_doc(recs, "value")
     found = F.coalesce(string_field(F.col("doc"), "$.server_name"), F.lit("(missing)"))
     rows = parsed.where(F.col("doc").isNotNull()).select(*LOG_KEY, "expected", found.alias("found")).distinct()
