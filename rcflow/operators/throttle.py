@@ -74,11 +74,11 @@ def _follow(nxt: np.ndarray, starts: np.ndarray, max_steps: int, collect: bool =
     return pos, (np.concatenate(visited) if collect else None)
 
 
-def _candidate_exits(keys: list[str], gap: int, bucket_ms: int, start_ms: int):
+def _candidate_exits(keys: list[str], gap: int, bucket_ms: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf, group, comp = _composite(pdf, keys)
         times = pdf["time"].to_numpy(dtype=np.int64)
-        lo = start_ms + pdf["_bucket"].to_numpy(dtype=np.int64) * bucket_ms
+        lo = pdf["_origin"].to_numpy(dtype=np.int64) + pdf["_bucket"].to_numpy(dtype=np.int64) * bucket_ms
         # Candidates: records in the bucket's first gap, plus the first one after it.
         head = times < lo + gap
         first_after = np.searchsorted(comp, comp - times + lo + gap, side="left")
@@ -89,7 +89,7 @@ def _candidate_exits(keys: list[str], gap: int, bucket_ms: int, start_ms: int):
         starts = np.flatnonzero(head | extra)
         nxt = _next_index(comp, group, gap)
         exits, _ = _follow(nxt, starts, bucket_ms // gap + 1)
-        out = pdf.loc[starts, keys].reset_index(drop=True)
+        out = pdf.loc[starts, [*keys, "_origin"]].reset_index(drop=True)
         out["entry"] = times[starts]
         out["exit"] = times[exits]
         return out
@@ -117,13 +117,16 @@ def throttle(
     tie_order: Sequence[str] = ("topic", "partition", "offset"),
     time_col: str = "timestamp",
     shards: int | None = None,
+    starts: DataFrame | None = None,
 ) -> DataFrame:
     """Records that pass the gate, with ``time`` (epoch ms) added.
 
     Records are walked in ``(time, *tie_order)`` order per ``by`` group; the
-    gate starts at ``start_ms``; a record passes when ``time - last >= gap_ms``
-    and then ``last`` becomes its time. ``(group, bucket)`` units are spread
-    over ``shards`` pandas tasks and processed vectorised inside each.
+    gate starts at ``start_ms`` (or, for groups listed in ``starts`` with a
+    ``_start`` column, at that time); a record passes when ``time - last >=
+    gap_ms`` and then ``last`` becomes its time. ``(group, bucket)`` units
+    are spread over ``shards`` pandas tasks and processed vectorised inside
+    each; buckets are counted from each group's start.
     """
     by = list(by)
     ties = [c for c in tie_order if c not in by]
@@ -132,18 +135,24 @@ def throttle(
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*by, "_bucket"]
 
-    timed = records.withColumn("time", epoch_ms(F.col(time_col))).where(F.col("time") >= F.lit(start_ms + gap_ms))
+    timed = records.withColumn("time", epoch_ms(F.col(time_col)))
+    if starts is not None:
+        timed = timed.join(starts.select(*by, "_start"), on=by, how="left")
+        timed = timed.withColumn("_origin", F.coalesce(F.col("_start"), F.lit(start_ms)).cast("bigint")).drop("_start")
+    else:
+        timed = timed.withColumn("_origin", F.lit(start_ms).cast("bigint"))
+    timed = timed.where(F.col("time") >= F.col("_origin") + F.lit(gap_ms))
     # One row per (group, millisecond): the first record in tie order.
-    firsts = timed.groupBy(*by, "time").agg(F.min(F.struct(*ties)).alias("_first"))
-    firsts = firsts.select(*by, "time", *[F.col("_first")[c].alias(c) for c in ties])
-    firsts = firsts.withColumn("_bucket", F.floor((F.col("time") - F.lit(start_ms)) / F.lit(bucket_ms)).cast("bigint"))
+    firsts = timed.groupBy(*by, "_origin", "time").agg(F.min(F.struct(*ties)).alias("_first"))
+    firsts = firsts.select(*by, "_origin", "time", *[F.col("_first")[c].alias(c) for c in ties])
+    firsts = firsts.withColumn("_bucket", F.floor((F.col("time") - F.col("_origin")) / F.lit(bucket_ms)).cast("bigint"))
     firsts = firsts.withColumn("_shard", F.pmod(F.xxhash64(*keys), F.lit(shards)))
 
     def ddl(cols):
         return ", ".join(f"`{c}` {firsts.schema[c].dataType.simpleString()}" for c in cols)
 
-    cand_schema = ddl(keys) + ", entry BIGINT, exit BIGINT"
-    candidates = firsts.groupBy("_shard").applyInPandas(_candidate_exits(keys, gap_ms, bucket_ms, start_ms), cand_schema)
+    cand_schema = ddl(keys) + ", _origin BIGINT, entry BIGINT, exit BIGINT"
+    candidates = firsts.groupBy("_shard").applyInPandas(_candidate_exits(keys, gap_ms, bucket_ms), cand_schema)
 
     # Chain buckets in time order per group. The table holds at most one row
     # per distinct millisecond in the first gap of each bucket.
@@ -156,7 +165,7 @@ def throttle(
         if unit in done:
             continue
         group = unit[:-1]
-        if r["entry"] >= last_exit.get(group, start_ms) + gap_ms:
+        if r["entry"] >= last_exit.get(group, r["_origin"]) + gap_ms:
             seeds.append((*unit, int(r["entry"])))
             last_exit[group] = int(r["exit"])
             done.add(unit)

@@ -79,3 +79,23 @@ def append_new_records(spark: SparkSession, exports: DataFrame, path: str) -> in
     if n:
         write_records(new, path)
     return n
+
+
+def write_kafka(records: DataFrame, brokers: str, options: dict | None = None, checkpoint: str | None = None):
+    """Append ``(topic, key, value)`` records to Kafka, each to the topic named on it.
+
+    Batch frames are written at once; streaming frames start a query (needs
+    ``checkpoint``). Requires the Kafka connector on the classpath.
+    """
+    out = records.select(F.col("topic"), F.col("key").cast("string"), F.col("value").cast("string"))
+    if out.isStreaming:
+        writer = out.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers)
+        writer = writer.option("checkpointLocation", checkpoint)
+        for k, v in (options or {}).items():
+            writer = writer.option(k, v)
+        return writer.start()
+    writer = out.write.format("kafka").option("kafka.bootstrap.servers", brokers)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
+    return None

@@ -46,3 +46,14 @@ def test_small_gap_and_ties(spark):
     log = log_rows(spark, [(t, p, o, ms, None) for t, p, o, ms in rows]).select("topic", "partition", "offset", "timestamp")
     got = sorted((r["time"], r["offset"], r["topic"]) for r in throttle(log, 0, gap_ms=20).collect())
     assert got == brute(rows, 0, 20)
+
+
+def test_per_group_starts(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.choice(["a", "b"]), 0, i, rnd.randrange(0, 20_000_000)) for i in range(1500)]
+    log = log_rows(spark, [(t, p, o, ms, None) for t, p, o, ms in rows]).select("topic", "partition", "offset", "timestamp")
+    starts = spark.createDataFrame([("a", 5_000_123)], "topic string, _start bigint")
+    got = sorted((r["time"], r["offset"], r["topic"]) for r in throttle(log, 0, 60000, by=["topic"], starts=starts).collect())
+    exp = [x for x in brute([r for r in rows if r[0] == "a"], 5_000_123, 60000)]
+    exp += brute([r for r in rows if r[0] == "b"], 0, 60000)
+    assert got == sorted(exp)
