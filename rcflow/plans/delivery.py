@@ -107,3 +107,33 @@ def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 
 def file_log(spark: SparkSession, path: str) -> DataFrame:
     return read_file_log(spark, path)
+
+
+def run_reader(spark: SparkSession, log: DataFrame, profile: str, out_path: str, endpoint: str | None = None,
+               transport=None, topics=None, interval: int | str = "1 hour", capacity: int | None = None) -> DataFrame:
+    """Replay one reader end to end: documents, quarantine, capacity report, delivery.
+
+    Writes ``documents/``, ``quarantine/`` and (with a capacity)
+    ``dropped/`` under ``out_path``; posts every document to ``endpoint``
+    plus its channel name when an endpoint is given. Returns the stored
+    documents.
+    """
+    from rcflow.plans.readers import channel_url, reader_documents
+    from rcflow.plans.reports import quarantine
+    from rcflow.sources.log import select_topics
+
+    partition = 0 if profile == "summary" else None
+    docs, report = reader_documents(spark, log, profile, topics, interval, capacity, partition)
+    docs.write.mode("overwrite").parquet(f"{out_path}/documents")
+    scope = select_topics(log, topics)
+    if partition is not None:
+        scope = scope.where(F.col("partition") == partition)
+    quarantine(scope, profile).write.mode("overwrite").parquet(f"{out_path}/quarantine")
+    if report is not None:
+        report.where(F.col("dropped") > 0).write.mode("overwrite").parquet(f"{out_path}/dropped")
+    stored = spark.read.parquet(f"{out_path}/documents")
+    if endpoint:
+        keyed = stored.select(channel_url(endpoint, F.col("channel")).alias("url"), "body",
+                              F.concat_ws("|", F.date_format("batch_start", "yyyy-MM-dd'T'HH:mm:ss.SSS"), "channel").alias("doc_key"))
+        post_documents(keyed, transport or RecordingTransport(f"{out_path}/requests"), key_col="doc_key")
+    return stored

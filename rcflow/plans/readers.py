@@ -125,12 +125,3 @@ def channel_url(base: str, channel) -> "F.Column":
 def publish_channels(docs: DataFrame, base: str) -> DataFrame:
     """``(batch_start, url, body)``: each batch's four documents addressed under ``base``."""
     return docs.select("batch_start", channel_url(base, F.col("channel")).alias("url"), "body")
-
-
-def rejected_records(log: DataFrame, profile: str = "summary") -> DataFrame:
-    """Records a reader quarantines, with the first failing reason."""
-    from rcflow.operators.validate import reader_fields
-    from rcflow.sources.log import LOG_COLUMNS
-
-    fields = reader_fields(log.select(*LOG_COLUMNS), profile, null_reason=True)
-    return fields.where(F.col("error").isNotNull()).select(*LOG_COLUMNS, F.col("error").alias("reason")).dropDuplicates(LOG_KEY)

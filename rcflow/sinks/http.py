@@ -35,12 +35,12 @@ def idempotency_key(url: str, body: str) -> str:
     return hashlib.sha256(f"{url}\n{body}".encode()).hexdigest()
 
 
-def request_headers(url: str, body: bytes) -> dict[str, str]:
+def request_headers(url: str, body: bytes, key: str | None = None) -> dict[str, str]:
     return {
         "Content-Type": CONTENT_TYPE,
         "Content-Length": str(len(body)),
         "Content-Language": CONTENT_LANGUAGE,
-        "Idempotency-Key": idempotency_key(url, body.decode("utf-8")),
+        "Idempotency-Key": key or idempotency_key(url, body.decode("utf-8")),
     }
 
 
@@ -53,9 +53,9 @@ class HttpTransport:
         self.backoff_s = backoff_s
 
     def send_partition(self, rows) -> None:
-        for url, body in rows:
+        for url, body, key in rows:
             data = body.encode("utf-8")
-            headers = request_headers(url, data)
+            headers = request_headers(url, data, key)
             for attempt in range(self.retries + 1):
                 try:
                     req = urllib.request.Request(url, data=data, headers=headers, method="POST")
@@ -81,9 +81,9 @@ class RecordingTransport:
     def send_partition(self, rows) -> None:
         os.makedirs(self.folder, exist_ok=True)
         lines = []
-        for url, body in rows:
+        for url, body, key in rows:
             data = body.encode("utf-8")
-            h = request_headers(url, data)
+            h = request_headers(url, data, key)
             lines.append(json.dumps({
                 "url": url,
                 "method": "POST",
@@ -102,14 +102,21 @@ class RecordingTransport:
         os.replace(tmp, os.path.join(self.folder, name))
 
 
-def post_documents(docs: DataFrame, transport, url_col: str = "url", body_col: str = "body") -> None:
-    """Send every ``(url, body)`` row through ``transport`` from the executors."""
+def post_documents(docs: DataFrame, transport, url_col: str = "url", body_col: str = "body",
+                   key_col: str | None = None) -> None:
+    """Send every ``(url, body)`` row through ``transport`` from the executors.
+
+    ``key_col`` names a column identifying each document (for example its
+    batch and channel); without it the key is a hash of address and body, so
+    identical documents to one address count as one.
+    """
     send = transport.send_partition
+    key = F.col(key_col).cast("string") if key_col else F.lit(None).cast("string")
 
     def run(rows):
-        send((r[0], r[1]) for r in rows)
+        send((r[0], r[1], r[2]) for r in rows)
 
-    docs.select(F.col(url_col), F.col(body_col)).foreachPartition(run)
+    docs.select(F.col(url_col), F.col(body_col), key).foreachPartition(run)
 
 
 def read_recorded_requests(spark: SparkSession, folder: str) -> DataFrame:

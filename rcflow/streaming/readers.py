@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rcflow.functions.time import floor_time, interval_ms
 from rcflow.plans.readers import channel_url, reader_documents
-from rcflow.sinks.http import post_documents
+from rcflow.sinks.http import RecordingTransport, post_documents
 from rcflow.sinks.log import has_table
 from rcflow.sources.log import LOG_COLUMNS, LOG_SCHEMA, select_topics
 
@@ -65,6 +65,14 @@ def _posted(spark: SparkSession, rs: ReaderStream) -> DataFrame | None:
     return spark.read.schema(DOC_SCHEMA + ", batch_id BIGINT").parquet(rs.documents)
 
 
+def _post(stored: DataFrame, rs: ReaderStream) -> None:
+    """Post stored documents; each is keyed by its batch and channel, so a retried post is recognisable."""
+    keyed = stored.select(
+        channel_url(rs.endpoint, F.col("channel")).alias("url"), "body",
+        F.concat_ws("|", F.date_format("batch_start", "yyyy-MM-dd'T'HH:mm:ss.SSS"), "channel").alias("doc_key"))
+    post_documents(keyed, rs.transport or RecordingTransport(f"{rs.work_path}/requests"), key_col="doc_key")
+
+
 def _emit(spark: SparkSession, rs: ReaderStream, batch_id: int, upto_ms: int) -> None:
     """Build, store and post documents for every unposted interval ending by ``upto_ms``."""
     staged = _staged(spark, rs)
@@ -89,7 +97,7 @@ def _emit(spark: SparkSession, rs: ReaderStream, batch_id: int, upto_ms: int) ->
     out.write.mode("overwrite").parquet(f"{rs.documents}/batch={batch_id}")
     if rs.endpoint:
         stored = spark.read.parquet(f"{rs.documents}/batch={batch_id}")
-        post_documents(stored.select(channel_url(rs.endpoint, F.col("channel")).alias("url"), "body"), rs.transport)
+        _post(stored, rs)
 
 
 def _micro_batch(rs: ReaderStream):
@@ -168,8 +176,7 @@ def _processing_time_batch(rs: ReaderStream):
         )
         out.write.mode("overwrite").parquet(f"{rs.documents}/batch={batch_id}")
         if rs.endpoint:
-            stored = spark.read.parquet(f"{rs.documents}/batch={batch_id}")
-            post_documents(stored.select(channel_url(rs.endpoint, F.col("channel")).alias("url"), "body"), rs.transport)
+            _post(spark.read.parquet(f"{rs.documents}/batch={batch_id}"), rs)
 
     return run
 

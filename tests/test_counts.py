@@ -99,3 +99,20 @@ def test_partition_zero_only(spark):
     assert sorted(r["count"] for r in summary0) == [0, 2, 2, 5]
     direct0 = [r for r in direct_replay(spark, log, interval="10 seconds").collect() if r[1] == "data"]
     assert sorted(r[2] for r in direct0) == [0, 2, 2, 6]
+
+
+def test_run_reader_end_to_end(spark, tmp_path):
+    from rcflow.plans.delivery import run_reader
+    from rcflow.sinks.http import read_recorded_requests
+
+    broken = [("enwiki", 0, 100, T0 + 500, '{"type":"edit"'), ("enwiki", 0, 101, T0 + 600, None)]
+    log = golden_log(spark, broken)
+    out = str(tmp_path / "run")
+    docs = run_reader(spark, log, "summary", out, endpoint="http://receiver.example/api", interval="10 seconds", capacity=3)
+    assert docs.count() == 16
+    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert reasons == ["not_object", "null_value"]
+    dropped = {int((r["batch_start"].timestamp() * 1000 - T0) // 1000): r["dropped"] for r in spark.read.parquet(f"{out}/dropped").collect()}
+    assert dropped == {0: 4}
+    reqs = read_recorded_requests(spark, f"{out}/requests").collect()
+    assert len(reqs) == 16 and {r["url"].rsplit("/", 1)[1] for r in reqs} == {"data", "type", "modality", "language"}
