@@ -24,6 +24,7 @@ from rcflow.sinks.log import has_table
 from rcflow.sources.log import LOG_COLUMNS, LOG_SCHEMA, select_topics
 
 DOC_SCHEMA = "batch_start TIMESTAMP, channel STRING, count BIGINT, body STRING"
+PROGRESS_SCHEMA = "batch_id BIGINT, first_interval BIGINT, max_ms BIGINT"
 
 
 @dataclass
@@ -48,15 +49,28 @@ class ReaderStream:
     def documents(self) -> str:
         return f"{self.work_path}/documents"
 
+    @property
+    def progress(self) -> str:
+        return f"{self.work_path}/progress"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.work_path}/checkpoint"
 
 
 def _staged(spark: SparkSession, rs: ReaderStream) -> DataFrame | None:
+    """Staged records; ``interval`` (the interval start in ms) is a folder level, so filters on it prune."""
     if not has_table(spark, rs.staged):
         return None
-    return spark.read.schema(LOG_SCHEMA + ", batch_id BIGINT").parquet(rs.staged)
+    return spark.read.option("basePath", rs.staged).parquet(f"{rs.staged}/batch=*/interval=*")
+
+
+def _progress(spark: SparkSession, rs: ReaderStream) -> tuple[int | None, int | None]:
+    """First staged interval and greatest record time over all micro-batches (one row per micro-batch)."""
+    if not has_table(spark, rs.progress):
+        return None, None
+    row = spark.read.schema(PROGRESS_SCHEMA).parquet(rs.progress).select(F.min("first_interval"), F.max("max_ms")).first()
+    return row[0], row[1]
 
 
 def _posted(spark: SparkSession, rs: ReaderStream) -> DataFrame | None:
@@ -75,29 +89,24 @@ def _post(stored: DataFrame, rs: ReaderStream) -> None:
 
 def _emit(spark: SparkSession, rs: ReaderStream, batch_id: int, upto_ms: int) -> None:
     """Build, store and post documents for every unposted interval ending by ``upto_ms``."""
+    first, _ = _progress(spark, rs)
     staged = _staged(spark, rs)
-    if staged is None:
+    if staged is None or first is None:
         return
     posted = _posted(spark, rs)
     step = interval_ms(rs.interval)
-    stats = staged.select(F.min(F.unix_millis(floor_time(F.col("timestamp"), rs.interval))).alias("lo")).first()
-    first = stats["lo"]
     done_row = posted.select(F.max(F.unix_millis("batch_start")).alias("hi")).first() if posted is not None else None
     lo = done_row["hi"] + step if done_row and done_row["hi"] is not None else first
     hi = upto_ms - step  # last interval start that is complete
-    if first is None or hi < lo:
+    if hi < lo:
         return
-    window = staged.where(
-        (F.unix_millis(floor_time(F.col("timestamp"), rs.interval)) >= lo)
-        & (F.unix_millis(floor_time(F.col("timestamp"), rs.interval)) <= hi)
-    ).select(*LOG_COLUMNS)
+    window = staged.where((F.col("interval") >= lo) & (F.col("interval") <= hi)).select(*LOG_COLUMNS)
     docs, _ = reader_documents(spark, window, rs.profile, None, rs.interval, rs.capacity,
                                partition=None, span=(lo, hi))
     out = docs.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     out.write.mode("overwrite").parquet(f"{rs.documents}/batch={batch_id}")
     if rs.endpoint:
-        stored = spark.read.parquet(f"{rs.documents}/batch={batch_id}")
-        _post(stored, rs)
+        _post(spark.read.parquet(f"{rs.documents}/batch={batch_id}"), rs)
 
 
 def _micro_batch(rs: ReaderStream):
@@ -106,14 +115,18 @@ def _micro_batch(rs: ReaderStream):
         recs = select_topics(batch, rs.topics)
         if rs.partition is not None:
             recs = recs.where(F.col("partition") == rs.partition)
-        (recs.select(*LOG_COLUMNS).distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{rs.staged}/batch={batch_id}"))
-        staged = _staged(spark, rs)
-        seen = staged.select(F.max(F.unix_millis("timestamp")).alias("t")).first()["t"] if staged is not None else None
+        step = interval_ms(rs.interval)
+        staged = recs.select(*LOG_COLUMNS).distinct().withColumn(
+            "interval", F.unix_millis(floor_time(F.col("timestamp"), rs.interval)))
+        staged.write.mode("overwrite").partitionBy("interval").parquet(f"{rs.staged}/batch={batch_id}")
+        mine = spark.read.parquet(f"{rs.staged}/batch={batch_id}").select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.min("interval").alias("first_interval"), F.max(F.unix_millis("timestamp")).alias("max_ms"))
+        mine.write.mode("overwrite").parquet(f"{rs.progress}/batch={batch_id}")
+        _, seen = _progress(spark, rs)
         if seen is None:
             return
         # Intervals whose end plus lateness has passed are complete.
-        step = interval_ms(rs.interval)
         upto = ((seen - rs.lateness_ms) // step) * step
         _emit(spark, rs, batch_id, upto)
 
@@ -129,12 +142,12 @@ def start(stream: DataFrame, rs: ReaderStream, trigger: dict | None = None):
 
 def finish(spark: SparkSession, rs: ReaderStream) -> None:
     """Close every interval up to the last staged record (end of a finite replay)."""
-    staged = _staged(spark, rs)
-    if staged is None:
+    _, seen = _progress(spark, rs)
+    if seen is None:
         return
-    last = staged.select(F.max(F.unix_millis(floor_time(F.col("timestamp"), rs.interval))).alias("t")).first()["t"]
-    batch_id = spark.read.parquet(rs.staged).select(F.max("batch_id")).first()[0] + 1
-    _emit(spark, rs, int(batch_id), int(last) + interval_ms(rs.interval))
+    step = interval_ms(rs.interval)
+    last_batch = spark.read.schema(PROGRESS_SCHEMA).parquet(rs.progress).select(F.max("batch_id")).first()[0]
+    _emit(spark, rs, int(last_batch) + 1, (seen // step) * step + step)
 
 
 def documents(spark: SparkSession, rs: ReaderStream) -> DataFrame:
