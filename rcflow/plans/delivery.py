@@ -137,3 +137,36 @@ def run_reader(spark: SparkSession, log: DataFrame, profile: str, out_path: str,
                               F.concat_ws("|", F.date_format("batch_start", "yyyy-MM-dd'T'HH:mm:ss.SSS"), "channel").alias("doc_key"))
         post_documents(keyed, transport or RecordingTransport(f"{out_path}/requests"), key_col="doc_key")
     return stored
+
+
+def resume_summary(spark: SparkSession, log: DataFrame, offsets: DataFrame, commits_path: str,
+                   group: str = "summary-consumer", interval: int | str = "1 hour") -> DataFrame:
+    """Count what a summary reader has not read yet, then commit its new positions.
+
+    Resume points are the group's latest commits (a later reset wins); a
+    partition-0 record is unread when its offset is at or after the resume
+    point, or when its partition has no commit. After counting, one commit
+    row per topic partition read (next offset to read) is appended to
+    ``commits_path`` in the offsets table's shape. Returns the stored counts.
+    """
+    from rcflow.plans.reports import latest_commits
+
+    commits = latest_commits(offsets, group).select("topic", "partition", "committed")
+    tail = log.where(F.col("partition") == 0).join(commits, on=["topic", "partition"], how="left")
+    tail = tail.where(F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))).drop("committed")
+    counts_path = new_work_path(spark, "resumed-counts")
+    dimension_counts(reader_events(tail, "summary", interval), "summary").write.mode("overwrite").parquet(counts_path)
+    new_commits = tail.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
+        F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",
+        F.current_timestamp().alias("committed_at"), F.lit(None).cast("string").alias("metadata"))
+    new_commits.write.mode("append").parquet(commits_path)
+    return spark.read.parquet(counts_path)
+
+
+def first_records_log(log: DataFrame, firsts: DataFrame, path: str) -> None:
+    """Write the first record of every event id (from ``first_seen_events``) as a de-duplicated file log."""
+    from rcflow.sinks.log import write_records
+    from rcflow.sources.log import distinct_records
+
+    keep = distinct_records(log).join(firsts.select(*LOG_KEY), on=LOG_KEY, how="left_semi")
+    write_records(keep, path, mode="overwrite")

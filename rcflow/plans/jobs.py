@@ -258,18 +258,25 @@ def publish_channels(spark: SparkSession, tables: str, base: str = "http://recei
 
 def summary_resume_from_offsets(spark: SparkSession, tables: str, group: str = "summary-consumer",
                                 interval="1 hour") -> DataFrame:
-    """Summary counters over what a reader has not yet read, from its committed positions."""
-    log = _log(spark, tables)
-    commits = P.latest_commits(_offsets(spark, tables), group).select("topic", "partition", "committed")
-    tail = log.where(F.col("partition") == 0).join(commits, on=["topic", "partition"], how="left")
-    tail = tail.where(F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))).drop("committed")
-    return C.dimension_counts(reader_events(tail, "summary", interval), "summary")
+    """Summary counters over what a reader has not yet read, from its committed positions.
+
+    The new positions are committed to a commits table under the shared folder.
+    """
+    from rcflow.plans.delivery import resume_summary
+    from rcflow.session import new_work_path
+
+    return resume_summary(spark, _log(spark, tables), _offsets(spark, tables), new_work_path(spark, "commits"),
+                          group, interval)
 
 
 # ---- reports -------------------------------------------------------------
 
-def log_validation_report(spark, tables):
-    return P.log_validation_report(_log(spark, tables))
+def log_validation_report(spark, tables, quarantine_path: str | None = None):
+    """Rejected records per first failing reason; with a path, the rejects are also stored there."""
+    log = _log(spark, tables)
+    if quarantine_path:
+        P.quarantine(log).write.mode("overwrite").parquet(quarantine_path)
+    return P.log_validation_report(log)
 
 
 def hourly_family_counts(spark, tables):
@@ -346,8 +353,15 @@ def editor_sessions(spark, tables, gap_s: int = 1800):
     return S.editor_sessions(_log(spark, tables), gap_s)
 
 
-def stream_dedup_events(spark, tables):
-    return S.first_seen_events(_log(spark, tables))
+def stream_dedup_events(spark, tables, dedup_log_path: str | None = None):
+    """First record and copies per event id; with a path, the first records are written as a file log."""
+    log = _log(spark, tables)
+    firsts = S.first_seen_events(log)
+    if dedup_log_path:
+        from rcflow.plans.delivery import first_records_log
+
+        first_records_log(log, firsts, dedup_log_path)
+    return firsts
 
 
 def event_time_counts_watermark(spark, tables, delay_s: int = 3600):

@@ -270,3 +270,35 @@ def test_sketch_accuracy(spark, tables, records):
             else:
                 # Small family: no value lies within the band; the exact percentile is required.
                 assert got == min(x for x in vals if reach(x) >= q)
+
+
+def test_resume_from_commits(spark, tables, records, tmp_path):
+    import pyarrow.parquet as pq
+
+    from rcflow.plans.delivery import resume_summary
+    from rcflow.sources.log import read_log
+
+    commits = {}
+    for r in pq.read_table(os.path.join(tables, "consumer_offsets.parquet")).to_pylist():
+        if r["group_id"] != "summary-consumer":
+            continue
+        k = (r["topic"], r["partition"])
+        rank = (r["committed_at"], r["committed_offset"])
+        if k not in commits or rank > commits[k][0]:
+            commits[k] = (rank, r["committed_offset"])
+    exp = collections.Counter()
+    for r in records:
+        c = commits.get((r["topic"], r["partition"]))
+        if r["partition"] != 0 or (c is not None and r["offset"] < c[1]) or B.reason(r["value"]) is not None:
+            continue
+        d = B.strict(r["value"])
+        lang = d["server_name"][:2] if d["modality"] in ("wikipedia", "wiktionary") else d["modality"]
+        for dim, key in (("type", d["type"]), ("modality", d["modality"]), ("language", lang)):
+            if key != "":
+                exp[(B.hour(r["ms"]), dim, key)] += 1
+    log = read_log(spark, os.path.join(tables, "change_log.parquet"))
+    offsets = spark.read.parquet(os.path.join(tables, "consumer_offsets.parquet"))
+    got = resume_summary(spark, log, offsets, str(tmp_path / "commits"))
+    assert {(_ms(r[0]), r[1], r[2]): r[3] for r in got.collect()} == dict(exp)
+    new = spark.read.parquet(str(tmp_path / "commits")).collect()
+    assert all(r["group_id"] == "summary-consumer" and r["partition"] == 0 for r in new)
