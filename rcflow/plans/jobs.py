@@ -26,7 +26,7 @@ from rcflow.plans import ingest as I
 from rcflow.plans import readers as R
 from rcflow.plans import reports as P
 from rcflow.sources.capture import capture_messages
-from rcflow.sources.log import LOG_KEY, distinct_records, read_log, read_topic_tail, read_topics
+from rcflow.sources.log import LOG_KEY, read_log, read_topic_tail, read_topics
 
 
 def _log(spark: SparkSession, tables: str) -> DataFrame:

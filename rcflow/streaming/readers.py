@@ -21,7 +21,7 @@ from rcflow.functions.time import floor_time, interval_ms
 from rcflow.plans.readers import channel_url, reader_documents
 from rcflow.sinks.http import RecordingTransport, post_documents
 from rcflow.sinks.log import has_table
-from rcflow.sources.log import LOG_COLUMNS, LOG_SCHEMA, select_topics
+from rcflow.sources.log import LOG_COLUMNS, select_topics
 
 DOC_SCHEMA = "batch_start TIMESTAMP, channel STRING, count BIGINT, body STRING"
 PROGRESS_SCHEMA = "batch_id BIGINT, first_interval BIGINT, max_ms BIGINT"

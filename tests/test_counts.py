@@ -24,6 +24,7 @@ GOLDEN = [
 
 
 def golden_log(spark, extra=()):
+    """A made-up log of the golden events (plus an exact copy and any extra rows)."""
     rows = []
     for i, ms, wiki, host, typ, fam in GOLDEN:
         doc = {"wiki": wiki, "server_name": host, "type": typ, "modality": fam, "n": i}
@@ -45,6 +46,7 @@ def _by_batch(df, dim=None):
 
 
 def test_golden_counts(spark):
+    # Made-up broken records: a truncated value and a null one.
     broken = [("enwiki", 0, 100, T0 + 500, '{"type":"edit"'), ("enwiki", 0, 101, T0 + 600, None)]
     log = golden_log(spark, broken)
     ev = reader_events(log, "summary", "10 seconds")

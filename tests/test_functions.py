@@ -33,6 +33,7 @@ def test_null_wiki_is_other(spark):
 
 
 def test_strict_object(spark):
+    # Made-up JSON texts, several deliberately broken, for the test.
     cases = {
         '{"wiki":"a"}': True,
         ' {"a":1} ': True,

@@ -19,6 +19,7 @@ def frames(*datas):
 
 
 def test_ingest_enrich_route_and_number(spark):
+    # Made-up capture messages, some deliberately invalid, for the test.
     enriched = '{"wiki":"enwiki","modality":"old","n":null,"length":{"old":1},"t":["é",1],"producer_time":5}'
     files = {
         "b.sse": frames('{"wiki":"dewiki","type":"edit"}', '{"wiki":""}', '{"wiki":"b"}'),
