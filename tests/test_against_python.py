@@ -302,3 +302,83 @@ def test_resume_from_commits(spark, tables, records, tmp_path):
     assert {(_ms(r[0]), r[1], r[2]): r[3] for r in got.collect()} == dict(exp)
     new = spark.read.parquet(str(tmp_path / "commits")).collect()
     assert all(r["group_id"] == "summary-consumer" and r["partition"] == 0 for r in new)
+
+
+def test_wiki_hours_and_language_diff(spark, tables, records):
+    per = collections.defaultdict(lambda: [0, 0])
+    s_lang, d_lang = collections.Counter(), collections.Counter()
+    for r in records:
+        e = per[(r["topic"], B.hour(r["ms"]))]
+        e[0] += 1
+        e[1] += B.reason(r["value"]) is None
+        d = B.strict(r["value"])
+        h = B.hour(r["ms"])
+        if B.reason(r["value"]) is None:
+            key = d["server_name"][:2] if d["modality"] in ("wikipedia", "wiktionary") else d["modality"]
+            if key != "":
+                s_lang[(h, key)] += 1
+        if B.reason(r["value"], "direct") is None:
+            w = d["modality"] == "wikipedia"
+            d_lang[(h, d["server_name"][:2] if w else d["modality"])] += 1 if w else 0
+    got = {(r[0], _ms(r[1])): [r[2], r[3]] for r in jobs.per_wiki_hourly_counts(spark, tables).collect()}
+    assert got == {k: v for k, v in per.items()}
+    keys = set(s_lang) | set(d_lang)
+    exp = {k: (s_lang.get(k, 0), d_lang.get(k, 0)) for k in keys if s_lang.get(k, 0) != d_lang.get(k, 0)}
+    got = {(_ms(r[0]), r[1]): (r[2], r[3]) for r in jobs.profile_language_diff(spark, tables).collect()}
+    assert got == exp
+
+
+def test_host_mismatch(spark, tables, records):
+    import pyarrow.parquet as pq
+
+    hosts = {r["dbname"]: r["server_name"] for r in pq.read_table(os.path.join(tables, "sites.parquet")).to_pylist()}
+    exp = collections.Counter()
+    for r in records:
+        d = B.strict(r["value"])
+        if r["topic"] not in hosts or d is None:
+            continue
+        found = d.get("server_name") if B.is_str(d.get("server_name")) else "(missing)"
+        if found != hosts[r["topic"]]:
+            exp[(r["topic"], found, hosts[r["topic"]])] += 1
+    got = {(r[0], r[1], r[2]): r[3] for r in jobs.server_name_mismatch(spark, tables).collect()}
+    assert got == dict(exp)
+
+
+def test_heavy_hitters(spark, tables, records):
+    pages, days = collections.Counter(), collections.Counter()
+    for r, d in _accepted(records):
+        if d["type"] in ("edit", "new") and B.is_str(d.get("title")):
+            day = B.day(r["ms"])
+            pages[(day, r["topic"], d["title"])] += 1
+            days[day] += 1
+    got = {(r[0], r[1], r[2]): r[3] for r in jobs.approx_heavy_hitter_titles(spark, tables).collect()}
+    for (day, topic, title), c in pages.items():
+        n = days[day]
+        if c >= 0.002 * n:
+            assert (day, topic, title) in got
+        if (day, topic, title) in got:
+            assert c >= 0.001 * n and abs(got[(day, topic, title)] - c) <= 0.1 * c
+    assert set(got) <= set(pages)
+
+
+def test_documents_and_fill(spark, tables, records):
+    import json
+
+    counts = {(_ms(r[0]), r[1], r[2]): r[3] for r in jobs.summarize_dimensions(spark, tables).collect()}
+    per = collections.defaultdict(list)
+    for (h, dim, key), v in counts.items():
+        per[(h, dim)].append((key, v))
+    docs = {(_ms(r[0]), r[1]): (r[2], json.loads(r[3])) for r in jobs.summary_documents(spark, tables).collect()}
+    # Python orders strings by code point, the order the documents promise.
+    assert docs == {k: (len(v), {"count": len(v), "list": [{"key": a, "value": b} for a, b in sorted(v)]})
+                    for k, v in per.items()}
+    events = collections.Counter()
+    for r, d in _accepted(records):
+        events[r["ms"] - r["ms"] % 600_000] += 1
+    fill = {(_ms(r[0]), r[1]): r[2] for r in jobs.fill_empty_batches(spark, tables).collect()}
+    lo = min(r["ms"] for r in records)
+    lo -= lo % 86_400_000
+    hi = max(r["ms"] for r in records)
+    hi = hi - hi % 86_400_000 + 86_400_000
+    assert {k[0] for k in fill} == set(range(lo, hi, 600_000))
+    assert all(fill[(t, "data")] == events.get(t, 0) for t in range(lo, hi, 600_000))
