@@ -170,3 +170,18 @@ def first_records_log(log: DataFrame, firsts: DataFrame, path: str) -> None:
 
     keep = distinct_records(log).join(firsts.select(*LOG_KEY), on=LOG_KEY, how="left_semi")
     write_records(keep, path, mode="overwrite")
+
+
+def publish(spark: SparkSession, docs: DataFrame, base: str, out_path: str, transport=None) -> DataFrame:
+    """Address each batch's documents under ``base``, store them, and post each to its url.
+
+    Returns the stored ``(batch_start, url, body)`` rows. Requests are keyed
+    by batch and url, so a retried post is recognisable.
+    """
+    from rcflow.plans.readers import publish_channels
+
+    publish_channels(docs, base).write.mode("overwrite").parquet(f"{out_path}/published")
+    stored = spark.read.parquet(f"{out_path}/published")
+    keyed = stored.withColumn("doc_key", F.concat_ws("|", F.date_format("batch_start", "yyyy-MM-dd'T'HH:mm:ss.SSS"), "url"))
+    post_documents(keyed, transport or RecordingTransport(f"{out_path}/requests"), key_col="doc_key")
+    return stored

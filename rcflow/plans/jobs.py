@@ -252,8 +252,14 @@ def direct_replay(spark: SparkSession, tables: str, topics=None, interval="1 hou
     return R.direct_replay(spark, _log(spark, tables), topics, interval)
 
 
-def publish_channels(spark: SparkSession, tables: str, base: str = "http://receiver.example/api") -> DataFrame:
-    return R.publish_channels(R.summary_replay(spark, _log(spark, tables)), base)
+def publish_channels(spark: SparkSession, tables: str, base: str = "http://receiver.example/api",
+                     out_path: str | None = None, transport=None) -> DataFrame:
+    """Summary documents per batch addressed under ``base``, stored and posted (recorded when no transport)."""
+    from rcflow.plans.delivery import publish
+    from rcflow.session import new_work_path
+
+    docs = R.summary_replay(spark, _log(spark, tables))
+    return publish(spark, docs, base, out_path or new_work_path(spark, "published"), transport)
 
 
 def summary_resume_from_offsets(spark: SparkSession, tables: str, group: str = "summary-consumer",
