@@ -97,6 +97,22 @@ def reader_fields(df: DataFrame, profile: str = "summary", value_col: str = "val
     return out if keep_doc else out.drop("doc")
 
 
+def reader_fields_by_profile(df: DataFrame, profiles=PROFILES, value_col: str = "value") -> DataFrame:
+    """Add ``type, modality, server_name`` and ``error_<profile>`` for several profiles, parsing once."""
+    parsed = with_doc(df, value_col)
+    doc = F.col("doc")
+    out = _generated(
+        parsed,
+        type=string_field(doc, "$.type"),
+        modality=string_field(doc, "$.modality"),
+        server_name=string_field(doc, "$.server_name"),
+    )
+    for profile in profiles:
+        out = out.withColumn(f"error_{profile}", reader_error(doc, F.col("type"), F.col("modality"),
+                                                              F.col("server_name"), profile))
+    return out.drop("doc")
+
+
 def ingest_fields(df: DataFrame, data_col: str = "data", keep_doc: bool = False) -> DataFrame:
     """Add ``wiki`` and ``error`` for ingest: a strict JSON object with a non-empty string ``wiki``."""
     parsed = with_doc(df, data_col)

@@ -167,9 +167,12 @@ def summarize_dimensions(spark: SparkSession, tables: str, interval="1 hour") ->
 
 def count_distinct_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct keys per batch, profile and dimension (a summary document's count)."""
+    from rcflow.operators.events import events_by_profile
+
+    events = events_by_profile(_log(spark, tables))
     parts = []
     for profile in ("summary", "direct"):
-        keys = C.distinct_keys(C.dimension_counts(_events(spark, tables, profile), profile))
+        keys = C.distinct_keys(C.dimension_counts(events[profile], profile))
         parts.append(keys.select("batch_start", F.lit(profile).alias("profile"), "dimension", "keys"))
     return parts[0].unionByName(parts[1])
 

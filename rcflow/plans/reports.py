@@ -233,8 +233,11 @@ def server_name_mismatch(log: DataFrame, sites: DataFrame) -> DataFrame:
 
 def profile_language_diff(log: DataFrame) -> DataFrame:
     """Per hour and language key, where the summary and direct language channels differ."""
-    s = dimension_counts(reader_events(log, "summary", "1 hour"), "summary").where(F.col("dimension") == "language")
-    d = dimension_counts(reader_events(log, "direct", "1 hour"), "direct").where(F.col("dimension") == "language")
+    from rcflow.operators.events import events_by_profile
+
+    events = events_by_profile(log)
+    s = dimension_counts(events["summary"], "summary").where(F.col("dimension") == "language")
+    d = dimension_counts(events["direct"], "direct").where(F.col("dimension") == "language")
     s = s.select(F.col("batch_start").alias("hour"), "key", F.col("value").alias("summary_value"))
     d = d.select(F.col("batch_start").alias("hour"), "key", F.col("value").alias("direct_value"))
     out = s.join(d, on=["hour", "key"], how="full_outer").select(

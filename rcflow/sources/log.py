@@ -62,6 +62,25 @@ def read_kafka(spark: SparkSession, brokers: str, topics: str | Iterable[str], s
     )
 
 
+def kafka_tail_options(topics: str | Iterable[str], after_offsets: Mapping[str, int] | None = None,
+                       partition: int = 0) -> dict[str, str]:
+    """Kafka source options that read one partition of each topic after given offsets.
+
+    ``assign`` pins the partition; ``startingOffsets`` starts each listed
+    topic at the offset after its entry, and topics without an entry at the
+    earliest record (-2).
+    """
+    import json
+
+    names = parse_topics(topics) or []
+    after = after_offsets or {}
+    starts = {t: {str(partition): (int(after[t]) + 1 if t in after else -2)} for t in names}
+    return {
+        "assign": json.dumps({t: [partition] for t in names}),
+        "startingOffsets": json.dumps(starts),
+    }
+
+
 def parse_topics(topics: str | Iterable[str] | None) -> list[str] | None:
     """A comma-separated list (or iterable) of topic names; empty items are ignored. ``None`` means all."""
     if topics is None:

@@ -382,3 +382,24 @@ def test_documents_and_fill(spark, tables, records):
     hi = hi - hi % 86_400_000 + 86_400_000
     assert {k[0] for k in fill} == set(range(lo, hi, 600_000))
     assert all(fill[(t, "data")] == events.get(t, 0) for t in range(lo, hi, 600_000))
+
+
+def test_distinct_keys_both_profiles(spark, tables, records):
+    exp = collections.defaultdict(set)
+    for r in records:
+        for profile in ("summary", "direct"):
+            if B.reason(r["value"], profile) is not None:
+                continue
+            d = B.strict(r["value"])
+            h = B.hour(r["ms"])
+            if profile == "summary":
+                lang = d["server_name"][:2] if d["modality"] in ("wikipedia", "wiktionary") else d["modality"]
+                items = [("type", d["type"]), ("modality", d["modality"]), ("language", lang)]
+                items = [(a, b) for a, b in items if b != ""]
+            else:
+                lang = d["server_name"][:2] if d["modality"] == "wikipedia" else d["modality"]
+                items = [("type", d["type"]), ("modality", d["modality"]), ("language", lang)]
+            for dim, key in items:
+                exp[(h, profile, dim)].add(key)
+    got = {(_ms(r[0]), r[1], r[2]): r[3] for r in jobs.count_distinct_keys(spark, tables).collect()}
+    assert got == {k: len(v) for k, v in exp.items()}

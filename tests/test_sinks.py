@@ -30,3 +30,11 @@ def test_log_merge_is_idempotent(spark, tmp_path):
     assert stored.count() == 4
     assert stored.where(F.col("value").isNull()).count() == 1
     assert json.loads(stored.where((F.col("topic") == "b") & (F.col("offset") == 1)).first()["value"]) == {"x": 2}
+
+
+def test_kafka_tail_options():
+    from rcflow.sources.log import kafka_tail_options
+
+    opts = kafka_tail_options("enwiki,,dewiki", {"enwiki": 41})
+    assert json.loads(opts["assign"]) == {"enwiki": [0], "dewiki": [0]}
+    assert json.loads(opts["startingOffsets"]) == {"enwiki": {"0": 42}, "dewiki": {"0": -2}}
