@@ -40,3 +40,13 @@ def floor_time(ts: Column, interval: int | str) -> Column:
 def epoch_ms(ts: Column) -> Column:
     """Epoch milliseconds of a timestamp (truncated)."""
     return F.unix_millis(ts.cast("timestamp"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts.cast("timestamp")) / 86_400).cast("int"))
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """Hour of the UTC day (0-23) of a timestamp, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_seconds(ts.cast("timestamp")) / 3_600), F.lit(24)).cast("int")

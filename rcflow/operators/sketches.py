@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rcflow.functions.json import integer_field, string_field
+from rcflow.functions.time import utc_date
 from rcflow.operators.events import reader_events
 
 # HyperLogLog++ relative standard deviation: 16,384 registers (about 12 KB)
@@ -66,7 +67,7 @@ def heavy_hitter_titles(log: DataFrame, support: float = 0.002) -> DataFrame:
     """
     ev = reader_events(log, "summary", None, extra={"title": lambda d: string_field(d, "$.title")})
     ev = ev.where(F.col("type").isin("edit", "new") & F.col("title").isNotNull())
-    ev = ev.withColumn("day", F.to_date("timestamp"))
+    ev = ev.withColumn("day", utc_date(F.col("timestamp")))
     pages = ev.groupBy("day", "topic", "title").agg(F.count(F.lit(1)).alias("c"))
     totals = pages.groupBy("day").agg(F.sum("c").alias("n"))
     return (

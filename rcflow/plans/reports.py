@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rcflow.functions.family import modality_of
 from rcflow.functions.json import boolean_true, integer_field, number_field, string_field
-from rcflow.functions.time import floor_time
+from rcflow.functions.time import floor_time, utc_date, utc_hour_of_day
 from rcflow.operators.batching import cap_report, fill_channels, interval_grid
 from rcflow.operators.counts import dimension_counts
 from rcflow.operators.events import reader_events
@@ -69,7 +69,7 @@ def top_wikis_per_hour(log: DataFrame, k: int = 10) -> DataFrame:
 def bot_share_by_family(log: DataFrame) -> DataFrame:
     """Per day and stored family: events, bot events and their share."""
     ev = reader_events(log, "summary", None, extra={"bot": lambda d: boolean_true(d, "$.bot")})
-    out = ev.groupBy(F.to_date("timestamp").alias("day"), "modality").agg(
+    out = ev.groupBy(utc_date(F.col("timestamp")).alias("day"), "modality").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("bot"), 1)).alias("bot_events"),
     )
@@ -82,7 +82,7 @@ def distinct_editors_daily(log: DataFrame) -> DataFrame:
     ev = ev.where(F.col("user").isNotNull())
     # Two-level aggregation: (topic, day, user) first, so a hot editor is
     # combined map-side before the distinct count.
-    per_user = ev.groupBy("topic", F.to_date("timestamp").alias("day"), "user").agg(F.count(F.lit(1)).alias("n"))
+    per_user = ev.groupBy("topic", utc_date(F.col("timestamp")).alias("day"), "user").agg(F.count(F.lit(1)).alias("n"))
     return per_user.groupBy("topic", "day").agg(
         F.count(F.lit(1)).alias("editors"), F.sum("n").cast("bigint").alias("events")
     )
@@ -96,7 +96,7 @@ def log_action_counts(log: DataFrame) -> DataFrame:
     })
     return (
         ev.where(F.col("type") == "log")
-        .groupBy(F.to_date("timestamp").alias("day"), "log_type", "log_action")
+        .groupBy(utc_date(F.col("timestamp")).alias("day"), "log_type", "log_action")
         .agg(F.count(F.lit(1)).alias("events"))
     )
 
@@ -114,7 +114,7 @@ def _edit_deltas(log: DataFrame) -> DataFrame:
 def edit_size_by_wiki_day(log: DataFrame) -> DataFrame:
     """Edits, bytes added and bytes removed per topic and day."""
     ev = _edit_deltas(log)
-    return ev.groupBy("topic", F.to_date("timestamp").alias("day")).agg(
+    return ev.groupBy("topic", utc_date(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("edits"),
         F.coalesce(F.sum(F.when(F.col("delta") > 0, F.col("delta"))), F.lit(0)).cast("bigint").alias("bytes_added"),
         F.coalesce(F.sum(F.when(F.col("delta") < 0, -F.col("delta"))), F.lit(0)).cast("bigint").alias("bytes_removed"),
@@ -173,7 +173,7 @@ def partition_skew(log: DataFrame) -> DataFrame:
 def partition_zero_coverage(log: DataFrame) -> DataFrame:
     """Per day: records, records in partition 0 and their share."""
     recs = _records(log, "timestamp")
-    out = recs.groupBy(F.to_date("timestamp").alias("day")).agg(
+    out = recs.groupBy(utc_date(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("partition") == 0, 1)).alias("partition0_records"),
     )
@@ -299,7 +299,7 @@ def hourly_volume_anomalies(spark: SparkSession, log: DataFrame, baseline_days:
         "hour", F.explode(F.array(*[F.lit(f) for f in families])).alias("modality"))
     filled = grid.join(counts, on=["hour", "modality"], how="left").withColumn(
         "events", F.coalesce(F.col("events"), F.lit(0)).cast("bigint"))
-    filled = filled.withColumn("_hod", F.hour("hour")).withColumn("_day", F.unix_date(F.to_date("hour")))
+    filled = filled.withColumn("_hod", utc_hour_of_day(F.col("hour"))).withColumn("_day", F.unix_date(utc_date(F.col("hour"))))
     w = Window.partitionBy("modality", "_hod").orderBy("_day").rangeBetween(-baseline_days, -1)
     out = filled.select(
         "hour", "modality", "events",

@@ -77,3 +77,17 @@ def test_interval_parsing():
     assert interval_ms("10 minutes") == 600_000
     assert interval_ms("10 seconds") == 10_000
     assert interval_ms(250) == 250
+
+
+def test_utc_date_ignores_session_zone(spark):
+    import datetime as dt
+
+    from rcflow.functions.time import floor_time, utc_date, utc_hour_of_day
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.sql("SELECT TIMESTAMP'2026-03-02 23:30:00 UTC' AS t")
+        r = df.select(utc_date(F.col("t")), utc_hour_of_day(F.col("t")), F.unix_millis(floor_time(F.col("t"), "1 hour"))).first()
+        assert r[0] == dt.date(2026, 3, 2) and r[1] == 23 and r[2] == 1772492400000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
