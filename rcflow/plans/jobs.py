@@ -206,6 +206,11 @@ def cap_per_batch_job(spark: SparkSession, tables: str, capacity: int = 10, inte
 
 # ---- ordering and ingest -------------------------------------------------
 
+def capture_file_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landed capture file: lines, messages, accepted, rejected, repeats, cut-off end, CRLF."""
+    return I.capture_file_report(_lines(spark, tables))
+
+
 def assign_sequence(spark: SparkSession, tables: str, start: int = 1) -> DataFrame:
     msgs = I.validated_messages(_lines(spark, tables)).where(F.col("error").isNull())
     return I.assign_sequence(msgs, start).select("capture_file", "message_line", "seq")

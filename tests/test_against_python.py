@@ -403,3 +403,22 @@ def test_distinct_keys_both_profiles(spark, tables, records):
                 exp[(h, profile, dim)].add(key)
     got = {(_ms(r[0]), r[1], r[2]): r[3] for r in jobs.count_distinct_keys(spark, tables).collect()}
     assert got == {k: len(v) for k, v in exp.items()}
+
+
+def test_capture_file_report(spark, tables):
+    import pyarrow.parquet as pq
+
+    frames = _frames(os.path.join(tables, "capture_lines.parquet"))
+    files = collections.defaultdict(list)
+    for r in pq.read_table(os.path.join(tables, "capture_lines.parquet")).to_pylist():
+        files[r["capture_file"]].append((r["line_no"], r["line"]))
+    exp = {}
+    for f, rows in files.items():
+        rows.sort()
+        msgs = [d for ff, n, d in frames if ff == f]
+        ok = [d for d in msgs if B.strict(d) is not None and B.is_str(B.strict(d).get("wiki")) and B.strict(d)["wiki"] != ""]
+        last = rows[-1][1][:-1] if rows[-1][1].endswith("\r") else rows[-1][1]
+        exp[f] = (len(rows), len(msgs), len(ok), len(msgs) - len(ok), len(msgs) - len(set(msgs)), last != "",
+                  all(t.endswith("\r") for _, t in rows))
+    got = {r[0]: tuple(r[1:]) for r in jobs.capture_file_report(spark, tables).collect()}
+    assert got == exp
