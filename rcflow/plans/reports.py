@@ -315,7 +315,7 @@ def hourly_volume_anomalies(spark: SparkSession, log: DataFrame, baseline_days:
                       F.coalesce(flagged, F.lit(False)).alias("flagged"))
 
 
-def sequence_restarts(log: DataFrame, bucket: str = "1 minute") -> DataFrame:
+def sequence_restarts(log: DataFrame, bucket: str = "1 second") -> DataFrame:
     """Numbering segments of the ingest writer's sequence keys.
 
     The writer numbers records 1, 2, 3, ... and starts again at 1 when it
