@@ -30,14 +30,3 @@ def data_dir():
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
     return os.environ["TEST_DATA_DIR"]
 
-
-def log_rows(spark, rows):
-    """A small log from ``(topic, partition, offset, ms, value)`` tuples."""
-    import datetime as dt
-
-    data = [
-        (str(o), v, t, p, o, dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None))
-        for t, p, o, ms, v in rows
-    ]
-    return spark.createDataFrame(
-        data, "key STRING, value STRING, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")

@@ -2,7 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import log_rows
+from rows import log_rows
 from rcflow.operators.counts import count_events, dimension_counts, empty_key_drops
 from rcflow.operators.events import reader_events
 from rcflow.plans.readers import direct_replay, publish_channels, summary_replay

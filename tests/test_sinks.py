@@ -2,7 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import log_rows
+from rows import log_rows
 from rcflow.sinks.http import RecordingTransport, post_documents, read_recorded_requests
 from rcflow.sinks.log import append_new_records, read_file_log
 

@@ -1,6 +1,6 @@
 import random
 
-from conftest import log_rows
+from rows import log_rows
 from rcflow.operators.throttle import offset_heartbeats, offset_heartbeats_per_topic, throttle
 
 F5 = [
