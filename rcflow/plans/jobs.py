@@ -196,11 +196,12 @@ def fill_empty_batches(spark: SparkSession, tables: str, interval="10 minutes",
 
 def cap_per_batch_job(spark: SparkSession, tables: str, capacity: int = 10, interval="1 hour",
                       report_path: str | None = None) -> DataFrame:
-    """Kept records per batch; the per-batch drop report is written to ``report_path`` when given."""
+    """Kept records per batch; the per-batch drop report is written to ``report_path`` (default: a work folder)."""
+    from rcflow.session import new_work_path
+
     recs = tumble(_log(spark, tables).select(*LOG_KEY, "timestamp").distinct(), interval)
     kept, report = cap_per_batch(recs, capacity)
-    if report_path:
-        report.write.mode("overwrite").parquet(report_path)
+    report.write.mode("overwrite").parquet(report_path or new_work_path(spark, "dropped"))
     return kept.select(*LOG_KEY, "batch_start")
 
 
@@ -252,12 +253,26 @@ def offset_heartbeats_per_topic(spark: SparkSession, tables: str, start_ms: int
 
 # ---- readers -------------------------------------------------------------
 
-def summary_replay(spark: SparkSession, tables: str, topics=None, interval="1 hour", capacity=None) -> DataFrame:
-    return R.summary_replay(spark, _log(spark, tables), topics, interval, capacity)
+def summary_replay(spark: SparkSession, tables: str, topics=None, interval="1 hour", capacity=None,
+                   endpoint: str | None = "http://receiver.example/api", out_path: str | None = None,
+                   transport=None) -> DataFrame:
+    """Summary reader over the log: documents stored, rejects quarantined, drops reported, documents posted."""
+    from rcflow.plans.delivery import run_reader
+    from rcflow.session import new_work_path
+
+    return run_reader(spark, _log(spark, tables), "summary", out_path or new_work_path(spark, "summary-replay"),
+                      endpoint, transport, topics, interval, capacity)
+
 
+def direct_replay(spark: SparkSession, tables: str, topics=None, interval="1 hour",
+                  endpoint: str | None = "http://receiver.example/api", out_path: str | None = None,
+                  transport=None) -> DataFrame:
+    """Direct reader over the log: documents stored, rejects quarantined, documents posted."""
+    from rcflow.plans.delivery import run_reader
+    from rcflow.session import new_work_path
 
-def direct_replay(spark: SparkSession, tables: str, topics=None, interval="1 hour") -> DataFrame:
-    return R.direct_replay(spark, _log(spark, tables), topics, interval)
+    return run_reader(spark, _log(spark, tables), "direct", out_path or new_work_path(spark, "direct-replay"),
+                      endpoint, transport, topics, interval)
 
 
 def publish_channels(spark: SparkSession, tables: str, base: str = "http://receiver.example/api",
@@ -286,10 +301,11 @@ def summary_resume_from_offsets(spark: SparkSession, tables: str, group: str = "
 # ---- reports -------------------------------------------------------------
 
 def log_validation_report(spark, tables, quarantine_path: str | None = None):
-    """Rejected records per first failing reason; with a path, the rejects are also stored there."""
+    """Rejected records per first failing reason; the rejects are stored in a quarantine table."""
+    from rcflow.session import new_work_path
+
     log = _log(spark, tables)
-    if quarantine_path:
-        P.quarantine(log).write.mode("overwrite").parquet(quarantine_path)
+    P.quarantine(log).write.mode("overwrite").parquet(quarantine_path or new_work_path(spark, "quarantine"))
     return P.log_validation_report(log)
 
 
@@ -368,13 +384,13 @@ def editor_sessions(spark, tables, gap_s: int = 1800):
 
 
 def stream_dedup_events(spark, tables, dedup_log_path: str | None = None):
-    """First record and copies per event id; with a path, the first records are written as a file log."""
+    """First record and copies per event id; the first records are written as a de-duplicated file log."""
+    from rcflow.plans.delivery import first_records_log
+    from rcflow.session import new_work_path
+
     log = _log(spark, tables)
     firsts = S.first_seen_events(log)
-    if dedup_log_path:
-        from rcflow.plans.delivery import first_records_log
-
-        first_records_log(log, firsts, dedup_log_path)
+    first_records_log(log, firsts, dedup_log_path or new_work_path(spark, "dedup-log"))
     return firsts
 
 
