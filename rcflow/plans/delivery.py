@@ -163,13 +163,19 @@ def resume_summary(spark: SparkSession, log: DataFrame, offsets: DataFrame, comm
     return spark.read.parquet(counts_path)
 
 
-def first_records_log(log: DataFrame, firsts: DataFrame, path: str) -> None:
-    """Write the first record of every event id (from ``first_seen_events``) as a de-duplicated file log."""
-    from rcflow.sinks.log import write_records
-    from rcflow.sources.log import distinct_records
+def first_records_log(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
+    """Write the first record of every event id as a de-duplicated file log (partitioned by topic).
 
-    keep = distinct_records(log).join(firsts.select(*LOG_KEY), on=LOG_KEY, how="left_semi")
-    write_records(keep, path, mode="overwrite")
+    The log keeps the record columns plus ``event_uuid`` and ``copies``;
+    returns ``(event_uuid, topic, partition, offset, copies)`` read back from it.
+    """
+    from rcflow.operators.sessions import first_seen_events
+    from rcflow.sources.log import LOG_COLUMNS
+
+    firsts = first_seen_events(log, with_record=True)
+    firsts.select(*LOG_COLUMNS, "event_uuid", "copies").write.mode("overwrite").partitionBy("topic").parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.select("event_uuid", "topic", "partition", "offset", "copies")
 
 
 def publish(spark: SparkSession, docs: DataFrame, base: str, out_path: str, transport=None) -> DataFrame:

@@ -388,10 +388,7 @@ def stream_dedup_events(spark, tables, dedup_log_path: str | None = None):
     from rcflow.plans.delivery import first_records_log
     from rcflow.session import new_work_path
 
-    log = _log(spark, tables)
-    firsts = S.first_seen_events(log)
-    first_records_log(log, firsts, dedup_log_path or new_work_path(spark, "dedup-log"))
-    return firsts
+    return first_records_log(spark, _log(spark, tables), dedup_log_path or new_work_path(spark, "dedup-log"))
 
 
 def event_time_counts_watermark(spark, tables, delay_s: int = 3600):
