@@ -27,6 +27,7 @@ def reader_events(
     dedup: bool = True,
     with_json: bool = False,
     extra: Mapping[str, FieldFn] | None = None,
+    on_error: str = "quarantine",
 ) -> DataFrame:
     """Accepted events of a reader profile, one row per record.
 
@@ -34,10 +35,22 @@ def reader_events(
     server_name`` plus ``batch_start`` (when ``interval`` is given),
     ``event_json`` (the event's JSON text, when ``with_json``) and one
     column per ``extra`` field function of the parsed document.
+
+    ``on_error="quarantine"`` (default) leaves rejected records out (see
+    ``rcflow.plans.reports.quarantine`` to keep them); ``"fail"`` stops the
+    job at the first rejected record instead.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     need_doc = bool(extra)
     df = log.select(*LOG_KEY, "timestamp", "value")
-    fields = reader_fields(df, profile, keep_doc=need_doc).where(F.col("error").isNull())
+    fields = reader_fields(df, profile, keep_doc=need_doc)
+    if on_error == "fail":
+        failure = F.raise_error(F.concat(F.lit("rejected record "), F.col("topic"), F.lit("/"),
+                                         F.col("partition").cast("string"), F.lit("/"),
+                                         F.col("offset").cast("string"), F.lit(": "), F.col("error")))
+        fields = fields.withColumn("error", F.when(F.col("error").isNotNull(), failure.cast("string")))
+    fields = fields.where(F.col("error").isNull())
     cols = [*LOG_KEY, "timestamp", "type", "modality", "server_name"]
     extras = [fn(F.col("doc")).alias(name) for name, fn in (extra or {}).items()]
     if with_json:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL statements (DuckDB dialect) of what some jobs return.
 
 Each file is named for what it computes and reads the tables as views named
 ``change_log``, ``sites``, ``consumer_offsets`` and ``capture_lines``. Tests
