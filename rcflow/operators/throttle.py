@@ -11,10 +11,11 @@ time buckets of ``gap * 60``:
    of the records in the bucket's first ``gap`` or the first record after
    that. For each such candidate the chain of emissions is followed inside
    the bucket (vectorised over candidates) to its last emission.
-2. The small candidate -> exit table is chained bucket by bucket on the
-   driver (its size depends on the time span and ``gap``, not on the data
-   volume), giving each bucket its true first emission. A second parallel
-   pass replays every bucket from that seed and emits the heartbeats.
+2. The small candidate -> exit table is chained bucket by bucket, one
+   pandas task per group (its size depends on the time span and ``gap``,
+   not on the data volume), giving each bucket its true first emission. A
+   second parallel pass replays every bucket from that seed and emits the
+   heartbeats. The whole gate is one lazy plan; nothing is collected.
 
 Only one record per distinct millisecond can ever emit (the first in the tie
 order), so records are first reduced to one per (group, millisecond).
@@ -109,6 +110,27 @@ def _replay(keys: list[str], gap: int, bucket_ms: int, out_cols: list[str]):
     return fn
 
 
+def _chain_buckets(keys: list[str], gap: int):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["_bucket", "entry"], kind="stable").reset_index(drop=True)
+        buckets = pdf["_bucket"].to_numpy(dtype=np.int64)
+        entries = pdf["entry"].to_numpy(dtype=np.int64)
+        exits = pdf["exit"].to_numpy(dtype=np.int64)
+        bounds = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1], True])
+        last = int(pdf["_origin"].iloc[0]) if len(pdf) else 0
+        picks = []
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            k = lo + int(np.searchsorted(entries[lo:hi], last + gap, side="left"))
+            if k < hi:
+                picks.append(k)
+                last = int(exits[k])
+        out = pdf.loc[picks, keys].reset_index(drop=True)
+        out["_seed"] = entries[picks]
+        return out
+
+    return fn
+
+
 def throttle(
     records: DataFrame,
     start_ms: int,
@@ -154,23 +176,13 @@ def throttle(
     cand_schema = ddl(keys) + ", _origin BIGINT, entry BIGINT, exit BIGINT"
     candidates = firsts.groupBy("_shard").applyInPandas(_candidate_exits(keys, gap_ms, bucket_ms), cand_schema)
 
-    # Chain buckets in time order per group. The table holds at most one row
-    # per distinct millisecond in the first gap of each bucket.
-    table = candidates.orderBy(*keys, "entry").collect()
-    seeds = []
-    last_exit: dict[tuple, int] = {}
-    done: set[tuple] = set()
-    for r in table:
-        unit = tuple(r[c] for c in keys)
-        if unit in done:
-            continue
-        group = unit[:-1]
-        if r["entry"] >= last_exit.get(group, r["_origin"]) + gap_ms:
-            seeds.append((*unit, int(r["entry"])))
-            last_exit[group] = int(r["exit"])
-            done.add(unit)
-
-    seed_df = spark.createDataFrame(seeds, ddl(keys) + ", _seed BIGINT")
+    # Chain buckets in time order, one pandas task per group. A group's table
+    # holds at most one row per distinct millisecond in the first gap of each
+    # bucket, so its size depends on the time span and the gap, not on the
+    # data volume; groups (topics) are chained in parallel.
+    seed_schema = ddl(keys) + ", _seed BIGINT"
+    grouped = candidates.withColumn("_chain", F.lit(0)) if not by else candidates
+    seed_df = grouped.groupBy(*(by or ["_chain"])).applyInPandas(_chain_buckets(keys, gap_ms), seed_schema)
     out_cols = [*by, "time", *ties]
     # One seed per emitting (group, bucket); adaptive execution broadcasts the
     # seed table when its measured size allows.
