@@ -422,3 +422,49 @@ def test_capture_file_report(spark, tables):
                   all(t.endswith("\r") for _, t in rows))
     got = {r[0]: tuple(r[1:]) for r in jobs.capture_file_report(spark, tables).collect()}
     assert got == exp
+
+
+def test_sequence_segments(spark, tables, records):
+    rows = sorted((r["ms"], r["topic"], r["partition"], r["offset"], int(r["key"]))
+                  for r in records if r["key"] is not None and r["key"].isdigit())
+    # Records before the first key 1 form segment 0; segment n starts at the n-th key 1.
+    groups = {}
+    n = 0
+    for i, (ms, t, p, o, k) in enumerate(rows):
+        if k == 1:
+            n += 1
+        groups.setdefault(n, []).append((ms, k))
+    exp = {}
+    for g, items in groups.items():
+        keys = [k for _, k in items]
+        exp[g] = (min(keys), max(keys), len(items), len(set(keys)),
+                  max(keys) - min(keys) + 1 - len(set(keys)), len(items) - len(set(keys)))
+    got = {r["segment"]: (r["first_key"], r["last_key"], r["records"], r["distinct_keys"], r["missing_keys"],
+                          r["repeated_keys"]) for r in jobs.sequence_restarts(spark, tables).collect()}
+    assert got == exp
+
+
+def test_volume_anomalies(spark, tables, records):
+    import math
+
+    counts = collections.Counter()
+    for r, d in _accepted(records):
+        counts[(B.hour(r["ms"]), d["modality"])] += 1
+    lo = min(r["ms"] for r in records)
+    lo -= lo % 86_400_000
+    hi = max(r["ms"] for r in records)
+    hi = hi - hi % 86_400_000 + 86_400_000
+    fams = ["wikimedia", "wikidata", "wiktionary", "wikicommons", "wikipedia", "wikiother"]
+    got = {(_ms(r[0]), r[1]): r for r in jobs.hourly_volume_anomalies(spark, tables).collect()}
+    assert set(got) == {(h, f) for h in range(lo, hi, 3_600_000) for f in fams}
+    for (h, f), r in got.items():
+        assert r["events"] == counts.get((h, f), 0)
+        base = [counts.get((h - d * 86_400_000, f), 0) for d in (1, 2, 3) if h - d * 86_400_000 >= lo]
+        if len(base) < 2:
+            assert not r["flagged"]
+            continue
+        mean = sum(base) / len(base)
+        sd = math.sqrt(sum((b - mean) ** 2 for b in base) / len(base))
+        z = (r["events"] - mean) / max(sd, math.sqrt(mean), 1.0)
+        assert abs(r["expected"] - mean) < 1e-9
+        assert r["flagged"] == (abs(z) > 3.0 or (r["events"] == 0 and mean >= 5.0))
