@@ -325,7 +325,7 @@ def sequence_restarts(log: DataFrame, bucket: str = "1 second") -> DataFrame:
     between the smallest and largest (lost numbering) and repeated keys
     (re-sent records).
     """
-    recs = log.select(*LOG_KEY, "timestamp", F.col("key").cast("bigint").alias("seq")).distinct()
+    recs = log.select(*LOG_KEY, "timestamp", F.col("key").try_cast("bigint").alias("seq")).distinct()
     recs = recs.where(F.col("seq").isNotNull())
     recs = recs.withColumn("_b", floor_time(F.col("timestamp"), bucket)).withColumn(
         "_start", (F.col("seq") == 1).cast("int"))

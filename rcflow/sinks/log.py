@@ -26,7 +26,7 @@ def assign_log_positions(records: DataFrame, partitions: int = 1, timestamp=None
     0 per topic partition in numeric key order; numbering is done in key
     blocks so a hot topic is not funnelled through one task.
     """
-    key_num = F.col("key").cast("bigint")
+    key_num = F.col("key").try_cast("bigint")
     placed = records.withColumn(
         "partition", F.pmod(F.xxhash64(F.col("key")), F.lit(partitions)).cast("int") if partitions > 1 else F.lit(0)
     ).withColumn("_key_num", key_num).withColumn("_key_block", F.floor(key_num / F.lit(key_block)))

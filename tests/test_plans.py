@@ -31,3 +31,11 @@ def test_topic_and_partition_filters_reach_the_scan(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(topic" in plan and "enwiki" in plan
     assert "EqualTo(partition,0)" in plan
     assert sorted(r["offset"] for r in df.collect()) == [3, 4]
+
+
+def test_tail_reads_topics_without_offsets_from_the_start(spark):
+    doc = json.dumps({"type": "edit", "modality": "wikidata"})
+    rows = [(t, p, i, 1000 * i, doc) for t in ("enwiki", "dewiki") for p in (0, 1) for i in range(4)]
+    df = topic_tail(log_rows(spark, rows), "enwiki,dewiki", {"enwiki": 1})
+    assert sorted((r["topic"], r["offset"]) for r in df.collect()) == [
+        ("dewiki", 0), ("dewiki", 1), ("dewiki", 2), ("dewiki", 3), ("enwiki", 2), ("enwiki", 3)]
