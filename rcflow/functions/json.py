@@ -69,3 +69,14 @@ def boolean_true(doc: Column, path: str) -> Column:
         (value_kind(doc, path) == "BOOLEAN") & F.try_variant_get(doc, path, "boolean"),
         F.lit(False),
     )
+
+
+# Epoch seconds of 0001-01-01 and 9999-12-31: the span a TIMESTAMP can hold.
+MIN_EPOCH_S = -62_135_596_800
+MAX_EPOCH_S = 253_402_300_799
+
+
+def epoch_seconds_field(doc: Column, path: str) -> Column:
+    """A JSON number at ``path`` read as epoch seconds, NULL when it is not a number or not a representable time."""
+    x = number_field(doc, path)
+    return F.when((x >= MIN_EPOCH_S) & (x <= MAX_EPOCH_S), x)

@@ -137,7 +137,7 @@ def event_lag_report(log: DataFrame, late_ms: int = 600_000) -> DataFrame:
     return recs.groupBy(floor_time(F.col("timestamp"), "1 hour").alias("hour")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("lag_ms") > late_ms, 1)).alias("late_events"),
-        F.max("lag_ms").cast("bigint").alias("max_lag_ms"),
+        F.max("lag_ms").try_cast("bigint").alias("max_lag_ms"),
     )
 
 

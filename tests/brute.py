@@ -48,6 +48,11 @@ def is_num(v):
     return type(v) in (int, float)
 
 
+def is_epoch(v):
+    """A number of epoch seconds between years 1 and 9999, the span a timestamp can hold."""
+    return is_num(v) and -62_135_596_800 <= v <= 253_402_300_799
+
+
 def reason(value, profile="summary"):
     if value is None:
         return "null_value"

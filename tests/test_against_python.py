@@ -73,7 +73,7 @@ def test_editor_sessions(spark, tables, records):
             continue
         meta = d.get("meta")
         eid = meta.get("id") if isinstance(meta, dict) else None
-        if not (B.is_str(d.get("wiki")) and B.is_str(d.get("user")) and B.is_str(eid) and B.is_num(d.get("timestamp"))):
+        if not (B.is_str(d.get("wiki")) and B.is_str(d.get("user")) and B.is_str(eid) and B.is_epoch(d.get("timestamp"))):
             continue
         if eid in seen:
             continue
@@ -111,7 +111,7 @@ def test_late_events(spark, tables, records):
     m, exp = None, collections.Counter()
     for r in sorted(records, key=lambda r: (r["ms"], r["topic"], r["partition"], r["offset"])):
         d = B.strict(r["value"])
-        if d is None or not B.is_num(d.get("timestamp")) or not B.is_str(d.get("modality")):
+        if d is None or not B.is_epoch(d.get("timestamp")) or not B.is_str(d.get("modality")):
             continue
         et = d["timestamp"]
         if m is None or et >= m - 3600:

@@ -39,3 +39,17 @@ def test_tail_reads_topics_without_offsets_from_the_start(spark):
     df = topic_tail(log_rows(spark, rows), "enwiki,dewiki", {"enwiki": 1})
     assert sorted((r["topic"], r["offset"]) for r in df.collect()) == [
         ("dewiki", 0), ("dewiki", 1), ("dewiki", 2), ("dewiki", 3), ("enwiki", 2), ("enwiki", 3)]
+
+
+def test_event_times_outside_the_timestamp_range_are_skipped(spark):
+    from rcflow.operators.sessions import editor_sessions, on_time_event_counts
+
+    def doc(i, ts):
+        return json.dumps({"wiki": "enwiki", "user": "A", "meta": {"id": f"e{i}"}, "timestamp": ts, "modality": "wikipedia"})
+
+    # Made-up records: two usable event times and two no timestamp can hold.
+    rows = [("enwiki", 0, 0, 1000, doc(0, 1_700_000_000)), ("enwiki", 0, 1, 2000, doc(1, 1e20)),
+            ("enwiki", 0, 2, 3000, doc(2, -1e15)), ("enwiki", 0, 3, 4000, doc(3, 1_700_000_060))]
+    log = log_rows(spark, rows)
+    assert [r["events"] for r in editor_sessions(log).collect()] == [2]
+    assert [r["events"] for r in on_time_event_counts(log).collect()] == [2]
