@@ -170,10 +170,9 @@ def first_records_log(spark: SparkSession, log: DataFrame, path: str) -> DataFra
     returns ``(event_uuid, topic, partition, offset, copies)`` read back from it.
     """
     from rcflow.operators.sessions import first_seen_events
-    from rcflow.sources.log import LOG_COLUMNS
 
     firsts = first_seen_events(log, with_record=True)
-    firsts.select(*LOG_COLUMNS, "event_uuid", "copies").write.mode("overwrite").partitionBy("topic").parquet(path)
+    write_records(firsts, path, mode="overwrite", extra=("event_uuid", "copies"))
     stored = spark.read.parquet(path)
     return stored.select("event_uuid", "topic", "partition", "offset", "copies")
 

@@ -39,9 +39,21 @@ def assign_log_positions(records: DataFrame, partitions: int = 1, timestamp=None
     )
 
 
-def write_records(records: DataFrame, path: str, mode: str = "append") -> None:
-    """Write log records under ``path``, partitioned by topic."""
-    records.select(*LOG_COLUMNS).write.mode(mode).partitionBy("topic").parquet(path)
+def clustered_by_record_key(records: DataFrame) -> DataFrame:
+    """Range-partition and sort records by ``(topic, partition, offset)`` for a topic-partitioned write.
+
+    Each write task then holds a contiguous run of topics, so the log gets
+    about one file per task and topic edge instead of one per task and topic;
+    a hot topic is split across tasks by offset, and files are sorted by
+    offset so offset filters skip row groups.
+    """
+    return records.repartitionByRange(*LOG_KEY).sortWithinPartitions(*LOG_KEY)
+
+
+def write_records(records: DataFrame, path: str, mode: str = "append", extra: tuple[str, ...] = ()) -> None:
+    """Write log records (plus ``extra`` columns) under ``path``, partitioned by topic."""
+    out = clustered_by_record_key(records.select(*LOG_COLUMNS, *extra))
+    out.write.mode(mode).partitionBy("topic").parquet(path)
 
 
 def has_table(spark: SparkSession, path: str) -> bool:

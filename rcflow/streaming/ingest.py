@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rcflow.plans.ingest import assign_sequence, encode_events, route_records, stamp_ingest_time, validated_messages
-from rcflow.sinks.log import assign_log_positions, has_table
+from rcflow.sinks.log import assign_log_positions, has_table, write_records
 from rcflow.sources.capture import number_lines
-from rcflow.sources.log import LOG_COLUMNS, LOG_SCHEMA
+from rcflow.sources.log import LOG_SCHEMA
 
 LEDGER_SCHEMA = "batch_id BIGINT, first_seq BIGINT, messages BIGINT"
 
@@ -74,7 +74,7 @@ def _micro_batch(ist: IngestStream):
         routed = route_records(encode_events(stamp_ingest_time(assign_sequence(accepted, first), ist.clock_ms)))
         placed = assign_log_positions(routed, ist.partitions, F.timestamp_millis(F.col("producer_time")))
         out = f"{ist.log}/batch={batch_id}"
-        placed.select(*LOG_COLUMNS).write.mode("overwrite").partitionBy("topic").parquet(out)
+        write_records(placed, out, mode="overwrite")
         n = spark.read.schema(LOG_SCHEMA).parquet(out).count()
         ledger = spark.createDataFrame([(batch_id, first, n)], LEDGER_SCHEMA)
         ledger.write.mode("overwrite").parquet(f"{ist.ledger}/batch={batch_id}")
