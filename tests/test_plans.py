@@ -53,3 +53,36 @@ def test_event_times_outside_the_timestamp_range_are_skipped(spark):
     log = log_rows(spark, rows)
     assert [r["events"] for r in editor_sessions(log).collect()] == [2]
     assert [r["events"] for r in on_time_event_counts(log).collect()] == [2]
+
+
+def test_sessions_across_many_small_buckets_match_a_plain_scan(spark):
+    import datetime as dt
+    import random
+
+    from rcflow.operators.sessions import editor_sessions
+
+    rnd = random.Random(7)
+    # Made-up edits by three editors: bursts, long pauses and repeated times.
+    events, t = [], {"A": 0, "B": 0, "C": 0}
+    for i in range(400):
+        u = rnd.choice("AAABC")
+        t[u] += rnd.choice([0, 1, 3, 9, 10, 11, 25, 60])
+        events.append((i, u, t[u]))
+    rows = [("enwiki", 0, i, 1000 * i, json.dumps({"wiki": "enwiki", "user": u, "meta": {"id": f"e{i}"}, "timestamp": ts}))
+            for i, u, ts in events]
+    exp = set()
+    for u in "ABC":
+        ts = sorted(x for _, v, x in events if v == u)
+        start, last, n = ts[0], ts[0], 0
+        for x in ts:
+            if x - last > 10:
+                exp.add((u, start, last, n))
+                start, n = x, 0
+            last, n = x, n + 1
+        exp.add((u, start, last, n))
+    got = editor_sessions(log_rows(spark, rows), gap_s=10, bucket_s=7).collect()
+
+    def secs(ts):
+        return int((ts - dt.datetime(1970, 1, 1)).total_seconds())
+
+    assert {(r["user"], secs(r["session_start"]), secs(r["session_end"]), r["events"]) for r in got} == exp
