@@ -16,24 +16,32 @@ _NUMBER_KINDS = _INTEGER_KINDS + ["FLOAT", "DOUBLE"]
 
 
 def object_in_array(text: Column) -> Column:
-    """Parse ``[text]``: a one-element array holding the object when ``text`` is a strict JSON object.
+    """Parse ``[text,tag]`` once; ``first_object`` then keeps the object when ``text`` is a strict JSON object.
 
     ``try_parse_json`` rejects broken text, single quotes, bare keys and keys
-    repeated at any depth, but it stops after the first value. Wrapping the
-    text in brackets makes trailing text a syntax error (``[{..} x]``) or a
-    second element (``[{..},{..}]``), which ``first_object`` rejects. The text
-    must also start with ``{`` (JSON white space aside), ruling out arrays and
-    scalars. Materialise the result (see ``operators.validate.with_doc``)
-    before calling ``first_object`` so the text is parsed once.
+    repeated at any depth, but it stops after the first complete value, so
+    trailing text alone is not an error. The text is therefore wrapped in an
+    array that ends with ``tag``, a 64-bit hash of the text: the tag is only
+    read when the parser consumed the whole text as exactly one element
+    (``{..}] x`` closes the array early and never reaches it, ``{..},{..}``
+    puts another element before it, and the text cannot contain its own
+    hash). The text must also start with ``{`` (JSON white space aside),
+    ruling out arrays and scalars. Returns ``struct(parsed, tag)``;
+    materialise it (see ``operators.validate.with_doc``) before calling
+    ``first_object`` so the text is parsed once.
     """
+    tag = F.xxhash64(text)
     framed = text.rlike(r"^[ \t\n\r]*\{")
-    return F.when(framed, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    wrapped = F.concat(F.lit("["), text, F.lit(","), tag.cast("string"), F.lit("]"))
+    return F.struct(F.when(framed, F.try_parse_json(wrapped)).alias("parsed"), tag.alias("tag"))
 
 
-def first_object(parsed: Column) -> Column:
-    """The object from ``object_in_array``, or NULL when the text held anything more."""
-    single = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.when(single, F.try_variant_get(parsed, "$[0]", "variant"))
+def first_object(wrapped: Column) -> Column:
+    """The object from ``object_in_array``, or NULL when the text held anything else or more."""
+    parsed = wrapped["parsed"]
+    whole = (F.try_variant_get(parsed, "$[1]", "bigint") == wrapped["tag"]) & F.try_variant_get(
+        parsed, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def strict_object(text: Column) -> Column:

@@ -51,6 +51,10 @@ def test_strict_object(spark):
         '{"a":1} x': False,
         '{"a":1}{"b":2}': False,
         '{"a":1},{"b":2}': False,
+        '{"a":1}]': False,
+        '{"a":1}] {"b":2}': False,
+        '{"a":1},0]': False,
+        '{"a":1}]]': False,
         '{"a":1}\n': True,
         '{"s":"}{"}': True,
     }
