@@ -86,3 +86,30 @@ def test_sessions_across_many_small_buckets_match_a_plain_scan(spark):
         return int((ts - dt.datetime(1970, 1, 1)).total_seconds())
 
     assert {(r["user"], secs(r["session_start"]), secs(r["session_end"]), r["events"]) for r in got} == exp
+
+
+def test_lateness_across_days_matches_a_plain_scan(spark):
+    import collections
+    import datetime as dt
+    import random
+
+    from rcflow.operators.sessions import on_time_event_counts
+
+    rnd = random.Random(11)
+    # Made-up records arriving over four days; event times jump ahead and fall back.
+    rows, arrival, recs = [], 1_700_000_000_000, []
+    for i in range(300):
+        arrival += rnd.choice([0, 500, 40_000, 3_600_000, 30_000_000])
+        et = arrival // 1000 + rnd.choice([-7200, -4000, -3000, 0, 0, 600, 5000])
+        recs.append((arrival, i, et))
+        rows.append(("enwiki", 0, i, arrival, json.dumps({"timestamp": et, "modality": "wikipedia"})))
+    exp, m = collections.Counter(), None
+    for _, _, et in sorted(recs):
+        if m is None or et >= m - 3600:
+            exp[et // 3600 * 3600] += 1
+        m = et if m is None else max(m, et)
+    epoch = dt.datetime(1970, 1, 1)
+    got = {int((r["event_hour"] - epoch).total_seconds()): r["events"]
+           for r in on_time_event_counts(log_rows(spark, rows)).collect()}
+    assert (recs[-1][0] - recs[0][0]) > 3 * 86_400_000
+    assert got == dict(exp)
