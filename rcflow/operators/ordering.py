@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rcflow.functions.time import floor_time
+
 
 def ordered_position(
     df: DataFrame,
@@ -45,3 +47,27 @@ def ordered_position(
         .withColumn(name, F.col("_bucket_first") + F.row_number().over(inside) + F.lit(start - 1))
         .drop("_bucket_first", "_okey")
     )
+
+
+def running_before(summary: DataFrame, bucket: str, value: str, how: str = "sum", block: str = "1 day",
+                   name: str = "_before") -> DataFrame:
+    """Add ``name``: the sum (or max) of ``value`` over all rows with an earlier ``bucket`` time.
+
+    ``summary`` has one row per bucket (e.g. per second of a log's span).
+    The prefix is taken in two levels, so no task orders the whole table:
+    per-``block`` totals are ordered globally (one row per block), and rows
+    are ordered inside their block in parallel. Sums start at 0; a max with
+    nothing before it is NULL.
+    """
+    agg = {"sum": F.sum, "max": F.max}[how]
+    prior = (Window.unboundedPreceding, -1)
+    rows = summary.withColumn("_blk", floor_time(F.col(bucket), block))
+    blocks = rows.groupBy("_blk").agg(agg(value).alias("_blk_total"))
+    blocks = blocks.withColumn("_blk_before", agg("_blk_total").over(Window.orderBy("_blk").rowsBetween(*prior)))
+    rows = rows.join(blocks.select("_blk", "_blk_before"), on="_blk")
+    inside = agg(value).over(Window.partitionBy("_blk").orderBy(bucket).rowsBetween(*prior))
+    if how == "sum":
+        before = F.coalesce(inside, F.lit(0)) + F.coalesce(F.col("_blk_before"), F.lit(0))
+    else:
+        before = F.greatest(inside, F.col("_blk_before"))
+    return rows.withColumn(name, before).drop("_blk", "_blk_before")

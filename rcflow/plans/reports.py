@@ -11,6 +11,7 @@ from rcflow.functions.time import floor_time, utc_date, utc_hour_of_day
 from rcflow.operators.batching import cap_report, fill_channels, interval_grid
 from rcflow.operators.counts import dimension_counts
 from rcflow.operators.events import reader_events
+from rcflow.operators.ordering import running_before
 from rcflow.operators.validate import reader_fields, with_doc
 from rcflow.sources.log import LOG_COLUMNS, LOG_KEY, distinct_records
 
@@ -330,10 +331,9 @@ def sequence_restarts(log: DataFrame, bucket: str = "1 second") -> DataFrame:
     recs = recs.withColumn("_b", floor_time(F.col("timestamp"), bucket)).withColumn(
         "_start", (F.col("seq") == 1).cast("int"))
     order = ["timestamp", *LOG_KEY]
-    per_bucket = recs.groupBy("_b").agg(F.sum("_start").alias("_s"))
-    # One row per bucket of the span; only this small table is ordered globally.
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_before", F.coalesce(F.sum("_s").over(before), F.lit(0)))
+    # Segment starts before each bucket: a prefix sum over the per-bucket
+    # summary, taken per day and then per second within each day.
+    per_bucket = running_before(recs.groupBy("_b").agg(F.sum("_start").alias("_s")), "_b", "_s")
     recs = recs.join(per_bucket.select("_b", "_before"), on="_b")
     running = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     recs = recs.withColumn("segment", F.col("_before") + F.sum("_start").over(running))

@@ -113,3 +113,20 @@ def test_lateness_across_days_matches_a_plain_scan(spark):
            for r in on_time_event_counts(log_rows(spark, rows)).collect()}
     assert (recs[-1][0] - recs[0][0]) > 3 * 86_400_000
     assert got == dict(exp)
+
+
+def test_running_before_spans_days(spark):
+    import datetime as dt
+    import random
+
+    from rcflow.operators.ordering import running_before
+
+    rnd = random.Random(3)
+    base = dt.datetime(2026, 3, 1)
+    times = sorted({base + dt.timedelta(seconds=rnd.randrange(4 * 86_400)) for _ in range(200)})
+    vals = [rnd.randrange(-50, 50) for _ in times]
+    df = spark.createDataFrame(list(zip(times, vals)), "b timestamp, v bigint")
+    got_sum = {r["b"]: r["_before"] for r in running_before(df, "b", "v").collect()}
+    got_max = {r["b"]: r["_before"] for r in running_before(df, "b", "v", how="max").collect()}
+    assert got_sum == {t: sum(vals[:i]) for i, t in enumerate(times)}
+    assert got_max == {t: (max(vals[:i]) if i else None) for i, t in enumerate(times)}
