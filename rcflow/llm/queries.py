@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rcflow.llm.line_dedup import drop_shared_lines
 from rcflow.llm.mixing import mix_sources
+from rcflow.llm.simhash import simhash_groups
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -23,3 +24,10 @@ def shared_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Lines of each document, how many were dropped because 10 documents share them, and the digest of the rest."""
     out = drop_shared_lines(_table(spark, tables, "documents"), min_docs=10, min_chars=1)
     return out.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def simhash_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The SimHash fingerprint of each document over 3-word shingles, and its group within 3 differing bits."""
+    groups = simhash_groups(_table(spark, tables, "documents"), shingle_words=3, max_distance=3)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
