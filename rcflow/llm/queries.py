@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rcflow.llm.line_dedup import drop_shared_lines
 from rcflow.llm.mixing import mix_sources
+from rcflow.llm.packing import pack_documents
 from rcflow.llm.simhash import simhash_groups
+from rcflow.llm.staging import fresh_path
+from rcflow.llm.token_files import read_token_files, write_token_files
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document a mix takes that weighs the sources 3, 1, 2 in turn."""
     mixed = mix_sources(_table(spark, tables, "documents"), weights=(3, 1, 2), share=1.5, max_epochs=2)
@@ -31,3 +41,19 @@ def simhash_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     groups = simhash_groups(_table(spark, tables, "documents"), shingle_words=3, max_distance=3)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def token_file_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents written to token files and read back: place, number and digest of each one's ids."""
+    folder = fresh_path(spark, "token-files")
+    write_token_files(_table(spark, tables, "documents"), folder, tokenizer_file("word_bpe_49k.json"))
+    n_tokens = (F.length("ids") / 4).cast("long")
+    return read_token_files(spark, folder).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """The pieces of documents in training sequences of 2048 ids, with a digest of each piece's ids."""
+    pieces = pack_documents(_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"), length=2048)
+    length = (F.length("ids") / 4).cast("long")
+    return pieces.select("doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
