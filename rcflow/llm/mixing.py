@@ -19,7 +19,7 @@ from rcflow.llm.staging import staged
 from rcflow.llm.words import WORD, word_count
 
 #: Documents in one range of keys on average: what the task that finds a source's cut has to sort.
-RANGE_DOCS = 20_000
+RANGE_DOCS = 4_000
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
@@ -101,12 +101,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     size = word_count(F.col(text_col))
     key = _key(id_col, seed)
     sized = staged(docs.select(F.col(source_col).alias("source"), key.alias("key"), size.alias("size")), "mix-sizes")
-    cuts = _cuts(sized, weights, share, max_epochs)
-    cuts = cuts.select(F.struct("*").alias("_mix"))
+    # Once written, the table of sources has a known size, and is sent to the documents as long as it is small.
+    cuts = staged(_cuts(sized, weights, share, max_epochs), "mix-cuts").select(F.struct("*").alias("_mix"))
     part = (F.when(F.col("_key") < F.col("_mix.cut_key"), F.col("size"))
             .when(F.col("_key") == F.col("_mix.cut_key"), F.least("size", "_mix.cut_words")).otherwise(0))
-    return (docs.withColumn("_key", key).join(cuts, F.col(source_col).eqNullSafe(F.col("_mix.source")))
-            .withColumn("size", size)
+    return (docs.withColumn("_key", key).withColumn("size", size)
+            .join(cuts, F.col(source_col).eqNullSafe(F.col("_mix.source")))
             .withColumn("source_size", F.col("_mix.source_size"))
             .withColumn("target", F.col("_mix.target"))
             .withColumn("passes", F.col("_mix.passes"))

@@ -34,7 +34,7 @@ def made_up(rng, n):
         yield i, " ".join(["w"] * rng.choice([0, 1, 3, 20, 400])), source, 1.0
 
 
-@pytest.mark.parametrize("range_docs", [20_000, 7])
+@pytest.mark.parametrize("range_docs", [4_000, 7])
 def test_budgets_are_met_to_the_word(spark, monkeypatch, range_docs):
     monkeypatch.setattr(mixing, "RANGE_DOCS", range_docs)
     rows = [*made_up(random.Random(1), 400), (None, None, "a", 0.0), (7, "x y", "a", 0.0)]
