@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rcflow.llm.language import detect_languages, learn_languages
 from rcflow.llm.line_dedup import drop_shared_lines
 from rcflow.llm.mixing import mix_sources
 from rcflow.llm.packing import pack_documents
 from rcflow.llm.simhash import simhash_groups
 from rcflow.llm.staging import fresh_path
 from rcflow.llm.token_files import read_token_files, write_token_files
+from rcflow.llm.training import third_of_ids
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -57,3 +59,11 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     length = (F.length("ids") / 4).cast("long")
     return pieces.select("doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the ids; ``held_out`` marks the others."""
+    docs = _table(spark, tables, "documents")
+    held_out = third_of_ids("doc_id") == 1
+    found = detect_languages(docs.select("doc_id", "text"), learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
