@@ -11,6 +11,7 @@ from rcflow.llm.language import detect_languages, learn_languages
 from rcflow.llm.line_dedup import drop_shared_lines
 from rcflow.llm.mixing import mix_sources
 from rcflow.llm.packing import pack_documents
+from rcflow.llm.quality import COUNTS, judge_quality, learn_quality
 from rcflow.llm.simhash import simhash_groups
 from rcflow.llm.staging import fresh_path
 from rcflow.llm.token_files import read_token_files, write_token_files
@@ -67,3 +68,16 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     held_out = third_of_ids("doc_id") == 1
     found = detect_languages(docs.select("doc_id", "text"), learn_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _labelled(spark: SparkSession, tables: str, docs: DataFrame, label: str) -> DataFrame:
+    """``docs`` that have a value of ``label``, once for each id."""
+    labels = _table(spark, tables, "labels").where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
+    return docs.join(labels, "doc_id")
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents pass the fixed rules and the quality classifier, with the counts that the rules use."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    found = judge_quality(docs, learn_quality(_labelled(spark, tables, docs, "quality")))
+    return found.select("doc_id", *COUNTS, "base_failed", "kept", "quality")
