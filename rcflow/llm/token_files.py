@@ -34,6 +34,8 @@ _SEEK_ENTRY = np.dtype([("size", "<u4"), ("raw_size", "<u4"), ("checksum", "<u4"
 _INDEX_ENTRY = np.dtype([("least", "<i8"), ("greatest", "<i8"), ("docs", "<u4"), ("tokens", "<u8")])
 #: Bytes of tokens after which a frame ends. A longer document has a frame of its own.
 _FRAME_BYTES = 1 << 18
+#: Bytes of a file that a task reads.
+_TASK_BYTES = 1 << 24
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -188,5 +190,8 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: list[int] | None
     if wanted is not None:
         ids = F.array(*[F.lit(i).cast("long") for i in wanted]) if wanted else F.array().cast("array<long>")
         frames = frames.where(F.exists(ids, lambda i: (i >= F.col("least")) & (i <= F.col("greatest"))))
-    frames = frames.select("path", "at", "size", "checksum", "before").repartition("path", F.floor(F.col("at") / (1 << 24)))
+    # A frame's row is small but its documents are not: rows are dealt out by the bytes they stand for.
+    frames = frames.select("path", "at", "size", "checksum", "before")
+    total = files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    frames = frames.repartition(max(spark.sparkContext.defaultParallelism, total // _TASK_BYTES), "path", F.floor(F.col("at") / _TASK_BYTES))
     return frames.mapInPandas(documents, "doc_id long, start long, ids binary")

@@ -4,16 +4,48 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
 #: A run of white space with the word after it, or white space at the end.
 _PIECES = re.compile(r"\s*\S+|\s+").findall
+#: Signs that a word may end with and still be one word to the vocabulary.
+_STOPS = ".,;:!?|"
 #: White space to Python, but ordinary signs to the tokenizers' own patterns.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
-#: Encoded words kept by a worker, about 60 MB.
-_KEPT_WORDS = 400_000
+#: Encoded words in each of the two halves of a worker's memory, about 80 MB a half.
+_KEPT_WORDS = 500_000
+#: Latin letters up to here have one lower case, wherever they stand.
+_LAST_LATIN = "\u024f"
+_PROBES = ("a", "Tokens", "of", "Wörter,", "ÉTÉ.", "naïve?!", "zzyzxq|")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if it can be seen, else one from 256 on."""
+    seen = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in seen]
+    return {b: chr(b) for b in seen} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+
+
+_FORMATS = [struct.Struct(f"<{n}I").pack for n in range(32)]
+
+
+def _packed(ids: list[int]) -> bytes:
+    n = len(ids)
+    return _FORMATS[n](*ids) if n < 32 else struct.pack(f"<{n}I", *ids)
+
+
+class _Words(dict):
+    """Ids of words, each found when it is first asked for."""
+
+    def __init__(self, find, old: dict[str, bytes] | None = None):
+        self._find, self._old = find, old or {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self._old.get(word) or self._find(word)
+        return found
 
 
 class TextEncoder:
@@ -21,35 +53,57 @@ class TextEncoder:
 
     That holds for byte-level BPE and for all tokenizers that split texts at
     white space first, so a text's ids are the ids of its words in a row.
-    Names of special tokens that occur in a text are ordinary text.
+    Names of special tokens that occur in a text are ordinary text. Words of
+    plain Latin letters go straight to the vocabulary's merges, if that gives
+    some probes the same ids as the whole tokenizer does.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        self._merge, self._letters = self._tokenizer.model.tokenize, _byte_letters()
+        self._space = self._letters[ord(" ")]
+        self._stops = _Words(self._whole)
+        self._known = _Words(self._word)
+        self._lowers = self._whole("A") == self._whole("a")
+        drops_space = self._whole(" a") == self._whole("a") == self._whole("\na\n")
+        self._split = str.split if drops_space else _PIECES
+        self._merges = True
+        before = ("",) if drops_space else ("", " ", "\n")
+        self._merges = all(self._word(b + p) == self._whole(b + p) for p in _PROBES for b in before)
+
+    def _whole(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in x.ids) for x in found]
+    def _word(self, piece: str) -> bytes:
+        """The ids of a word with the white space before it."""
+        word = piece[1:] if piece[0] == " " else piece
+        if not self._merges:
+            return self._whole(piece)
+        if word.isalpha() and word.isascii() and (not self._lowers or word.islower()):
+            return _packed([t.id for t in self._merge(word if word is piece else self._space + word)])
+        if piece[0] == "\n" and piece[1:2].isalpha():
+            return self._stops["\n"] + self._known[piece[1:]]
+        word = piece.rstrip(_STOPS)
+        letters = word[1:] if word[:1] == " " else word
+        if not letters.isalpha() or not letters.isascii() and (max(letters) > _LAST_LATIN or "İ" in letters):
+            return self._whole(piece)
+        if self._lowers:
+            word = word.lower()
+        if word != piece:  # the same word may be known without stops or in lower case
+            return self._known[word] + (self._stops[piece[len(word):]] if len(word) < len(piece) else b"")
+        return _packed([t.id for t in self._merge(word.encode().decode("latin-1").translate(self._letters))])
 
     def ids(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
         if any(s in text for s in _SEPARATORS):
-            return self._encode([text])[0]
-        pieces, known = _PIECES(text), self._known
-        try:
-            return b"".join([known[p] for p in pieces])
-        except KeyError:
-            new = list({p for p in pieces if p not in known})
-        if len(known) + len(new) > _KEPT_WORDS:
-            known.clear()
-            new = list(set(pieces))
-        known.update(zip(new, self._encode(new)))
-        return b"".join([known[p] for p in pieces])
+            return self._whole(text)
+        if len(self._known) > _KEPT_WORDS:
+            self._known = _Words(self._word, dict(self._known))
+        return b"".join(map(self._known.__getitem__, self._split(text)))
 
 
 @lru_cache(maxsize=2)

@@ -6,6 +6,7 @@ import os
 import random
 import struct
 from collections import defaultdict
+from functools import lru_cache
 
 import pytest
 import zstandard
@@ -16,10 +17,15 @@ from rcflow.llm.token_files import read_tables, read_token_files, unpack_frame,
 from rcflow.llm.tokens import TextEncoder
 
 
+@lru_cache
+def whole(path):
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 def plain_ids(path, text):
-    t = Tokenizer.from_file(path)
-    t.encode_special_tokens = True
-    return t.encode(text or "", add_special_tokens=False).ids
+    return whole(path).encode(text or "", add_special_tokens=False).ids
 
 
 def numbers(raw):
@@ -32,6 +38,15 @@ def test_words_encode_as_whole_texts(tokenizer, odd_texts):
         assert numbers(encoder.ids(text)) == plain_ids(tokenizer, text), repr(text)[:80]
 
 
+def test_random_words_encode_as_by_the_whole_tokenizer(tokenizer):
+    rng, encoder = random.Random(6), TextEncoder(tokenizer)
+    assert encoder._merges
+    signs = "aAbeEsStTzß éÉñØĳŉİıǅΣςª²½Ⅷ_'’.,;!?|-3\n\u0301\u00ad\u2028"
+    for _ in range(4000):
+        text = "".join(rng.choices(signs, k=rng.randint(1, 12)))
+        assert numbers(encoder.ids(text)) == plain_ids(tokenizer, text), repr(text)
+
+
 def docs_of(spark, texts):
     rows = [(i * 3, t, "clash") for i, t in enumerate(texts)] + [(None, "no id", "clash"), (3, "same id", "clash")]
     return rows, spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(4)
