@@ -15,6 +15,7 @@ from rcflow.llm.quality import COUNTS, judge_quality, learn_quality
 from rcflow.llm.simhash import simhash_groups
 from rcflow.llm.staging import fresh_path
 from rcflow.llm.token_files import read_token_files, write_token_files
+from rcflow.llm.toxicity import learn_toxicity, score_toxicity
 from rcflow.llm.training import third_of_ids
 
 
@@ -81,3 +82,11 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     found = judge_quality(docs, learn_quality(_labelled(spark, tables, docs, "quality")))
     return found.select("doc_id", *COUNTS, "base_failed", "kept", "quality")
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """How toxic each document is, learned from the labels of two thirds of the ids; ``held_out`` marks the others."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    held_out = third_of_ids("doc_id") == 1
+    found = score_toxicity(docs, learn_toxicity(_labelled(spark, tables, docs.where(~held_out), "toxic")))
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
