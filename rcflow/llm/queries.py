@@ -17,6 +17,7 @@ from rcflow.llm.staging import fresh_path
 from rcflow.llm.token_files import read_token_files, write_token_files
 from rcflow.llm.toxicity import learn_toxicity, score_toxicity
 from rcflow.llm.training import third_of_ids
+from rcflow.llm.vector_dedup import similar_vectors
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -90,3 +91,8 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     held_out = third_of_ids("doc_id") == 1
     found = score_toxicity(docs, learn_toxicity(_labelled(spark, tables, docs.where(~held_out), "toxic")))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def vector_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Vectors within a cosine of 0.9: links of each and the group that it belongs to."""
+    return similar_vectors(_table(spark, tables, "embeddings"), min_cosine=0.9)
