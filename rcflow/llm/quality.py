@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rcflow.llm.characters import code_points, gram_hashes, slices, sums
-from rcflow.llm.training import bounded_sample, fit_logistic
+from rcflow.llm.training import fit_logistic
 from rcflow.llm.words import SPACES
 
 SYMBOLS = "#*$%&|<>"
@@ -138,15 +138,14 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.raw(texts) + self.shift, -500, 500)))
 
 
-def learn_quality(labelled: DataFrame, most_docs: int = 12_000, id_col: str = "doc_id", text_col: str = "text",
+def learn_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "quality") -> QualityModel | None:
-    """A model of ``label_col`` (1: good), from all labelled rows or, if there are more, about ``most_docs`` of them.
+    """A model of ``label_col`` (1: good) from labelled rows, such as a ``labelled_sample`` of a corpus.
 
     Every fifth row is kept from the training and serves to calibrate the
     probabilities. None unless both labels occur.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), text_col, label_col)
-    rows = bounded_sample(rows, "id", most_docs)
 
     @F.udf(VectorUDT(), useArrow=False)
     def vector(text):

@@ -16,7 +16,7 @@ from rcflow.llm.simhash import simhash_groups
 from rcflow.llm.staging import fresh_path
 from rcflow.llm.token_files import read_token_files, write_token_files
 from rcflow.llm.toxicity import learn_toxicity, score_toxicity
-from rcflow.llm.training import third_of_ids
+from rcflow.llm.training import labelled_sample, third_of_ids
 from rcflow.llm.vector_dedup import similar_vectors
 
 
@@ -72,16 +72,10 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def _labelled(spark: SparkSession, tables: str, docs: DataFrame, label: str) -> DataFrame:
-    """``docs`` that have a value of ``label``, once for each id."""
-    labels = _table(spark, tables, "labels").where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
-    return docs.join(labels, "doc_id")
-
-
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents pass the fixed rules and the quality classifier, with the counts that the rules use."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
-    found = judge_quality(docs, learn_quality(_labelled(spark, tables, docs, "quality")))
+    found = judge_quality(docs, learn_quality(labelled_sample(docs, _table(spark, tables, "labels"), "quality", most=12_000)))
     return found.select("doc_id", *COUNTS, "base_failed", "kept", "quality")
 
 
@@ -89,7 +83,8 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """How toxic each document is, learned from the labels of two thirds of the ids; ``held_out`` marks the others."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     held_out = third_of_ids("doc_id") == 1
-    found = score_toxicity(docs, learn_toxicity(_labelled(spark, tables, docs.where(~held_out), "toxic")))
+    labelled = labelled_sample(docs, _table(spark, tables, "labels").where(~held_out), "toxic", most=20_000)
+    found = score_toxicity(docs, learn_toxicity(labelled))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

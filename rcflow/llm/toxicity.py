@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rcflow.llm.training import bounded_sample, fit_logistic
+from rcflow.llm.training import fit_logistic
 
 NEGATION = """not never no without nicht kein keine nie niemals ohne ne pas jamais sans nunca jamás sin ni""".split()
 REPORTING = """said says called calls quoted wrote claimed sagte sagt nannte schrieb behauptete dit disait écrit écrivait
@@ -184,18 +184,15 @@ def _count_terms(rows: DataFrame, among: frozenset[str] | None) -> DataFrame:
     return rows.select("text").mapInPandas(counted, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def learn_toxicity(labelled: DataFrame, most_docs: int = 20_000, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic") -> ToxicityModel:
-    """A model from the labelled rows (1: toxic) or, if there are more, about ``most_docs`` of them.
+def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """A model from labelled rows (1: toxic), such as a ``labelled_sample`` of a corpus.
 
     Terms that mark toxic texts are those in at least three of a hundred of them
     (and in three at all) that are twenty times as frequent there as elsewhere; so
     many can't be more than a few thousand, and only they reach the driver.
     Without texts of both labels the built-in words and weights are used.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                                                              F.col(label_col).alias("label"))
-    rows = bounded_sample(rows, "id", most_docs)
+    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
     insults = dict.fromkeys((w + " " for w in INSULTS), _UNLEARNED)
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(sizes) < 2:

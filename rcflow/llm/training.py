@@ -8,6 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rcflow.llm.staging import staged
+
 
 def third_of_ids(id_col: str | Column) -> Column:
     """0, 1 or 2 by the CRC-32 of the id's digits; a null id has 0."""
@@ -24,6 +26,19 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     return rows if share == 1 else rows.where(F.xxhash64(F.lit(11), key) / 2.0**64 + 0.5 < share)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, most: int, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with their 0 or 1 from ``labels``: all labelled ones or, if there are more, about ``most`` of them.
+
+    An id with several labels has the greatest. As the ids chosen are so few,
+    they are sent to the documents, and the result is written once.
+    """
+    known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+    known = known.groupBy(id_col).agg(F.max(label_col).alias(label_col))
+    chosen = staged(bounded_sample(known, id_col, most), "labels")
+    docs = docs.drop(label_col) if label_col in docs.columns else docs
+    return staged(docs.join(F.broadcast(chosen), id_col), "labelled")
+
+
 def fit_logistic(rows: DataFrame, features: str | Column, label: str, penalty: float = 1e-4,
                  iterations: int = 50) -> tuple[float, np.ndarray] | None:
     """(intercept, weights) for the chance that ``label`` is 1; None unless both labels occur.

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from rcflow.llm.quality import COUNTS, Texts, judge_quality, learn_quality
+from rcflow.llm.training import labelled_sample
 
 
 def plain_counts(text):
@@ -53,3 +54,11 @@ def test_without_labels_the_rules_decide(spark):
     got = {r.doc_id: (r.kept, r.quality) for r in judge_quality(docs, None).collect()}
     assert got == {1: (False, None), 2: (True, None), 3: (False, None)}
     assert judge_quality(docs.limit(0), None).columns == ["doc_id", "text", "quality", *COUNTS, "base_failed", "kept"]
+
+
+def test_sample_of_labels(spark):
+    docs = spark.createDataFrame([(i, "t", 5) for i in range(1000)] + [(None, "t", 5)], "doc_id long, text string, toxic int")
+    labels = spark.createDataFrame([(i % 700, i % 2) for i in range(1400)] + [(None, 1), (3, None), (4, 7)], "doc_id long, toxic int")
+    counts = labelled_sample(docs, labels, "toxic", 5000).groupBy("toxic").count().collect()
+    assert {r.toxic: r["count"] for r in counts} == {0: 350, 1: 350}
+    assert 50 < labelled_sample(docs, labels, "toxic", 100).count() < 200
