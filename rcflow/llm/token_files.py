@@ -19,11 +19,11 @@ import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rcflow.llm.folders import open_folder
 from rcflow.llm.tokens import text_encoder
 
 _SKIPPABLE_INDEX = 0x184D2A50
@@ -38,13 +38,6 @@ _FRAME_BYTES = 1 << 18
 _TASK_BYTES = 1 << 24
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI as Spark writes it, and the path there."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri[5:].lstrip("/")
-    return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
-
-
 def _checksum(raw: bytes) -> int:
     return xxhash.xxh64_intdigest(raw) & 0xFFFFFFFF
 
@@ -134,7 +127,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
     def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, encoder = TaskContext.get(), text_encoder(tokenizer)
-        where, path = _open_folder(folder)
+        where, path = open_folder(folder)
         name, attempt = f"tokens-{task.partitionId():06d}.zst", f"_attempt-{task.taskAttemptId()}"
         rows = ((None if pd.isna(doc) else int(doc), encoder.ids(text) + end)
                 for batch in batches for doc, text in zip(batch["id"].array, batch["text"]))
@@ -143,7 +136,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         where.move(f"{path}/{attempt}", f"{path}/{name}")
         yield pd.DataFrame({"docs": [n], "frames": [frames]})
 
-    where, path = _open_folder(folder)
+    where, path = open_folder(folder)
     where.create_dir(path, recursive=True)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
@@ -159,7 +152,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: list[int] | None
     def tables(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, size in zip(batch["path"], batch["length"]):
-                where, name = _open_folder(path)
+                where, name = open_folder(path)
                 with where.open_input_file(name) as file:
                     yield read_tables(file, size).assign(path=path)
 
@@ -168,7 +161,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: list[int] | None
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, frames in batch.groupby("path", sort=False):
-                where, name = _open_folder(path)
+                where, name = open_folder(path)
                 with where.open_input_file(name) as file:
                     for f in frames.itertuples():
                         found = unpack_frame(file.read_at(f.size, f.at), f.checksum)
