@@ -9,19 +9,20 @@ from rcflow.functions.json import integer_field, string_field
 from rcflow.functions.time import utc_date
 from rcflow.operators.events import reader_events
 
-# HyperLogLog++ relative standard deviation: 16,384 registers (about 12 KB)
-# per group; small groups stay exact after rounding thanks to linear counting.
-DISTINCT_RSD = 0.01
+# Registers of a distinct-count sketch as a power of two: 16,384, about 12 KB
+# per group. Groups of up to a few hundred names are kept as they are, so
+# small counts are exact.
+DISTINCT_LG_K = 14
 # percentile_approx accuracy: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_editors_hourly(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_editors_hourly(log: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Per hour and stored family: estimated distinct editor names and the exact event count."""
     ev = reader_events(log, "summary", "1 hour", extra={"user": lambda d: string_field(d, "$.user")})
     ev = ev.where(F.col("user").isNotNull())
     return ev.groupBy(F.col("batch_start").alias("hour"), "modality").agg(
-        F.approx_count_distinct("user", rsd).cast("double").alias("editors_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user", lg_k)).cast("double").alias("editors_estimate"),
         F.count(F.lit(1)).alias("events"),
     )
 

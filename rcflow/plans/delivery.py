@@ -14,8 +14,8 @@ from rcflow.operators.events import reader_events
 from rcflow.operators.throttle import heartbeat_documents, offset_heartbeats
 from rcflow.plans.ingest import ingest_captures
 from rcflow.session import new_work_path
-from rcflow.sinks.http import RecordingTransport, post_documents, read_recorded_requests
-from rcflow.sinks.log import append_new_records, assign_log_positions, has_table, read_file_log, write_records
+from rcflow.sinks.http import post_documents, read_recorded_requests
+from rcflow.sinks.log import append_new_records, assign_log_positions, has_table, next_offsets, read_file_log, write_records
 from rcflow.sources.log import LOG_KEY, read_log
 
 COUNT_COLUMNS = ["batch_start", "dimension", "key", "value"]
@@ -24,10 +24,13 @@ COUNT_COLUMNS = ["batch_start", "dimension", "key", "value"]
 def write_topics(spark: SparkSession, records: DataFrame, path: str, partitions: int = 1) -> DataFrame:
     """Append routed records ``(topic, key, value, producer_time)`` to the file log at ``path``; read it back.
 
-    Offsets count from 0 per topic partition in key order; the record time is
-    the ingest time stamped on the record.
+    Offsets go on from what the log holds, per topic partition in key order;
+    the record time is the ingest time stamped on the record.
     """
-    placed = assign_log_positions(records, partitions, F.timestamp_millis(F.col("producer_time")))
+    starts_path = new_work_path(spark, "next-offsets")
+    next_offsets(read_file_log(spark, path)).write.parquet(starts_path)
+    placed = assign_log_positions(records, partitions, F.timestamp_millis(F.col("producer_time")),
+                                  starts=spark.read.parquet(starts_path))
     write_records(placed, path)
     return read_log(spark, path)
 
@@ -40,18 +43,14 @@ def ingest_to_log(spark: SparkSession, lines: DataFrame, log_path: str, quaranti
     return write_topics(spark, records, log_path, partitions)
 
 
-def post_heartbeats(spark: SparkSession, log: DataFrame, url: str, requests_path: str,
-                    start_ms: int, gap_ms: int = 60_000, transport=None) -> DataFrame:
-    """Compute heartbeats, store them, and POST each as ``{time, offset, topic}`` to ``url``.
-
-    Returns the stored heartbeats. Without a transport, requests are recorded
-    under ``requests_path``.
-    """
+def post_heartbeats(spark: SparkSession, log: DataFrame, url: str, start_ms: int, gap_ms: int = 60_000,
+                    transport=None) -> DataFrame:
+    """Compute heartbeats, store them, and POST each as ``{time, offset, topic}`` to ``url``; returns those stored."""
     beats_path = new_work_path(spark, "heartbeats")
     offset_heartbeats(log, start_ms, gap_ms).write.mode("overwrite").parquet(beats_path)
     beats = spark.read.parquet(beats_path)
     docs = heartbeat_documents(beats).select(F.lit(url).alias("url"), "body")
-    post_documents(docs, transport or RecordingTransport(requests_path))
+    post_documents(docs, transport)
     return beats
 
 
@@ -71,22 +70,26 @@ def upsert_interval_counts(spark: SparkSession, records: DataFrame, ledger_path:
     """Fold newly arrived log records into a per-interval counts table.
 
     Accepted events are added to a narrow ledger unless already there (so a
-    reloaded round changes nothing); the intervals that gained events are
-    recounted from the ledger and their rows replaced in the counts table
-    (dynamic partition overwrite, one partition per interval). Returns the
+    reloaded round changes nothing); all intervals of the round are recounted
+    from the ledger and their rows replaced in the counts table (dynamic
+    partition overwrite, one partition per interval). A round that failed
+    between the two writes is thus made good by running it again. Returns the
     number of new events.
     """
-    incoming = reader_events(records, "summary", interval)
-    incoming = incoming.withColumn("batch_ms", F.unix_millis("batch_start"))
+    staged = new_work_path(spark, "round")
+    reader_events(records, "summary", interval).withColumn("batch_ms", F.unix_millis("batch_start")).write.parquet(staged)
+    incoming = new = spark.read.parquet(staged)
     ledger = read_ledger(spark, ledger_path)
     if ledger is not None:
-        incoming = incoming.join(ledger.select(*LOG_KEY), on=LOG_KEY, how="left_anti")
-    new = incoming.checkpoint(eager=True)
+        fresh = new_work_path(spark, "new-events")
+        new.join(ledger.select(*LOG_KEY), on=LOG_KEY, how="left_anti").write.parquet(fresh)
+        new = spark.read.schema(incoming.schema).parquet(fresh)
     n = new.count()
-    if n == 0:
+    if n:
+        new.write.mode("append").partitionBy("batch_ms").parquet(ledger_path)
+    elif ledger is None:
         return 0
-    new.write.mode("append").partitionBy("batch_ms").parquet(ledger_path)
-    touched = new.select("batch_ms").distinct()
+    touched = incoming.select("batch_ms").distinct()
     stored = read_ledger(spark, ledger_path).join(touched, on="batch_ms", how="left_semi")
     counts = dimension_counts(stored, "summary").withColumn("batch_ms", F.unix_millis("batch_start"))
     (counts.select(*COUNT_COLUMNS, "batch_ms").write.mode("overwrite")
@@ -118,24 +121,27 @@ def run_reader(spark: SparkSession, log: DataFrame, profile: str, out_path: str,
     plus its channel name when an endpoint is given. Returns the stored
     documents.
     """
-    from rcflow.plans.readers import channel_url, reader_documents
+    from rcflow.plans.readers import batch_span, channel_url, first_of_each_batch, reader_documents
     from rcflow.plans.reports import quarantine
     from rcflow.sources.log import select_topics
 
-    partition = 0 if profile == "summary" else None
-    docs, report = reader_documents(spark, log, profile, topics, interval, capacity, partition)
+    records, report = select_topics(log, topics), None
+    if profile == "summary":
+        records = records.where(F.col("partition") == 0)
+    span = batch_span(records, interval)
+    if capacity is not None:
+        # What is over capacity is dropped before parsing, so it is not quarantined either.
+        records, report = first_of_each_batch(records, interval, capacity)
+    docs, _ = reader_documents(spark, records, profile, None, interval, None, partition=None, span=span)
     docs.write.mode("overwrite").parquet(f"{out_path}/documents")
-    scope = select_topics(log, topics)
-    if partition is not None:
-        scope = scope.where(F.col("partition") == partition)
-    quarantine(scope, profile).write.mode("overwrite").parquet(f"{out_path}/quarantine")
+    quarantine(records, profile).write.mode("overwrite").parquet(f"{out_path}/quarantine")
     if report is not None:
         report.where(F.col("dropped") > 0).write.mode("overwrite").parquet(f"{out_path}/dropped")
     stored = spark.read.parquet(f"{out_path}/documents")
     if endpoint:
         keyed = stored.select(channel_url(endpoint, F.col("channel")).alias("url"), "body",
                               F.concat_ws("|", F.date_format("batch_start", "yyyy-MM-dd'T'HH:mm:ss.SSS"), "channel").alias("doc_key"))
-        post_documents(keyed, transport or RecordingTransport(f"{out_path}/requests"), key_col="doc_key")
+        post_documents(keyed, transport, key_col="doc_key")
     return stored
 
 
@@ -147,10 +153,13 @@ def resume_summary(spark: SparkSession, log: DataFrame, offsets: DataFrame, comm
     partition-0 record is unread when its offset is at or after the resume
     point, or when its partition has no commit. After counting, one commit
     row per topic partition read (next offset to read) is appended to
-    ``commits_path`` in the offsets table's shape. Returns the stored counts.
+    ``commits_path`` in the offsets table's shape, where the next run finds
+    them. Returns the stored counts.
     """
     from rcflow.plans.reports import latest_commits
 
+    if has_table(spark, commits_path):
+        offsets = offsets.unionByName(spark.read.parquet(commits_path), allowMissingColumns=True)
     commits = latest_commits(offsets, group).select("topic", "partition", "committed")
     tail = log.where(F.col("partition") == 0).join(commits, on=["topic", "partition"], how="left")
     tail = tail.where(F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))).drop("committed")
@@ -173,7 +182,7 @@ def first_records_log(spark: SparkSession, log: DataFrame, path: str) -> DataFra
 
     firsts = first_seen_events(log, with_record=True)
     write_records(firsts, path, mode="overwrite", extra=("event_uuid", "copies"))
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(firsts.schema).parquet(path)
     return stored.select("event_uuid", "topic", "partition", "offset", "copies")
 
 
@@ -188,5 +197,5 @@ def publish(spark: SparkSession, docs: DataFrame, base: str, out_path: str, tran
     publish_channels(docs, base).write.mode("overwrite").parquet(f"{out_path}/published")
     stored = spark.read.parquet(f"{out_path}/published")
     keyed = stored.withColumn("doc_key", F.concat_ws("|", F.date_format("batch_start", "yyyy-MM-dd'T'HH:mm:ss.SSS"), "url"))
-    post_documents(keyed, transport or RecordingTransport(f"{out_path}/requests"), key_col="doc_key")
+    post_documents(keyed, transport, key_col="doc_key")
     return stored

@@ -25,10 +25,24 @@ from rcflow.operators.validate import ingest_fields, reader_fields
 from rcflow.plans import ingest as I
 from rcflow.plans import readers as R
 from rcflow.plans import reports as P
+from rcflow.session import new_work_path
+from rcflow.sinks.http import HttpTransport, RecordingTransport
 from rcflow.sources.capture import capture_messages
 from rcflow.sources.log import LOG_KEY, read_log, read_topic_tail, read_topics
 
 
+#: Where reports and heartbeat gates begin and end unless told otherwise: the week from 2026-03-02 00:00 UTC.
+FEED_START_MS = 1_772_409_600_000
+FEED_END_MS = FEED_START_MS + 7 * P.DAY_MS
+
+
+def _transport(choice, requests_path: str):
+    """``"http"`` posts, ``"record"`` stores the requests at ``requests_path``; a transport object is used as it is."""
+    if choice == "record":
+        return RecordingTransport(requests_path)
+    return HttpTransport() if choice == "http" else choice
+
+
 def _log(spark: SparkSession, tables: str) -> DataFrame:
     return read_log(spark, f"{tables}/change_log.parquet")
 
@@ -190,14 +204,14 @@ def drop_empty_keys(spark: SparkSession, tables: str) -> DataFrame:
     return C.empty_key_drops(_events(spark, tables, "summary"))
 
 
-def fill_empty_batches(spark: SparkSession, tables: str, interval="10 minutes", start=None, end=None) -> DataFrame:
+def fill_empty_batches(spark: SparkSession, tables: str, interval="10 minutes", start=FEED_START_MS,
+                       end=FEED_END_MS) -> DataFrame:
     return P.fill_empty_batches(spark, _log(spark, tables), interval, start, end)
 
 
 def cap_per_batch_job(spark: SparkSession, tables: str, capacity: int = 10, interval="1 hour",
                       report_path: str | None = None) -> DataFrame:
     """Kept records per batch; the per-batch drop report is written to ``report_path`` (default: a work folder)."""
-    from rcflow.session import new_work_path
 
     recs = tumble(_log(spark, tables).select(*LOG_KEY, "timestamp").distinct(), interval)
     kept, report = cap_per_batch(recs, capacity)
@@ -232,77 +246,66 @@ def route_records(spark: SparkSession, tables: str, clock_ms: int | None = None)
     return records.select("capture_file", "message_line", "topic", "key", "value")
 
 
-def _armed_at(log: DataFrame, start_ms: int | None) -> int:
-    """The gate's start: given, else the start of the log's first UTC day."""
-    if start_ms is not None:
-        return start_ms
-    span = R.batch_span(log, P.DAY_MS)
-    return span[0] if span else 0
-
+def offset_heartbeats(spark: SparkSession, tables: str, start_ms: int = FEED_START_MS, gap_ms: int = 60_000) -> DataFrame:
+    return _heartbeats(_log(spark, tables), start_ms, gap_ms)
 
-def offset_heartbeats(spark: SparkSession, tables: str, start_ms: int | None = None, gap_ms: int = 60_000) -> DataFrame:
-    log = _log(spark, tables)
-    return _heartbeats(log, _armed_at(log, start_ms), gap_ms)
 
-
-def offset_heartbeats_per_topic(spark: SparkSession, tables: str, start_ms: int | None = None,
+def offset_heartbeats_per_topic(spark: SparkSession, tables: str, start_ms: int = FEED_START_MS,
                                 gap_ms: int = 60_000) -> DataFrame:
-    log = _log(spark, tables)
-    return _heartbeats_per_topic(log, _armed_at(log, start_ms), gap_ms)
+    return _heartbeats_per_topic(_log(spark, tables), start_ms, gap_ms)
 
 
 # ---- readers -------------------------------------------------------------
 
 def summary_replay(spark: SparkSession, tables: str, topics=None, interval="1 hour", capacity=None,
                    endpoint: str | None = "http://receiver.example/api", out_path: str | None = None,
-                   transport=None) -> DataFrame:
-    """Summary reader over the log: documents stored, rejects quarantined, drops reported, documents posted."""
+                   transport="record") -> DataFrame:
+    """Summary reader over the log: documents stored, rejects quarantined, drops reported, documents delivered."""
     from rcflow.plans.delivery import run_reader
-    from rcflow.session import new_work_path
 
-    return run_reader(spark, _log(spark, tables), "summary", out_path or new_work_path(spark, "summary-replay"),
-                      endpoint, transport, topics, interval, capacity)
+    out_path = out_path or new_work_path(spark, "summary-replay")
+    return run_reader(spark, _log(spark, tables), "summary", out_path, endpoint,
+                      _transport(transport, f"{out_path}/requests"), topics, interval, capacity)
 
 
 def direct_replay(spark: SparkSession, tables: str, topics=None, interval="1 hour",
                   endpoint: str | None = "http://receiver.example/api", out_path: str | None = None,
-                  transport=None) -> DataFrame:
-    """Direct reader over the log: documents stored, rejects quarantined, documents posted."""
+                  transport="record") -> DataFrame:
+    """Direct reader over the log: documents stored, rejects quarantined, documents delivered."""
     from rcflow.plans.delivery import run_reader
-    from rcflow.session import new_work_path
 
-    return run_reader(spark, _log(spark, tables), "direct", out_path or new_work_path(spark, "direct-replay"),
-                      endpoint, transport, topics, interval)
+    out_path = out_path or new_work_path(spark, "direct-replay")
+    return run_reader(spark, _log(spark, tables), "direct", out_path, endpoint,
+                      _transport(transport, f"{out_path}/requests"), topics, interval)
 
 
 def publish_channels(spark: SparkSession, tables: str, base: str = "http://receiver.example/api",
-                     out_path: str | None = None, transport=None) -> DataFrame:
-    """Summary documents per batch addressed under ``base``, stored and posted (recorded when no transport)."""
+                     out_path: str | None = None, transport="record") -> DataFrame:
+    """Summary documents per batch addressed under ``base``, stored and delivered."""
     from rcflow.plans.delivery import publish
-    from rcflow.session import new_work_path
 
+    out_path = out_path or new_work_path(spark, "published")
     docs = R.summary_replay(spark, _log(spark, tables))
-    return publish(spark, docs, base, out_path or new_work_path(spark, "published"), transport)
+    return publish(spark, docs, base, out_path, _transport(transport, f"{out_path}/requests"))
 
 
 def summary_resume_from_offsets(spark: SparkSession, tables: str, group: str = "summary-consumer",
-                                interval="1 hour") -> DataFrame:
+                                interval="1 hour", commits_path: str | None = None) -> DataFrame:
     """Summary counters over what a reader has not yet read, from its committed positions.
 
-    The new positions are committed to a commits table under the shared folder.
+    The new positions are appended to the table at ``commits_path``, which the
+    next run reads together with the offsets.
     """
     from rcflow.plans.delivery import resume_summary
-    from rcflow.session import new_work_path
 
-    return resume_summary(spark, _log(spark, tables), _offsets(spark, tables), new_work_path(spark, "commits"),
-                          group, interval)
+    return resume_summary(spark, _log(spark, tables), _offsets(spark, tables),
+                          commits_path or new_work_path(spark, "commits"), group, interval)
 
 
 # ---- reports -------------------------------------------------------------
 
 def log_validation_report(spark, tables, quarantine_path: str | None = None):
     """Rejected records per first failing reason; the rejects are stored in a quarantine table."""
-    from rcflow.session import new_work_path
 
     log = _log(spark, tables)
     P.quarantine(log).write.mode("overwrite").parquet(quarantine_path or new_work_path(spark, "quarantine"))
@@ -357,7 +360,7 @@ def cap_drop_report(spark, tables, capacity: int = 50, interval="1 hour"):
     return P.cap_drop_report(_log(spark, tables), capacity, interval)
 
 
-def records_per_minute(spark, tables, start=None, end=None):
+def records_per_minute(spark, tables, start=FEED_START_MS, end=FEED_END_MS):
     return P.records_per_minute(spark, _log(spark, tables), start, end)
 
 
@@ -386,7 +389,6 @@ def editor_sessions(spark, tables, gap_s: int = 1800):
 def stream_dedup_events(spark, tables, dedup_log_path: str | None = None):
     """First record and copies per event id; the first records are written as a de-duplicated file log."""
     from rcflow.plans.delivery import first_records_log
-    from rcflow.session import new_work_path
 
     return first_records_log(spark, _log(spark, tables), dedup_log_path or new_work_path(spark, "dedup-log"))
 
@@ -412,7 +414,6 @@ def approx_heavy_hitter_titles(spark, tables, support: float = 0.002):
 def write_topics(spark, tables, clock_ms: int | None = None, log_path: str | None = None):
     """Route capture messages, append them to a file log partitioned by topic, read it back."""
     from rcflow.plans import delivery as D
-    from rcflow.session import new_work_path
 
     records, _ = I.ingest_captures(_lines(spark, tables), clock_ms)
     path = log_path or new_work_path(spark, "file-log")
@@ -423,39 +424,33 @@ def ingest_capture_to_log(spark, tables, clock_ms: int | None = None, log_path:
                           quarantine_path: str | None = None):
     """Full capture ingest into a file log and a quarantine; returns the stored records."""
     from rcflow.plans import delivery as D
-    from rcflow.session import new_work_path
 
     log_path = log_path or new_work_path(spark, "file-log")
     quarantine_path = quarantine_path or new_work_path(spark, "quarantine")
     return D.ingest_to_log(spark, _lines(spark, tables), log_path, quarantine_path, clock_ms).select("topic", "key", "value")
 
 
-def ingest_heartbeats(spark, tables, start_ms: int | None = None, url: str = "http://receiver.example/heartbeat",
-                      requests_path: str | None = None):
-    """Heartbeats from the log, each POSTed as JSON; returns the heartbeats."""
+def ingest_heartbeats(spark, tables, start_ms: int = FEED_START_MS, url: str = "http://receiver.example/heartbeat",
+                      requests_path: str | None = None, transport="record"):
+    """Heartbeats from the log, each delivered as JSON; returns the heartbeats."""
     from rcflow.plans import delivery as D
-    from rcflow.session import new_work_path
 
-    log = _log(spark, tables)
-    requests_path = requests_path or new_work_path(spark, "requests")
-    return D.post_heartbeats(spark, log, url, requests_path, _armed_at(log, start_ms)).select("time", "offset", "topic")
+    transport = _transport(transport, requests_path or new_work_path(spark, "requests"))
+    return D.post_heartbeats(spark, _log(spark, tables), url, start_ms, transport=transport).select("time", "offset", "topic")
 
 
 def post_json(spark, tables, url: str = "http://receiver.example/heartbeat", requests_path: str | None = None):
-    """POST the log's heartbeats and return the requests as recorded by the transport."""
+    """Record the POST requests that deliver the log's heartbeats, and return them."""
     from rcflow.plans import delivery as D
-    from rcflow.session import new_work_path
 
     requests_path = requests_path or new_work_path(spark, "requests")
-    log = _log(spark, tables)
-    D.post_heartbeats(spark, log, url, requests_path, _armed_at(log, None))
+    D.post_heartbeats(spark, _log(spark, tables), url, FEED_START_MS, transport=RecordingTransport(requests_path))
     return D.recorded_requests(spark, requests_path)
 
 
 def file_log_merge(spark, tables, log_path: str | None = None):
     """Merge the log's exports into a file log, then rerun the merge; returns the stored log."""
     from rcflow.plans import delivery as D
-    from rcflow.session import new_work_path
 
     path = log_path or new_work_path(spark, "file-log")
     exports = _log(spark, tables)

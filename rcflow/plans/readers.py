@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rcflow.functions.time import floor_time, interval_ms
+from rcflow.functions.time import floor_time
 from rcflow.operators.batching import cap_per_batch, interval_grid
 from rcflow.operators.counts import dimension_counts
 from rcflow.operators.documents import summary_documents
@@ -26,12 +26,14 @@ from rcflow.operators.events import reader_events
 from rcflow.sources.log import LOG_KEY, select_topics, topic_tail
 
 EMPTY_BODY = '{"count":0,"list":[]}'
-# Kept-record sets up to this many rows are broadcast to the log scan.
-BROADCAST_ROWS = 2_000_000
 
 
 def data_documents(events: DataFrame, group: str = "batch_start") -> DataFrame:
-    """One ``data`` document per batch: ``{"count": n, "list": [events in arrival order]}``."""
+    """One ``data`` document per batch: ``{"count": n, "list": [events in arrival order]}``.
+
+    A document is one row, so a batch's events must fit into one (2 GB);
+    ``event_documents`` splits larger batches.
+    """
     items = F.sort_array(F.collect_list(F.struct("timestamp", "topic", "partition", "offset", "event_json")))
     docs = events.groupBy(group).agg(F.count(F.lit(1)).alias("count"), items.alias("_items"))
     body = F.concat(
@@ -52,6 +54,13 @@ def batch_span(records: DataFrame, interval: int | str) -> tuple[int, int] | Non
     return int(row["lo"]), int(row["hi"])
 
 
+def first_of_each_batch(records: DataFrame, interval: int | str, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """The records within the capacity of their batch, and ``batch_start, records, kept, dropped`` per batch."""
+    narrow = records.select(*LOG_KEY, "timestamp").dropDuplicates(LOG_KEY)
+    kept, report = cap_per_batch(narrow.withColumn("batch_start", floor_time(F.col("timestamp"), interval)), capacity)
+    return records.join(kept.select(*LOG_KEY), on=LOG_KEY, how="left_semi"), report
+
+
 def reader_documents(
     spark: SparkSession,
     log: DataFrame,
@@ -76,14 +85,7 @@ def reader_documents(
 
     report = None
     if capacity is not None:
-        narrow = records.select(*LOG_KEY, "timestamp").dropDuplicates(LOG_KEY)
-        narrow = narrow.withColumn("batch_start", floor_time(F.col("timestamp"), interval))
-        kept, report = cap_per_batch(narrow, capacity)
-        kept_keys = kept.select(*LOG_KEY)
-        n_batches = (span[1] - span[0]) // interval_ms(interval) + 1
-        if capacity * n_batches <= BROADCAST_ROWS:
-            kept_keys = F.broadcast(kept_keys)
-        records = records.join(kept_keys, on=LOG_KEY, how="left_semi")
+        records, report = first_of_each_batch(records, interval, capacity)
 
     # Both branches below share the scan, parse and de-duplication exchange
     # (Spark reuses the identical exchange), so each value is parsed once.

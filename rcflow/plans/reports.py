@@ -15,10 +15,7 @@ from rcflow.operators.ordering import running_before
 from rcflow.operators.validate import reader_fields, with_doc
 from rcflow.sources.log import LOG_COLUMNS, LOG_KEY, distinct_records
 
-
-
 DAY_MS = 86_400_000
-SITE_BROADCAST_ROWS = 1_000_000
 
 
 def _span(recs: DataFrame, start, end):
@@ -217,9 +214,6 @@ def site_coverage(log: DataFrame, sites: DataFrame) -> DataFrame:
 def server_name_mismatch(log: DataFrame, sites: DataFrame) -> DataFrame:
     """Records whose host name differs from the site list's host for their topic."""
     site_hosts = sites.select(F.col("dbname").alias("topic"), F.col("server_name").alias("expected"))
-    # The site list has one row per wiki; it is broadcast once its size is checked.
-    if site_hosts.count() <= SITE_BROADCAST_ROWS:
-        site_hosts = F.broadcast(site_hosts)
     recs = log.select(*LOG_KEY, "value").join(site_hosts, on="topic", how="inner")
     parsed = with_doc(recs, "value")
     found = F.coalesce(string_field(F.col("doc"), "$.server_name"), F.lit("(missing)"))
@@ -284,7 +278,9 @@ def hourly_volume_anomalies(spark: SparkSession, log: DataFrame, baseline_days:
     """Flag hours whose accepted-event count per family departs from the same hour on preceding days.
 
     Every hour of the span is reported for each known family, idle hours as
-    0, so an outage shows up as a run of flagged zeros. ``expected`` and
+    0, so an outage shows up as a run of flagged zeros. Events stored under any
+    other label, the empty one included, are reported for the hours that have
+    them. ``expected`` and
     ``stddev`` come from the same hour of day on the ``baseline_days``
     preceding days; an hour is flagged when its count is more than
     ``threshold`` standard deviations (at least one event) away from
@@ -298,7 +294,7 @@ def hourly_volume_anomalies(spark: SparkSession, log: DataFrame, baseline_days:
     start, end = _span(log, start, end)
     grid = interval_grid(spark, start, end, "1 hour", "hour").select(
         "hour", F.explode(F.array(*[F.lit(f) for f in families])).alias("modality"))
-    filled = grid.join(counts, on=["hour", "modality"], how="left").withColumn(
+    filled = grid.join(counts, on=["hour", "modality"], how="full_outer").withColumn(
         "events", F.coalesce(F.col("events"), F.lit(0)).cast("bigint"))
     filled = filled.withColumn("_hod", utc_hour_of_day(F.col("hour"))).withColumn("_day", F.unix_date(utc_date(F.col("hour"))))
     w = Window.partitionBy("modality", "_hod").orderBy("_day").rangeBetween(-baseline_days, -1)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,8 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that cut lineage, keep streaming checkpoints or stage tables write
-    under it. When the session names none (local runs and tests) a fresh
-    folder is made and registered as the checkpoint folder.
+    under it. A local session that names none gets a fresh folder; a cluster's
+    machines share no folder of their own, so there it must be named.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
@@ -43,6 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
         base = sc.getConf().get("spark.checkpoint.dir", None)
         if base:
             sc.setCheckpointDir(base)
+        elif not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         else:
             base = tempfile.mkdtemp(prefix="rcflow-")
             sc.setCheckpointDir(base)
@@ -50,8 +51,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unused path under the shared folder for one job's output."""
-    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """An unused path under the shared folder for one job's output."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

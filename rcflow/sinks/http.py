@@ -3,21 +3,17 @@
 Each document is POSTed with ``Content-Type: application/json``,
 ``Content-Length`` and ``Content-Language: en-US``, plus an
 ``Idempotency-Key`` so a receiver can drop repeats when a send is retried.
-Delivery runs in ``foreachPartition`` on the executors; a send that still
-fails after bounded retries raises, which fails the batch so it can be rerun.
+A send that still fails after bounded retries raises, which fails the job so
+it can be rerun.
 
-The transport is pluggable. ``RecordingTransport`` writes each request to a
-folder instead of the network, for replay, audits and tests.
+The transport is pluggable. ``RecordingTransport`` stores each request in a
+table instead of sending it, for replay, audits and tests.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import os
 import time
 import urllib.request
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,17 +26,12 @@ REQUEST_SCHEMA = (
 )
 
 
-def idempotency_key(url: str, body: str) -> str:
-    """Stable key of one document at one address."""
-    return hashlib.sha256(f"{url}\n{body}".encode()).hexdigest()
-
-
-def request_headers(url: str, body: bytes, key: str | None = None) -> dict[str, str]:
+def request_headers(body: bytes, key: str) -> dict[str, str]:
     return {
         "Content-Type": CONTENT_TYPE,
         "Content-Length": str(len(body)),
         "Content-Language": CONTENT_LANGUAGE,
-        "Idempotency-Key": key or idempotency_key(url, body.decode("utf-8")),
+        "Idempotency-Key": key,
     }
 
 
@@ -52,10 +43,15 @@ class HttpTransport:
         self.retries = retries
         self.backoff_s = backoff_s
 
+    def deliver(self, requests: DataFrame) -> None:
+        """POST every ``(url, body, idempotency_key)`` row from the executors."""
+        send = self.send_partition
+        requests.foreachPartition(lambda rows: send((r[0], r[1], r[2]) for r in rows))
+
     def send_partition(self, rows) -> None:
         for url, body, key in rows:
             data = body.encode("utf-8")
-            headers = request_headers(url, data, key)
+            headers = request_headers(data, key)
             for attempt in range(self.retries + 1):
                 try:
                     req = urllib.request.Request(url, data=data, headers=headers, method="POST")
@@ -69,54 +65,34 @@ class HttpTransport:
 
 
 class RecordingTransport:
-    """Record each request as one JSON line in files under ``folder``.
+    """Store each request as a row of the JSON table at ``folder`` instead of sending it.
 
-    Every task attempt writes its own file, so a retried task leaves a
-    second copy; readers keep one request per idempotency key.
+    A repeated delivery adds its requests again; readers keep one per
+    idempotency key.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder.replace("file:", "")
+        self.folder = folder
 
-    def send_partition(self, rows) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        lines = []
-        for url, body, key in rows:
-            data = body.encode("utf-8")
-            h = request_headers(url, data, key)
-            lines.append(json.dumps({
-                "url": url,
-                "method": "POST",
-                "content_type": h["Content-Type"],
-                "content_language": h["Content-Language"],
-                "content_length": int(h["Content-Length"]),
-                "idempotency_key": h["Idempotency-Key"],
-                "body": body,
-            }, ensure_ascii=False))
-        if not lines:
-            return
-        name = f"requests-{uuid.uuid4().hex}.jsonl"
-        tmp = os.path.join(self.folder, "." + name)
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write("\n".join(lines) + "\n")
-        os.replace(tmp, os.path.join(self.folder, name))
-
-
-def post_documents(docs: DataFrame, transport, url_col: str = "url", body_col: str = "body",
+    def deliver(self, requests: DataFrame) -> None:
+        rows = requests.select(
+            "url", F.lit("POST").alias("method"), F.lit(CONTENT_TYPE).alias("content_type"),
+            F.lit(CONTENT_LANGUAGE).alias("content_language"),
+            F.octet_length("body").cast("bigint").alias("content_length"), "idempotency_key", "body")
+        rows.write.mode("append").json(self.folder)
+
+
+def post_documents(docs: DataFrame, transport=None, url_col: str = "url", body_col: str = "body",
                    key_col: str | None = None) -> None:
-    """Send every ``(url, body)`` row through ``transport`` from the executors.
+    """Deliver every ``(url, body)`` row; without a transport, by HTTP.
 
     ``key_col`` names a column identifying each document (for example its
     batch and channel); without it the key is a hash of address and body, so
     identical documents to one address count as one.
     """
-    send = transport.send_partition
-    key = F.col(key_col).cast("string") if key_col else F.lit(None).cast("string")
-
-    def run(rows):
-        send((r[0], r[1], r[2]) for r in rows)
-
-    docs.select(F.col(url_col), F.col(body_col), key).foreachPartition(run)
+    url, body = F.col(url_col), F.col(body_col)
+    key = F.col(key_col).cast("string") if key_col else F.sha2(F.concat_ws("\n", url, body), 256)
+    (transport or HttpTransport()).deliver(docs.select(url.alias("url"), body.alias("body"), key.alias("idempotency_key")))
 
 
 def read_recorded_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,22 +8,26 @@ idempotent and overlapping exports are stored once.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rcflow.operators.ordering import ordered_position
-from rcflow.session import shared_dir
+from rcflow.session import new_work_path
 from rcflow.sources.log import LOG_COLUMNS, LOG_KEY, LOG_SCHEMA
 
 
+def next_offsets(log: DataFrame) -> DataFrame:
+    """Per topic partition of a log, the offset its next record gets: ``topic, partition, next_offset``."""
+    return log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+
+
 def assign_log_positions(records: DataFrame, partitions: int = 1, timestamp=None,
-                         key_block: int = 100_000) -> DataFrame:
+                         key_block: int = 100_000, starts: DataFrame | None = None) -> DataFrame:
     """Give routed ``(topic, key, value)`` records a partition, offset and timestamp.
 
-    The partition is the key's hash modulo ``partitions``; offsets count from
-    0 per topic partition in numeric key order; numbering is done in key
+    The partition is the key's hash modulo ``partitions``; offsets count up
+    per topic partition in numeric key order, from its ``next_offset`` in
+    ``starts`` (see ``next_offsets``) or from 0; numbering is done in key
     blocks so a hot topic is not funnelled through one task.
     """
     key_num = F.col("key").try_cast("bigint")
@@ -32,6 +36,9 @@ def assign_log_positions(records: DataFrame, partitions: int = 1, timestamp=None
     ).withColumn("_key_num", key_num).withColumn("_key_block", F.floor(key_num / F.lit(key_block)))
     numbered = ordered_position(placed, order=["_key_num"], buckets=["_key_block"],
                                 partition_by=["topic", "partition"], name="offset", start=0)
+    if starts is not None:
+        numbered = numbered.join(starts.select("topic", "partition", "next_offset"), on=["topic", "partition"], how="left")
+        numbered = numbered.withColumn("offset", F.col("offset") + F.coalesce("next_offset", F.lit(0)))
     ts = timestamp if timestamp is not None else F.current_timestamp()
     return numbered.select(
         "key", "value", "topic", "partition", F.col("offset").cast("bigint").alias("offset"),
@@ -58,13 +65,9 @@ def write_records(records: DataFrame, path: str, mode: str = "append", extra: tu
 
 def has_table(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds any data files (hidden and marker files aside)."""
-    local = path.replace("file:", "")
-    if "://" in path and not path.startswith("file:"):
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
-    return os.path.isdir(local) and any(not n.startswith((".", "_")) for n in os.listdir(local))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any(not f.getPath().getName().startswith((".", "_")) for f in fs.listStatus(folder))
 
 
 def read_file_log(spark: SparkSession, path: str) -> DataFrame:
@@ -83,10 +86,11 @@ def append_new_records(spark: SparkSession, exports: DataFrame, path: str) -> in
     incoming = exports.select(*LOG_COLUMNS).dropDuplicates(LOG_KEY)
     stored = read_file_log(spark, path).select(*LOG_KEY)
     new = incoming.join(stored, on=LOG_KEY, how="left_anti")
-    # Cut lineage in the shared checkpoint folder: a recomputed task must not
-    # see the records this merge is about to append.
-    shared_dir(spark)
-    new = new.checkpoint(eager=True)
+    # Written apart first: a recomputed task must not see the records this
+    # merge is about to append.
+    staged = new_work_path(spark, "merge")
+    new.write.parquet(staged)
+    new = spark.read.schema(LOG_SCHEMA).parquet(staged)
     n = new.count()
     if n:
         write_records(new, path)

@@ -46,15 +46,13 @@ def read_log(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
 
 def read_kafka(spark: SparkSession, brokers: str, topics: str | Iterable[str], streaming: bool = True,
                starting_offsets: str | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Read topics from Kafka into the log's columns (needs the Kafka connector on the classpath)."""
-    names = ",".join(parse_topics(topics) or [])
-    reader = spark.readStream if streaming else spark.read
-    reader = reader.format("kafka").option("kafka.bootstrap.servers", brokers).option("subscribe", names)
-    if starting_offsets:
-        reader = reader.option("startingOffsets", starting_offsets)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    df = reader.load()
+    """Read topics from Kafka into the log's columns (needs the Kafka connector on the classpath).
+
+    ``options`` are added to those of :func:`kafka_options`; for one partition
+    of each topic pass those of :func:`kafka_tail_options`.
+    """
+    reader = (spark.readStream if streaming else spark.read).format("kafka")
+    df = reader.options(**kafka_options(brokers, topics, starting_offsets, options)).load()
     return df.select(
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
@@ -62,19 +60,31 @@ def read_kafka(spark: SparkSession, brokers: str, topics: str | Iterable[str], s
     )
 
 
+def kafka_options(brokers: str, topics: str | Iterable[str], starting_offsets: str | None = None,
+                  options: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Options of a Kafka source: all partitions of ``topics``, unless ``options`` assign some."""
+    found = {"kafka.bootstrap.servers": brokers, **(options or {})}
+    if "assign" not in found:  # the source takes either, not both
+        found["subscribe"] = ",".join(parse_topics(topics) or [])
+    if starting_offsets:
+        found["startingOffsets"] = starting_offsets
+    return found
+
+
 def kafka_tail_options(topics: str | Iterable[str], after_offsets: Mapping[str, int] | None = None,
-                       partition: int = 0) -> dict[str, str]:
+                       partition: int = 0, others: str = "earliest") -> dict[str, str]:
     """Kafka source options that read one partition of each topic after given offsets.
 
     ``assign`` pins the partition; ``startingOffsets`` starts each listed
     topic at the offset after its entry, and topics without an entry at the
-    earliest record (-2).
+    ``earliest`` record or, for a live tail, after the ``latest``.
     """
     import json
 
     names = parse_topics(topics) or []
     after = after_offsets or {}
-    starts = {t: {str(partition): (int(after[t]) + 1 if t in after else -2)} for t in names}
+    other = {"earliest": -2, "latest": -1}[others]
+    starts = {t: {str(partition): (int(after[t]) + 1 if t in after else other)} for t in names}
     return {
         "assign": json.dumps({t: [partition] for t in names}),
         "startingOffsets": json.dumps(starts),

@@ -7,7 +7,7 @@ writes log records (partitioned by topic) and quarantined messages. Every
 output of micro-batch ``n`` is written to its own ``batch=n`` folder in
 overwrite mode, and the numbering ledger records each batch's first number,
 so a retried or restarted batch rewrites the same rows instead of adding
-copies, and keys neither restart nor skip.
+copies, and keys and log offsets neither restart nor skip.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rcflow.plans.ingest import assign_sequence, encode_events, route_records, stamp_ingest_time, validated_messages
-from rcflow.sinks.log import assign_log_positions, has_table, write_records
+from rcflow.session import new_work_path
+from rcflow.sinks.log import assign_log_positions, has_table, next_offsets, write_records
 from rcflow.sources.capture import number_lines
 from rcflow.sources.log import LOG_SCHEMA
+from rcflow.streaming.state import StateTable
 
 LEDGER_SCHEMA = "batch_id BIGINT, first_seq BIGINT, messages BIGINT"
 
@@ -64,17 +66,23 @@ def _first_seq(spark: SparkSession, ist: IngestStream, batch_id: int) -> int:
 def _micro_batch(ist: IngestStream):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        msgs = validated_messages(number_lines(batch))
-        msgs = msgs.checkpoint(eager=True)
+        staged = new_work_path(spark, "messages")
+        validated_messages(number_lines(batch)).write.parquet(staged)
+        msgs = spark.read.parquet(staged)
         first = _first_seq(spark, ist, batch_id)
         rejected = msgs.where(F.col("error").isNotNull()).select(
             "capture_file", "message_line", "data", F.col("error").alias("reason"))
         rejected.write.mode("overwrite").parquet(f"{ist.quarantine}/batch={batch_id}")
         accepted = msgs.where(F.col("error").isNull())
         routed = route_records(encode_events(stamp_ingest_time(assign_sequence(accepted, first), ist.clock_ms)))
-        placed = assign_log_positions(routed, ist.partitions, F.timestamp_millis(F.col("producer_time")))
+        # Offsets go on from the micro-batches before this one, which a retry finds unchanged.
+        ends = StateTable(f"{ist.work_path}/ends", "topic STRING, partition INT, next_offset BIGINT")
+        earlier = ends.before(spark, batch_id)
+        starts = earlier.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")) if earlier is not None else None
+        placed = assign_log_positions(routed, ist.partitions, F.timestamp_millis(F.col("producer_time")), starts=starts)
         out = f"{ist.log}/batch={batch_id}"
         write_records(placed, out, mode="overwrite")
+        ends.write(next_offsets(spark.read.schema(LOG_SCHEMA).parquet(out)), batch_id)
         n = spark.read.schema(LOG_SCHEMA).parquet(out).count()
         ledger = spark.createDataFrame([(batch_id, first, n)], LEDGER_SCHEMA)
         ledger.write.mode("overwrite").parquet(f"{ist.ledger}/batch={batch_id}")

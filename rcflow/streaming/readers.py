@@ -4,10 +4,14 @@ The log arrives as a stream (Kafka, or files landing in a folder). Each
 micro-batch is staged (idempotently, keyed by batch id) and the job tracks
 the greatest record time seen. An interval is complete once that time has
 passed its end by ``lateness``; complete intervals get their four
-documents, which are stored per micro-batch and posted. Progress lives in
-the streaming checkpoint and in the staged tables, so a restart neither
-repeats nor changes a posted batch. ``finish`` closes the remaining
-intervals when a finite replay ends.
+documents, which are stored per micro-batch and posted, and their rejected
+records go to quarantine. Progress lives in the streaming checkpoint and in the
+staged tables, so a restart neither repeats nor changes a posted batch; a
+micro-batch whose post failed builds and posts the same documents again.
+Records that arrive after their interval was posted are kept in a table of
+their own (``late_records``). ``finish`` closes the remaining intervals when a
+finite replay ends, and ``close_until`` those that the clock has passed while
+no record came.
 """
 
 from __future__ import annotations
@@ -18,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rcflow.functions.time import floor_time, interval_ms
-from rcflow.plans.readers import channel_url, reader_documents
-from rcflow.sinks.http import RecordingTransport, post_documents
+from rcflow.plans.readers import channel_url, first_of_each_batch, reader_documents
+from rcflow.plans.reports import quarantine
+from rcflow.sinks.http import post_documents
 from rcflow.sinks.log import has_table
-from rcflow.sources.log import LOG_COLUMNS, select_topics
+from rcflow.sources.log import LOG_COLUMNS, LOG_KEY, LOG_SCHEMA, select_topics
 
 DOC_SCHEMA = "batch_start TIMESTAMP, channel STRING, count BIGINT, body STRING"
 PROGRESS_SCHEMA = "batch_id BIGINT, first_interval BIGINT, max_ms BIGINT"
@@ -49,6 +54,14 @@ class ReaderStream:
     def documents(self) -> str:
         return f"{self.work_path}/documents"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.work_path}/quarantine"
+
+    @property
+    def late(self) -> str:
+        return f"{self.work_path}/late"
+
     @property
     def progress(self) -> str:
         return f"{self.work_path}/progress"
@@ -79,12 +92,24 @@ def _posted(spark: SparkSession, rs: ReaderStream) -> DataFrame | None:
     return spark.read.schema(DOC_SCHEMA + ", batch_id BIGINT").parquet(rs.documents)
 
 
+def _last_posted(spark: SparkSession, rs: ReaderStream, batch_id: int) -> int | None:
+    """Start of the last interval that other micro-batches posted.
+
+    Documents of ``batch_id`` itself are from an attempt that failed later on
+    and is made again now.
+    """
+    posted = _posted(spark, rs)
+    if posted is None:
+        return None
+    return posted.where(F.col("batch_id") != batch_id).select(F.max(F.unix_millis("batch_start"))).first()[0]
+
+
 def _post(stored: DataFrame, rs: ReaderStream) -> None:
     """Post stored documents; each is keyed by its batch and channel, so a retried post is recognisable."""
     keyed = stored.select(
         channel_url(rs.endpoint, F.col("channel")).alias("url"), "body",
         F.concat_ws("|", F.date_format("batch_start", "yyyy-MM-dd'T'HH:mm:ss.SSS"), "channel").alias("doc_key"))
-    post_documents(keyed, rs.transport or RecordingTransport(f"{rs.work_path}/requests"), key_col="doc_key")
+    post_documents(keyed, rs.transport, key_col="doc_key")
 
 
 def _emit(spark: SparkSession, rs: ReaderStream, batch_id: int, upto_ms: int) -> None:
@@ -93,22 +118,36 @@ def _emit(spark: SparkSession, rs: ReaderStream, batch_id: int, upto_ms: int) ->
     staged = _staged(spark, rs)
     if staged is None or first is None:
         return
-    posted = _posted(spark, rs)
     step = interval_ms(rs.interval)
-    done_row = posted.select(F.max(F.unix_millis("batch_start")).alias("hi")).first() if posted is not None else None
-    lo = done_row["hi"] + step if done_row and done_row["hi"] is not None else first
+    done = _last_posted(spark, rs, batch_id)
+    lo = done + step if done is not None else first
     hi = upto_ms - step  # last interval start that is complete
     if hi < lo:
         return
     window = staged.where((F.col("interval") >= lo) & (F.col("interval") <= hi)).select(*LOG_COLUMNS)
-    docs, _ = reader_documents(spark, window, rs.profile, None, rs.interval, rs.capacity,
-                               partition=None, span=(lo, hi))
+    if rs.capacity is not None:
+        window, _ = first_of_each_batch(window, rs.interval, rs.capacity)
+    quarantine(window, rs.profile).write.mode("overwrite").parquet(f"{rs.quarantine}/batch={batch_id}")
+    docs, _ = reader_documents(spark, window, rs.profile, None, rs.interval, None, partition=None, span=(lo, hi))
     out = docs.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     out.write.mode("overwrite").parquet(f"{rs.documents}/batch={batch_id}")
     if rs.endpoint:
         _post(spark.read.parquet(f"{rs.documents}/batch={batch_id}"), rs)
 
 
+def _keep_late(spark: SparkSession, rs: ReaderStream, batch_id: int) -> None:
+    """Store the micro-batch's records whose interval is posted already, unless they are copies of counted ones."""
+    done = _last_posted(spark, rs, batch_id)
+    staged = _staged(spark, rs)
+    if done is None or staged is None:
+        return
+    closed = staged.where(F.col("interval") <= done)
+    late = closed.where(F.col("batch") == batch_id).join(
+        closed.where(F.col("batch") < batch_id).select(*LOG_KEY), on=LOG_KEY, how="left_anti")
+    late.select(*LOG_COLUMNS, F.timestamp_millis("interval").alias("batch_start")).write.mode("overwrite").parquet(
+        f"{rs.late}/batch={batch_id}")
+
+
 def _micro_batch(rs: ReaderStream):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -119,6 +158,7 @@ def _micro_batch(rs: ReaderStream):
         staged = recs.select(*LOG_COLUMNS).distinct().withColumn(
             "interval", F.unix_millis(floor_time(F.col("timestamp"), rs.interval)))
         staged.write.mode("overwrite").partitionBy("interval").parquet(f"{rs.staged}/batch={batch_id}")
+        _keep_late(spark, rs, batch_id)
         mine = spark.read.parquet(f"{rs.staged}/batch={batch_id}").select(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             F.min("interval").alias("first_interval"), F.max(F.unix_millis("timestamp")).alias("max_ms"))
@@ -143,11 +183,33 @@ def start(stream: DataFrame, rs: ReaderStream, trigger: dict | None = None):
 def finish(spark: SparkSession, rs: ReaderStream) -> None:
     """Close every interval up to the last staged record (end of a finite replay)."""
     _, seen = _progress(spark, rs)
-    if seen is None:
-        return
+    if seen is not None:
+        close_until(spark, rs, seen + interval_ms(rs.interval))
+
+
+def close_until(spark: SparkSession, rs: ReaderStream, now_ms: int) -> None:
+    """Post every interval that ended by ``now_ms``, idle ones with count 0.
+
+    A stream runs no micro-batch while no record comes; a live deployment calls
+    this between its triggers so that idle intervals are reported too.
+    Documents closed this way are stored under the negative number of the
+    interval they were closed at, which no micro-batch has.
+    """
     step = interval_ms(rs.interval)
-    last_batch = spark.read.schema(PROGRESS_SCHEMA).parquet(rs.progress).select(F.max("batch_id")).first()[0]
-    _emit(spark, rs, int(last_batch) + 1, (seen // step) * step + step)
+    _emit(spark, rs, -(now_ms // step), now_ms // step * step)
+
+
+def late_records(spark: SparkSession, rs: ReaderStream) -> DataFrame:
+    """Records that came after their interval (``batch_start``) was posted; they are in none of its documents."""
+    schema = LOG_SCHEMA + ", batch_start TIMESTAMP"
+    return spark.read.schema(schema).parquet(rs.late) if has_table(spark, rs.late) else spark.createDataFrame([], schema)
+
+
+def quarantined(spark: SparkSession, rs: ReaderStream) -> DataFrame:
+    """Rejected records of the posted intervals, with the first failing ``reason``."""
+    schema = LOG_SCHEMA + ", reason STRING"
+    found = has_table(spark, rs.quarantine)
+    return spark.read.schema(schema).parquet(rs.quarantine) if found else spark.createDataFrame([], schema)
 
 
 def documents(spark: SparkSession, rs: ReaderStream) -> DataFrame:
@@ -164,7 +226,6 @@ def _processing_time_batch(rs: ReaderStream):
     from rcflow.operators.documents import summary_documents
     from rcflow.operators.events import reader_events
     from rcflow.plans.readers import EMPTY_BODY, data_documents
-    from rcflow.sources.log import LOG_KEY
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -199,7 +260,7 @@ def start_processing_time(stream: DataFrame, rs: ReaderStream, trigger: dict | N
 
     Every micro-batch is one batch: its records (after the capacity cap) give
     the four documents, stamped with the micro-batch's processing time.
-    Intervals without new data do not trigger a micro-batch.
+    No micro-batch runs, and nothing is posted, while no record comes.
     """
     writer = stream.writeStream.foreachBatch(_processing_time_batch(rs)).option("checkpointLocation", rs.checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
