@@ -11,11 +11,13 @@ time buckets of ``gap * 60``:
    of the records in the bucket's first ``gap`` or the first record after
    that. For each such candidate the chain of emissions is followed inside
    the bucket (vectorised over candidates) to its last emission.
-2. The small candidate -> exit table is chained bucket by bucket, one
-   pandas task per group (its size depends on the time span and ``gap``,
-   not on the data volume), giving each bucket its true first emission. A
-   second parallel pass replays every bucket from that seed and emits the
-   heartbeats. The whole gate is one lazy plan; nothing is collected.
+2. The candidate -> exit tables of the buckets are joined to one for each
+   span of 24 buckets in the same way, in parallel; the spans, a few rows
+   each, are chained one after the other; and each span hands the emission it
+   starts with down to its buckets. A last parallel pass replays every bucket
+   from its seed and emits the heartbeats. The whole gate is one lazy plan;
+   nothing is collected, and no task's work grows with the length of the log
+   but that on the spans.
 
 Only one record per distinct millisecond can ever emit (the first in the tie
 order), so records are first reduced to one per (group, millisecond).
@@ -33,6 +35,7 @@ from pyspark.sql import functions as F
 from rcflow.functions.time import epoch_ms
 
 BUCKET_GAPS = 60
+SPAN_BUCKETS = 24
 
 
 STRIDE = 1 << 40
@@ -110,21 +113,45 @@ def _replay(keys: list[str], gap: int, bucket_ms: int, out_cols: list[str]):
     return fn
 
 
-def _chain_buckets(keys: list[str], gap: int):
+def _in_order(pdf: pd.DataFrame, unit: str):
+    """The entries and exits of a table sorted by ``unit`` and entry, and where each unit begins."""
+    pdf = pdf.sort_values([unit, "entry"], kind="stable").reset_index(drop=True)
+    units = pdf[unit].to_numpy(dtype=np.int64)
+    bounds = np.flatnonzero(np.r_[True, units[1:] != units[:-1], True])
+    return pdf, pdf["entry"].to_numpy(dtype=np.int64), pdf["exit"].to_numpy(dtype=np.int64), bounds
+
+
+def _span_exits(keys: list[str], gap: int, bucket_ms: int):
+    """For every possible way into a span of buckets, the last emission in it."""
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, entries, exits, bounds = _in_order(pdf, "_bucket")
+        lo = int(pdf["_origin"].iloc[0]) + int(pdf["_span"].iloc[0]) * SPAN_BUCKETS * bucket_ms
+        # The emission before the span is older than ``lo``, so the way in is an entry of its first gap or the next one.
+        starts = np.unique(entries)
+        starts = starts[: np.searchsorted(starts, lo + gap, side="left") + 1]
+        last = starts - gap
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            k = a + np.searchsorted(entries[a:b], last + gap, side="left")
+            last = np.where(k < b, exits[np.minimum(k, b - 1)], last)
+        out = pdf.loc[np.zeros(len(starts), dtype=int), [*keys, "_span", "_origin"]].reset_index(drop=True)
+        out["entry"], out["exit"] = starts, last
+        return out
+
+    return fn
+
+
+def _chain(keys: list[str], unit: str, gap: int, before: str):
+    """The entry by which the gate comes into each ``unit``, starting from the time in column ``before``."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_bucket", "entry"], kind="stable").reset_index(drop=True)
-        buckets = pdf["_bucket"].to_numpy(dtype=np.int64)
-        entries = pdf["entry"].to_numpy(dtype=np.int64)
-        exits = pdf["exit"].to_numpy(dtype=np.int64)
-        bounds = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1], True])
-        last = int(pdf["_origin"].iloc[0]) if len(pdf) else 0
+        pdf, entries, exits, bounds = _in_order(pdf, unit)
+        last = int(pdf[before].iloc[0]) if len(pdf) else 0
         picks = []
         for lo, hi in zip(bounds[:-1], bounds[1:]):
             k = lo + int(np.searchsorted(entries[lo:hi], last + gap, side="left"))
             if k < hi:
                 picks.append(k)
                 last = int(exits[k])
-        out = pdf.loc[picks, keys].reset_index(drop=True)
+        out = pdf.loc[picks, [*keys, unit]].reset_index(drop=True)
         out["_seed"] = entries[picks]
         return out
 
@@ -146,9 +173,9 @@ def throttle(
     Records are walked in ``(time, *tie_order)`` order per ``by`` group; the
     gate starts at ``start_ms`` (or, for groups listed in ``starts`` with a
     ``_start`` column, at that time); a record passes when ``time - last >=
-    gap_ms`` and then ``last`` becomes its time. ``(group, bucket)`` units
-    are spread over ``shards`` pandas tasks and processed vectorised inside
-    each; buckets are counted from each group's start.
+    gap_ms`` and then ``last`` becomes its time. Buckets are counted from each
+    group's start; the ``by`` groups of one bucket are spread over ``shards``
+    pandas groups and processed vectorised inside each.
     """
     by = list(by)
     ties = [c for c in tie_order if c not in by]
@@ -168,26 +195,28 @@ def throttle(
     firsts = timed.groupBy(*by, "_origin", "time").agg(F.min(F.struct(*ties)).alias("_first"))
     firsts = firsts.select(*by, "_origin", "time", *[F.col("_first")[c].alias(c) for c in ties])
     firsts = firsts.withColumn("_bucket", F.floor((F.col("time") - F.col("_origin")) / F.lit(bucket_ms)).cast("bigint"))
-    firsts = firsts.withColumn("_shard", F.pmod(F.xxhash64(*keys), F.lit(shards)))
+    firsts = firsts.withColumn("_shard", F.pmod(F.xxhash64(*by), F.lit(shards)) if by else F.lit(0))
+    units = ["_bucket", "_shard"]
 
     def ddl(cols):
         return ", ".join(f"`{c}` {firsts.schema[c].dataType.simpleString()}" for c in cols)
 
     cand_schema = ddl(keys) + ", _origin BIGINT, entry BIGINT, exit BIGINT"
-    candidates = firsts.groupBy("_shard").applyInPandas(_candidate_exits(keys, gap_ms, bucket_ms), cand_schema)
-
-    # Chain buckets in time order, one pandas task per group. A group's table
-    # holds at most one row per distinct millisecond in the first gap of each
-    # bucket, so its size depends on the time span and the gap, not on the
-    # data volume; groups (topics) are chained in parallel.
-    seed_schema = ddl(keys) + ", _seed BIGINT"
-    grouped = candidates.withColumn("_chain", F.lit(0)) if not by else candidates
-    seed_df = grouped.groupBy(*(by or ["_chain"])).applyInPandas(_chain_buckets(keys, gap_ms), seed_schema)
+    candidates = firsts.groupBy(*units).applyInPandas(_candidate_exits(keys, gap_ms, bucket_ms), cand_schema)
+    candidates = candidates.withColumn("_span", F.floor(F.col("_bucket") / SPAN_BUCKETS).cast("bigint"))
+
+    span_keys = "".join(f"{c}, " for c in [ddl(by)] if c) + "_span BIGINT"
+    spans = candidates.groupBy(*by, "_span").applyInPandas(
+        _span_exits(by, gap_ms, bucket_ms), span_keys + ", _origin BIGINT, entry BIGINT, exit BIGINT")
+    into_spans = spans.withColumn("_all", F.lit(0)).groupBy(*by, "_all").applyInPandas(
+        _chain(by, "_span", gap_ms, "_origin"), span_keys + ", _seed BIGINT")
+    begun = candidates.join(into_spans.select(*by, "_span", (F.col("_seed") - gap_ms).alias("_last")), on=[*by, "_span"])
+    seed_df = begun.groupBy(*by, "_span").applyInPandas(_chain(by, "_bucket", gap_ms, "_last"), ddl(keys) + ", _seed BIGINT")
     out_cols = [*by, "time", *ties]
     # One seed per emitting (group, bucket); adaptive execution broadcasts the
     # seed table when its measured size allows.
     seeded = firsts.join(seed_df, on=keys, how="inner")
-    return seeded.groupBy("_shard").applyInPandas(_replay(keys, gap_ms, bucket_ms, out_cols), ddl(out_cols))
+    return seeded.groupBy(*units).applyInPandas(_replay(keys, gap_ms, bucket_ms, out_cols), ddl(out_cols))
 
 
 def offset_heartbeats(log: DataFrame, start_ms: int, gap_ms: int = 60_000) -> DataFrame:
