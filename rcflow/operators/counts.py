@@ -14,17 +14,16 @@ Profiles:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rcflow.functions.family import direct_language, summary_language
-from rcflow.operators.events import reader_events
 
 DIMENSIONS = ("type", "modality", "language")
 
 
-def dimension_rows(events: DataFrame, profile: str = "summary", group: str = "batch_start") -> DataFrame:
-    """Unpivot accepted events to ``(group, dimension, key, weight)``."""
+def _items(profile: str) -> Column:
+    """An event's ``(dimension, key, weight)`` under a profile, as an array of structs."""
     one = F.lit(1).cast("bigint")
     if profile == "summary":
         lang_key, lang_weight = summary_language(F.col("modality"), F.col("server_name")), one
@@ -32,12 +31,16 @@ def dimension_rows(events: DataFrame, profile: str = "summary", group: str = "ba
         lang_key, lang_weight = direct_language(F.col("modality"), F.col("server_name"))
     else:
         raise ValueError(f"unknown profile {profile!r}")
-    items = F.array(
+    return F.array(
         F.struct(F.lit("type").alias("dimension"), F.col("type").alias("key"), one.alias("weight")),
         F.struct(F.lit("modality").alias("dimension"), F.col("modality").alias("key"), one.alias("weight")),
         F.struct(F.lit("language").alias("dimension"), lang_key.alias("key"), lang_weight.alias("weight")),
     )
-    rows = events.select(group, F.inline(items))
+
+
+def dimension_rows(events: DataFrame, profile: str = "summary", group: str = "batch_start") -> DataFrame:
+    """Unpivot accepted events to ``(group, dimension, key, weight)``."""
+    rows = events.select(group, F.inline(_items(profile)))
     if profile == "summary":
         rows = rows.where(F.col("key") != "")
     return rows
@@ -83,6 +86,13 @@ def empty_key_drops(events: DataFrame, group: str = "batch_start") -> DataFrame:
     )
 
 
-def reader_counts(log: DataFrame, profile: str = "summary", interval: int | str = "1 hour") -> DataFrame:
-    """``dimension_counts`` straight from the log for a profile."""
-    return dimension_counts(reader_events(log, profile, interval), profile)
+def counts_by_profile(events: DataFrame, profiles=("summary", "direct"), group: str = "batch_start") -> DataFrame:
+    """``(group, profile, dimension, key, value)`` for all profiles in one aggregation of ``events_by_profile``."""
+    own = lambda p: F.transform(_items(p), lambda x: F.struct(F.lit(p).alias("profile"), x["dimension"], x["key"], x["weight"]))
+    items = F.flatten(F.filter(F.array(*[F.when(F.col(f"accepted_{p}"), own(p)) for p in profiles]), lambda a: a.isNotNull()))
+    rows = events.select(group, F.inline(items).alias("profile", "dimension", "key", "weight"))
+    return (
+        rows.where((F.col("profile") != "summary") | (F.col("key") != ""))
+        .groupBy(group, "profile", "dimension", "key")
+        .agg(F.sum("weight").cast("bigint").alias("value"))
+    )

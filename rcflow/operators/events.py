@@ -68,25 +68,20 @@ def reader_events(
 
 
 def events_by_profile(log: DataFrame, profiles=("summary", "direct"), interval: int | str | None = "1 hour",
-                      dedup: bool = True) -> dict[str, DataFrame]:
-    """Accepted events of several profiles from one scan, one parse and one de-duplication.
+                      dedup: bool = True) -> DataFrame:
+    """Events that any of several profiles accepts, from one scan and one parse.
 
-    Each profile's frame filters the shared de-duplicated rows, so a plan
-    using several profiles reuses the same exchange instead of re-reading.
+    ``accepted_<profile>`` tells for each profile whether it does. Use the frame
+    as a whole: filters for single profiles would each scan the log again.
     """
     from rcflow.operators.validate import reader_fields_by_profile
 
-    df = log.select(*LOG_KEY, "timestamp", "value")
-    fields = reader_fields_by_profile(df, profiles)
-    ok = {p: F.col(f"error_{p}").isNull() for p in profiles}
-    any_ok = None
-    for cond in ok.values():
-        any_ok = cond if any_ok is None else (any_ok | cond)
-    narrow = fields.where(any_ok).select(
-        *LOG_KEY, "timestamp", "type", "modality", "server_name", *[ok[p].alias(f"_ok_{p}") for p in profiles])
+    fields = reader_fields_by_profile(log.select(*LOG_KEY, "timestamp", "value"), profiles)
+    accepted = [F.col(f"error_{p}").isNull().alias(f"accepted_{p}") for p in profiles]
+    narrow = fields.select(*LOG_KEY, "timestamp", "type", "modality", "server_name", *accepted)
+    narrow = narrow.where(F.greatest(*[F.col(f"accepted_{p}") for p in profiles]))
     if dedup:
         narrow = narrow.distinct()
     if interval is not None:
         narrow = narrow.withColumn("batch_start", floor_time(F.col("timestamp"), interval))
-    flags = [f"_ok_{p}" for p in profiles]
-    return {p: narrow.where(F.col(f"_ok_{p}")).drop(*flags) for p in profiles}
+    return narrow

@@ -18,7 +18,7 @@ from rcflow.operators import sketches as K
 from rcflow.operators.batching import cap_per_batch, tumble
 from rcflow.operators.documents import event_documents as _event_documents
 from rcflow.operators.documents import summary_documents as _summary_documents
-from rcflow.operators.events import reader_events
+from rcflow.operators.events import events_by_profile, reader_events
 from rcflow.operators.throttle import offset_heartbeats as _heartbeats
 from rcflow.operators.throttle import offset_heartbeats_per_topic as _heartbeats_per_topic
 from rcflow.operators.validate import ingest_fields, reader_fields
@@ -181,14 +181,8 @@ def summarize_dimensions(spark: SparkSession, tables: str, interval="1 hour") ->
 
 def count_distinct_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct keys per batch, profile and dimension (a summary document's count)."""
-    from rcflow.operators.events import events_by_profile
-
-    events = events_by_profile(_log(spark, tables))
-    parts = []
-    for profile in ("summary", "direct"):
-        keys = C.distinct_keys(C.dimension_counts(events[profile], profile))
-        parts.append(keys.select("batch_start", F.lit(profile).alias("profile"), "dimension", "keys"))
-    return parts[0].unionByName(parts[1])
+    counts = C.counts_by_profile(events_by_profile(_log(spark, tables)))
+    return counts.groupBy("batch_start", "profile", "dimension").agg(F.count(F.lit(1)).alias("keys"))
 
 
 def summary_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,8 +9,8 @@ from rcflow.functions.family import modality_of
 from rcflow.functions.json import boolean_true, integer_field, number_field, string_field
 from rcflow.functions.time import floor_time, utc_date, utc_hour_of_day
 from rcflow.operators.batching import cap_report, fill_channels, interval_grid
-from rcflow.operators.counts import dimension_counts
-from rcflow.operators.events import reader_events
+from rcflow.operators.counts import counts_by_profile, dimension_counts
+from rcflow.operators.events import events_by_profile, reader_events
 from rcflow.operators.ordering import running_before
 from rcflow.operators.validate import reader_fields, with_doc
 from rcflow.sources.log import LOG_COLUMNS, LOG_KEY, distinct_records
@@ -228,18 +228,10 @@ def server_name_mismatch(log: DataFrame, sites: DataFrame) -> DataFrame:
 
 def profile_language_diff(log: DataFrame) -> DataFrame:
     """Per hour and language key, where the summary and direct language channels differ."""
-    from rcflow.operators.events import events_by_profile
-
-    events = events_by_profile(log)
-    s = dimension_counts(events["summary"], "summary").where(F.col("dimension") == "language")
-    d = dimension_counts(events["direct"], "direct").where(F.col("dimension") == "language")
-    s = s.select(F.col("batch_start").alias("hour"), "key", F.col("value").alias("summary_value"))
-    d = d.select(F.col("batch_start").alias("hour"), "key", F.col("value").alias("direct_value"))
-    out = s.join(d, on=["hour", "key"], how="full_outer").select(
-        "hour", "key",
-        F.coalesce("summary_value", F.lit(0)).cast("bigint").alias("summary_value"),
-        F.coalesce("direct_value", F.lit(0)).cast("bigint").alias("direct_value"),
-    )
+    counts = counts_by_profile(events_by_profile(log)).where(F.col("dimension") == "language")
+    value = lambda p: F.coalesce(F.sum(F.when(F.col("profile") == p, F.col("value"))), F.lit(0)).cast("bigint")
+    out = counts.groupBy(F.col("batch_start").alias("hour"), "key").agg(
+        value("summary").alias("summary_value"), value("direct").alias("direct_value"))
     return out.where(F.col("summary_value") != F.col("direct_value"))
 
 

@@ -105,12 +105,13 @@ def test_partition_zero_only(spark):
 
 def test_run_reader_end_to_end(spark, tmp_path):
     from rcflow.plans.delivery import run_reader
-    from rcflow.sinks.http import read_recorded_requests
+    from rcflow.sinks.http import RecordingTransport, read_recorded_requests
 
     broken = [("enwiki", 0, 100, T0 + 500, '{"type":"edit"'), ("enwiki", 0, 101, T0 + 600, None)]
     log = golden_log(spark, broken)
     out = str(tmp_path / "run")
-    docs = run_reader(spark, log, "summary", out, endpoint="http://receiver.example/api", interval="10 seconds", capacity=3)
+    docs = run_reader(spark, log, "summary", out, endpoint="http://receiver.example/api", interval="10 seconds", capacity=3,
+                      transport=RecordingTransport(f"{out}/requests"))
     assert docs.count() == 16
     reasons = sorted(r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert reasons == ["not_object", "null_value"]

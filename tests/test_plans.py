@@ -26,7 +26,7 @@ def test_topic_and_partition_filters_reach_the_scan(spark, tmp_path):
     doc = json.dumps({"type": "edit", "modality": "wikidata"})
     rows = [(t, p, i, 1000 * i, doc) for t in ("enwiki", "dewiki") for p in (0, 1) for i in range(5)]
     log_rows(spark, rows).write.partitionBy("topic").parquet(str(tmp_path / "log"))
-    df = topic_tail(read_log(spark, str(tmp_path / "log"), spread=False), "enwiki", {"enwiki": 2})
+    df = topic_tail(read_log(spark, str(tmp_path / "log")), "enwiki", {"enwiki": 2})
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(topic" in plan and "enwiki" in plan
     assert "EqualTo(partition,0)" in plan
@@ -130,3 +130,13 @@ def test_running_before_spans_days(spark):
     got_max = {r["b"]: r["_before"] for r in running_before(df, "b", "v", how="max").collect()}
     assert got_sum == {t: sum(vals[:i]) for i, t in enumerate(times)}
     assert got_max == {t: (max(vals[:i]) if i else None) for i, t in enumerate(times)}
+
+
+def test_both_profiles_share_one_scan(spark, tmp_path):
+    from rcflow.plans import jobs
+    from rcflow.plans.reports import profile_language_diff
+
+    log_rows(spark, [("enwiki", 0, i, 1000 * i, "{}") for i in range(9)]).write.parquet(f"{tmp_path}/change_log.parquet")
+    log = spark.read.parquet(f"{tmp_path}/change_log.parquet")
+    for df in (jobs.count_distinct_keys(spark, str(tmp_path)), profile_language_diff(log)):
+        assert df._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
