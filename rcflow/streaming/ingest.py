@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rcflow.plans.ingest import assign_sequence, encode_events, route_records, stamp_ingest_time, validated_messages
 from rcflow.session import new_work_path
-from rcflow.sinks.log import assign_log_positions, has_table, next_offsets, write_records
+from rcflow.sinks.log import assign_log_positions, has_table, next_offsets, write_kafka, write_records
 from rcflow.sources.capture import number_lines
 from rcflow.sources.log import LOG_SCHEMA
 from rcflow.streaming.state import StateTable
@@ -29,11 +29,12 @@ LEDGER_SCHEMA = "batch_id BIGINT, first_seq BIGINT, messages BIGINT"
 
 @dataclass
 class IngestStream:
-    """Settings and storage of one ingest stream."""
+    """Settings and storage of one ingest stream. With ``brokers`` the records also go to Kafka."""
 
     work_path: str
     clock_ms: int | None = None
     partitions: int = 1
+    brokers: str | None = None
 
     @property
     def log(self) -> str:
@@ -82,6 +83,8 @@ def _micro_batch(ist: IngestStream):
         placed = assign_log_positions(routed, ist.partitions, F.timestamp_millis(F.col("producer_time")), starts=starts)
         out = f"{ist.log}/batch={batch_id}"
         write_records(placed, out, mode="overwrite")
+        if ist.brokers:
+            write_kafka(spark.read.schema(LOG_SCHEMA).parquet(out), ist.brokers)
         ends.write(next_offsets(spark.read.schema(LOG_SCHEMA).parquet(out)), batch_id)
         n = spark.read.schema(LOG_SCHEMA).parquet(out).count()
         ledger = spark.createDataFrame([(batch_id, first, n)], LEDGER_SCHEMA)
