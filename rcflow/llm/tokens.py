@@ -48,6 +48,10 @@ class _Words(dict):
         return found
 
 
+class _OddSpace(Exception):
+    """A text has other white space than single spaces and line feeds between its words."""
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer that never joins a word to the white space after it.
 
@@ -65,10 +69,10 @@ class TextEncoder:
         self._merge, self._letters = self._tokenizer.model.tokenize, _byte_letters()
         self._space = self._letters[ord(" ")]
         self._stops = _Words(self._whole)
-        self._known = _Words(self._word)
+        self._known, self._spaced = _Words(self._word), _Words(self._after_space)
         self._lowers = self._whole("A") == self._whole("a")
         drops_space = self._whole(" a") == self._whole("a") == self._whole("\na\n")
-        self._split = str.split if drops_space else _PIECES
+        self._drops_space = drops_space
         self._merges = True
         before = ("",) if drops_space else ("", " ", "\n")
         self._merges = all(self._word(b + p) == self._whole(b + p) for p in _PROBES for b in before)
@@ -95,6 +99,29 @@ class TextEncoder:
             return self._known[word] + (self._stops[piece[len(word):]] if len(word) < len(piece) else b"")
         return _packed([t.id for t in self._merge(word.encode().decode("latin-1").translate(self._letters))])
 
+    def _after_space(self, word: str) -> bytes:
+        """The ids of a space and ``word``."""
+        if word.isalpha():
+            return self._word(" " + word)
+        if word.split() != [word]:
+            raise _OddSpace
+        core = word.rstrip(_STOPS)
+        if core != word and core.isalpha() and self._merges:
+            return self._spaced[core] + self._stops[word[len(core):]]
+        return self._word(" " + word)
+
+    def _lines(self, text: str) -> bytes:
+        """The ids of a text whose words are set apart by single spaces and line feeds."""
+        known, spaced, parts = self._known, self._spaced.__getitem__, []
+        for line in text.split("\n"):
+            words = line.split(" ")
+            if not words[0] or words[0].split() != words[:1]:
+                raise _OddSpace
+            parts.append(known[words[0]])
+            parts.append(b"".join(map(spaced, words[1:])))
+            parts.append(self._stops["\n"])
+        return b"".join(parts[:-1])
+
     def ids(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; none for null."""
         if not text:
@@ -103,7 +130,14 @@ class TextEncoder:
             return self._whole(text)
         if len(self._known) > _KEPT_WORDS:
             self._known = _Words(self._word, dict(self._known))
-        return b"".join(map(self._known.__getitem__, self._split(text)))
+        if len(self._spaced) > _KEPT_WORDS:
+            self._spaced = _Words(self._after_space, dict(self._spaced))
+        if self._drops_space:
+            return b"".join(map(self._known.__getitem__, text.split()))
+        try:
+            return self._lines(text)
+        except _OddSpace:
+            return b"".join(map(self._known.__getitem__, _PIECES(text)))
 
 
 @lru_cache(maxsize=2)
