@@ -121,6 +121,13 @@ def _in_order(pdf: pd.DataFrame, unit: str):
     return pdf, pdf["entry"].to_numpy(dtype=np.int64), pdf["exit"].to_numpy(dtype=np.int64), bounds
 
 
+def _each(by: list[str], fn):
+    """``fn`` for each ``by`` group of a pandas table that holds several."""
+    if not by:
+        return fn
+    return lambda pdf: pd.concat([fn(own) for _, own in pdf.groupby(by, sort=False, dropna=False)], ignore_index=True)
+
+
 def _span_exits(keys: list[str], gap: int, bucket_ms: int):
     """For every possible way into a span of buckets, the last emission in it."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -196,7 +203,9 @@ def throttle(
     firsts = firsts.select(*by, "_origin", "time", *[F.col("_first")[c].alias(c) for c in ties])
     firsts = firsts.withColumn("_bucket", F.floor((F.col("time") - F.col("_origin")) / F.lit(bucket_ms)).cast("bigint"))
     firsts = firsts.withColumn("_shard", F.pmod(F.xxhash64(*by), F.lit(shards)) if by else F.lit(0))
-    units = ["_bucket", "_shard"]
+    # Single groups have fewer records, so a task takes several buckets of them at once.
+    firsts = firsts.withColumn("_part", F.floor(F.col("_bucket") / (6 if by else 1)))
+    units = ["_part", "_shard"]
 
     def ddl(cols):
         return ", ".join(f"`{c}` {firsts.schema[c].dataType.simpleString()}" for c in cols)
@@ -206,12 +215,14 @@ def throttle(
     candidates = candidates.withColumn("_span", F.floor(F.col("_bucket") / SPAN_BUCKETS).cast("bigint"))
 
     span_keys = "".join(f"{c}, " for c in [ddl(by)] if c) + "_span BIGINT"
-    spans = candidates.groupBy(*by, "_span").applyInPandas(
-        _span_exits(by, gap_ms, bucket_ms), span_keys + ", _origin BIGINT, entry BIGINT, exit BIGINT")
-    into_spans = spans.withColumn("_all", F.lit(0)).groupBy(*by, "_all").applyInPandas(
-        _chain(by, "_span", gap_ms, "_origin"), span_keys + ", _seed BIGINT")
+    shard = F.pmod(F.xxhash64(*by), F.lit(shards)).alias("_shard") if by else F.lit(0).alias("_shard")
+    candidates = candidates.select("*", shard)
+    spans = candidates.groupBy("_span", "_shard").applyInPandas(
+        _each(by, _span_exits(by, gap_ms, bucket_ms)), span_keys + ", _origin BIGINT, entry BIGINT, exit BIGINT")
+    into_spans = spans.select("*", shard).groupBy("_shard").applyInPandas(
+        _each(by, _chain(by, "_span", gap_ms, "_origin")), span_keys + ", _seed BIGINT")
     begun = candidates.join(into_spans.select(*by, "_span", (F.col("_seed") - gap_ms).alias("_last")), on=[*by, "_span"])
-    seed_df = begun.groupBy(*by, "_span").applyInPandas(_chain(by, "_bucket", gap_ms, "_last"), ddl(keys) + ", _seed BIGINT")
+    seed_df = begun.groupBy("_span", "_shard").applyInPandas(_each(by, _chain(by, "_bucket", gap_ms, "_last")), ddl(keys) + ", _seed BIGINT")
     out_cols = [*by, "time", *ties]
     # One seed per emitting (group, bucket); adaptive execution broadcasts the
     # seed table when its measured size allows.

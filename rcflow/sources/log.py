@@ -23,9 +23,13 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a file log (a parquet table, or a folder partitioned by topic).
 
     The schema is given rather than inferred, so a topic folder named like a
-    number still reads back as a string topic.
+    number still reads back as a string topic. A log stored in a few large
+    row groups is parsed by as few tasks, unless the session setting
+    ``spark.rcflow.log.partitions`` names a number to deal its records out to.
     """
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    log = spark.read.schema(LOG_SCHEMA).parquet(path)
+    partitions = spark.conf.get("spark.rcflow.log.partitions", None)
+    return log.repartition(int(partitions), *LOG_KEY) if partitions else log
 
 
 def read_kafka(spark: SparkSession, brokers: str, topics: str | Iterable[str], streaming: bool = True,
