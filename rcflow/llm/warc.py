@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 import pandas as pd
 from pyspark import TaskContext
@@ -27,6 +27,8 @@ _RANGE, _FANOUT = 1 << 18, 64
 #: Levels of ranges; the highest covers 4 TB, more than an archive file holds.
 _LEVELS = 5
 _CHUNK = 1 << 20
+#: How gzip members start, and within how many bytes their content does; a header can hold 64 KB and names.
+_MEMBER, _HEADER = b"\x1f\x8b\x08", 1 << 17
 RECORD = "archive string, offset long, length long, uri string, content binary"
 
 
@@ -64,11 +66,51 @@ def write_warc(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:00Z"
     return rows.mapInPandas(written, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
 
+def _starts_record(data: bytes) -> bool | None:
+    """Whether ``data`` starts with a gzip member of a WARC record; None if that takes more bytes to tell."""
+    unpacker = zlib.decompressobj(31)
+    try:
+        start = unpacker.decompress(data, 5)
+    except zlib.error:
+        return False
+    if len(start) == 5 or unpacker.eof or len(data) >= _HEADER:
+        return start == b"WARC/"
+    return None
+
+
+def _damaged(offset: int, data: bytes, file) -> Generator[tuple[int, int, bytes], None, tuple[int, bytes]]:
+    """The pieces from the damaged member at ``offset`` up to the next record; returns where that is and what was read of it.
+
+    ``data`` is what has been read from ``offset`` on.
+    """
+    start, at, more = offset, 1, data
+    while True:
+        found = data.find(_MEMBER, at)
+        record = found >= 0 and _starts_record(data[found:found + _HEADER])
+        if found >= 0 and not record and (record is False or not more):
+            at = found + 1
+            continue
+        # No record starts before this place. The last two bytes may be the start of one.
+        at = found if found >= 0 else max(at, len(data) - 2) if more else len(data)
+        last = record or not more
+        # Pieces are cut by their distance from the damage, not by how the file was read.
+        done = at if last else at - at % _CHUNK
+        for i in range(0, done, _CHUNK):
+            piece = data[i:min(i + _CHUNK, done)]
+            yield start, len(piece), b"\0" + piece
+        offset, data, at = offset + done, data[done:], at - done
+        if last:
+            return offset, data
+        more = file.read(_CHUNK)
+        data += more
+
+
 def read_members(file) -> Iterator[tuple[int, int, bytes]]:
     """The gzip members of a stream: offset, length and unpacked bytes of each, one at a time.
 
-    What follows a damaged place can't be told apart any more; it comes as it
-    is, in pieces that start with a null byte.
+    Where a member is damaged, reading goes on at the next one that holds a WARC
+    record. What lies before that comes as it is, in pieces that start with a
+    null byte and all have the offset of the damaged member.
     """
     offset, data = 0, b""
     while data or (data := file.read(_CHUNK)):
@@ -81,10 +123,8 @@ def read_members(file) -> Iterator[tuple[int, int, bytes]]:
                 parts.append(unpacker.decompress(data))
                 data = unpacker.unused_data
         except zlib.error:
-            for piece in [*raw, *iter(lambda: file.read(_CHUNK), b"")]:
-                yield offset, len(piece), b"\0" + piece
-                offset += len(piece)
-            return
+            offset, data = yield from _damaged(offset, b"".join(raw), file)
+            continue
         size = sum(map(len, raw)) - len(data)
         yield offset, size, b"".join(parts)
         offset += size
@@ -104,7 +144,8 @@ def _parsed(record: bytes) -> tuple[str | None, bytes]:
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all ``.warc.gz`` files in ``folder``: archive (file name), offset, length, address and content.
 
-    A file is read by one task as a stream, a record at a time.
+    A file is read by one task as a stream, a record at a time. Damaged places
+    have a null address, see :func:`read_members`; the records behind them are read.
     """
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (p for batch in batches for p in batch["path"]):

@@ -3,6 +3,8 @@
 import glob
 import gzip
 import io
+import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,3 +55,33 @@ def test_damaged_members():
         found = list(read_members(io.BytesIO(bad)))
         assert found[0][2] == b"one" and found[1][2][:1] == b"\0" and sum(n for _, n, _ in found) == len(bad)
     assert list(read_members(io.BytesIO(b""))) == []
+
+
+@pytest.mark.parametrize("chunk", [1 << 20, 50])
+def test_records_behind_damage_are_read(monkeypatch, chunk):
+    monkeypatch.setattr(warc, "_CHUNK", chunk)
+    members = [warc._record(f"https://a.example/{i}", random.Random(i).randbytes(300), "2026-01-01T00:00:00Z") for i in range(9)]
+    starts = [sum(map(len, members[:i])) for i in range(10)]
+    data = bytearray(b"".join(members))
+    want = list(read_members(io.BytesIO(bytes(data))))
+    assert [o for o, _, _ in want] == starts[:-1]
+    # Damaged on purpose: a byte within a record, the first byte of one, and all of one with the start of the next.
+    data[starts[1] + 200] ^= 1
+    data[starts[3]] ^= 1
+    data[starts[5]:starts[6] + 20] = bytes(starts[6] + 20 - starts[5])
+    found = list(read_members(io.BytesIO(bytes(data))))
+    assert [m for m in found if m[2][:1] != b"\0"] == [want[i] for i in (0, 2, 4, 7, 8)]
+    spoilt = {o: b"".join(b[1:] for p, _, b in found if p == o and b[:1] == b"\0") for o, _, b in found if b[:1] == b"\0"}
+    assert spoilt == {starts[a]: data[starts[a]:starts[b]] for a, b in ((1, 2), (3, 4), (5, 7))}
+
+
+def test_audit_of_a_damaged_file(spark, archive, tmp_path):
+    records = archive[2]
+    hurt = records.where("uri = 'https://a.example/7'").first()
+    for name in glob.glob(f"{archive[1]}/*.gz"):
+        data = bytearray(open(name, "rb").read())
+        if name.endswith(hurt.archive):
+            data[hurt.offset + hurt.length // 2] ^= 1  # damaged on purpose
+        (tmp_path / os.path.basename(name)).write_bytes(data)
+    found = audit_replicas(records, read_warc(spark, f"file://{tmp_path}")).collect()
+    assert [tuple(r) for r in found] == [(hurt.archive, hurt.offset, "damaged")]
