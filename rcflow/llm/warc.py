@@ -29,7 +29,7 @@ _LEVELS = 5
 _CHUNK = 1 << 20
 #: How gzip members start, and within how many bytes their content does; a header can hold 64 KB and names.
 _MEMBER, _HEADER = b"\x1f\x8b\x08", 1 << 17
-RECORD = "archive string, offset long, length long, uri string, content binary"
+RECORD = "archive string, offset long, length long, uri string, content binary, digest string"
 
 
 def _record(uri: str, content: bytes, date: str) -> bytes:
@@ -142,23 +142,30 @@ def _parsed(record: bytes) -> tuple[str | None, bytes]:
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all ``.warc.gz`` files in ``folder``: archive (file name), offset, length, address and content.
+    """The records of all ``.warc.gz`` files in ``folder``: archive (file name), offset, length, address, content and digest.
 
-    A file is read by one task as a stream, a record at a time. Damaged places
-    have a null address, see :func:`read_members`; the records behind them are read.
+    ``digest`` is the SHA-256 of the whole record with all its headers. A file
+    is read by one task as a stream, a record at a time. Damaged places have a
+    null address, see :func:`read_members`, and the digest of a piece covers
+    those before it; the records behind them are read.
     """
+    columns = ["archive", "offset", "length", "uri", "content", "digest"]
+
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (p for batch in batches for p in batch["path"]):
-            rows, size, (where, name) = [], 0, open_folder(path)
+            rows, size, before, (where, name) = [], 0, None, open_folder(path)
             with where.open_input_stream(name, compression=None) as file:
                 for offset, length, raw in read_members(file):
-                    rows.append((name.rsplit("/", 1)[-1], offset, length, *_parsed(raw)))
+                    digest = digest if offset == before else hashlib.sha256()
+                    digest.update(raw)
+                    before = offset
+                    rows.append((name.rsplit("/", 1)[-1], offset, length, *_parsed(raw), digest.hexdigest()))
                     size += len(raw)
                     if size >= 8 * _CHUNK:
-                        yield pd.DataFrame(rows, columns=["archive", "offset", "length", "uri", "content"])
+                        yield pd.DataFrame(rows, columns=columns)
                         rows, size = [], 0
             if rows:
-                yield pd.DataFrame(rows, columns=["archive", "offset", "length", "uri", "content"])
+                yield pd.DataFrame(rows, columns=columns)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path")
     # A named number of partitions, since these few short rows stand for large files.
@@ -168,9 +175,10 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def hash_tree(records: DataFrame) -> DataFrame:
     """(``archive``, ``level``, ``start``, ``digest``): records at level 0, ranges of offsets above them, the root on top.
 
-    Records that share an offset are all in its digest. Null contents have a digest of their own.
+    A record counts with all its headers, by the digest from :func:`read_warc`, and with its address and content as they
+    are in ``records``. Records that share an offset are all in its digest. Null contents have a digest of their own.
     """
-    digest = F.sha2(F.concat_ws("\n", F.col("length").cast("string"), F.coalesce("uri", F.lit("\0")),
+    digest = F.sha2(F.concat_ws("\n", F.col("length").cast("string"), F.coalesce("uri", F.lit("\0")), F.coalesce("digest", F.lit("\0")),
                                 F.coalesce(F.sha2("content", 256), F.lit("\0"))), 256)
     join = lambda: F.sha2(F.concat_ws("\n", F.transform(F.array_sort(F.collect_list(F.struct("start", "digest"))),
                                                        lambda x: F.concat_ws(" ", x["start"].cast("string"), x["digest"]))), 256)

@@ -85,3 +85,14 @@ def test_audit_of_a_damaged_file(spark, archive, tmp_path):
         (tmp_path / os.path.basename(name)).write_bytes(data)
     found = audit_replicas(records, read_warc(spark, f"file://{tmp_path}")).collect()
     assert [tuple(r) for r in found] == [(hurt.archive, hurt.offset, "damaged")]
+
+
+def test_audit_compares_all_headers(spark, tmp_path):
+    one = warc._record("https://a.example/", b"same", "2026-01-01T00:00:00Z")
+    dates = (f"2026-01-01T00:00:{s:02}Z" for s in range(1, 60))
+    other = next(r for d in dates if len(r := warc._record("https://a.example/", b"same", d)) == len(one))
+    for name, record in (("a", one), ("b", other)):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "x.warc.gz").write_bytes(record)
+    a, b = (read_warc(spark, f"file://{tmp_path}/{name}") for name in "ab")
+    assert [tuple(r) for r in audit_replicas(a, b).collect()] == [("x.warc.gz", 0, "damaged")]
