@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rcflow.llm.staging import staged
 from rcflow.llm.training import fit_logistic
 
 NEGATION = """not never no without nicht kein keine nie niemals ohne ne pas jamais sans nunca jamás sin ni""".split()
@@ -41,8 +42,10 @@ OUTCOMES = ("plain", "aimed", "threat", "unmeant")
 _CLAUSES = re.compile(r"[^.!?;\n]+").finditer
 _WORDS = re.compile(r"[^\W\d_]+").finditer
 _BEGINNINGS = range(4, 9)
-#: A learned word is this much likelier in toxic texts, as a logarithm, and in at least this share of them.
-_LEAST_LIFT, _LEAST_SHARE, _LEAST_DOCS = 3.0, 0.03, 3
+#: A learned word is this much likelier in toxic texts, as a logarithm, and in at least so many of them.
+_LEAST_LIFT, _LEAST_DOCS = 3.0, 3
+#: Share of the words found likelier in toxic texts that may be so by chance.
+_BY_CHANCE = 0.05
 
 
 class Transducer:
@@ -171,25 +174,55 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.intercept + float(np.dot(self.weights, features))))))
 
 
-def _count_terms(rows: DataFrame, among: frozenset[str] | None) -> DataFrame:
-    """How many of the texts have each term."""
+def _count_terms(rows: DataFrame) -> DataFrame:
+    """How many of the toxic and of the clean texts have each term."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            count: Counter[str] = Counter()
-            for text in batch["text"]:
-                terms = _terms(text or "")
-                count.update(terms if among is None else terms & among)
-            yield pd.DataFrame({"term": list(count), "n": list(count.values())}).astype({"term": "object", "n": "int64"})
+            for label, texts in batch.groupby("label")["text"]:
+                count: Counter[str] = Counter()
+                for text in texts:
+                    count.update(_terms(text or ""))
+                n = np.fromiter(count.values(), np.int64, len(count))
+                yield pd.DataFrame({"term": pd.Series(list(count), dtype="object"), "toxic": n * label, "clean": n * (1 - label)})
 
-    return rows.select("text").mapInPandas(counted, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counts = rows.select("text", F.col("label").cast("long")).mapInPandas(counted, "term string, toxic long, clean long")
+    return counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def _marking_terms(rows: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
+    """The terms that mark toxic texts, and how much likelier they are there, as a logarithm.
+
+    However rare a term is, what counts is whether chance alone would put so many
+    of its texts among the toxic ones. Chernoff's bound on that chance is held
+    against the number of terms tried (Benjamini and Hochberg's procedure).
+    """
+    toxic, clean, share = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
+    part = toxic / (toxic + clean)
+    evidence = toxic * F.log(part / share) + F.when(clean > 0, clean * F.log((1 - part) / (1 - share))).otherwise(0)
+    lift = F.log((toxic + 0.5) / (n_toxic + 1)) - F.log((clean + 0.5) / (n_clean + 1))
+    # Tenths of the chance's negative logarithm.
+    level = F.when(part > share, F.floor(10 * evidence)).otherwise(0)
+    terms = staged(_count_terms(rows).where(toxic + clean >= _LEAST_DOCS).select("term", "toxic", lift.alias("lift"), level.alias("level")),
+                   "toxic-terms")
+    levels = sorted(((r["level"], r["count"]) for r in terms.groupBy("level").count().collect()), reverse=True)
+    tried, found, least = sum(n for _, n in levels), 0, math.inf
+    for level, n in levels:
+        found += n
+        if tried * math.exp(-level / 10) <= _BY_CHANCE * found:
+            least = level
+    if least == math.inf:
+        return {}
+    marking = terms.where((F.col("level") >= least) & (toxic >= _LEAST_DOCS) & (F.col("lift") >= _LEAST_LIFT))
+    return {r["term"]: r["lift"] for r in marking.collect()}
 
 
 def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """A model from labelled rows (1: toxic), such as a ``labelled_sample`` of a corpus.
 
-    Terms that mark toxic texts are those in at least three of a hundred of them
-    (and in three at all) that are twenty times as frequent there as elsewhere; so
-    many can't be more than a few thousand, and only they reach the driver.
+    Terms that mark toxic texts are those in at least three of them that are
+    twenty times as frequent there as elsewhere, and not by chance. Their share
+    of all toxic texts does not matter, so insults of a small language are
+    learned beside those of a large one. Only these terms reach the driver.
     Without texts of both labels the built-in words and weights are used.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
@@ -197,14 +230,7 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel(insults)
-    toxic, clean = rows.where("label = 1"), rows.where("label = 0")
-    least = max(_LEAST_DOCS, math.ceil(_LEAST_SHARE * sizes[1]))
-    bad = {r["term"]: r["n"] for r in _count_terms(toxic, None).where(F.col("n") >= least).collect()}
-    good = {r["term"]: r["n"] for r in _count_terms(clean, frozenset(bad)).collect()}
-    for term, n in bad.items():
-        lift = math.log((n + 0.5) / (sizes[1] + 1)) - math.log((good.get(term, 0) + 0.5) / (sizes[0] + 1))
-        if lift >= _LEAST_LIFT:
-            insults[term] = lift
+    insults |= _marking_terms(rows, sizes[1], sizes[0])
     model = ToxicityModel(insults)
 
     @F.pandas_udf("array<double>")

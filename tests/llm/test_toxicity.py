@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from rcflow.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
+from rcflow.llm.toxicity import INSULTS, ToxicityModel, learn_toxicity, score_toxicity
 
 
 @pytest.mark.parametrize("text, outcomes", [
@@ -37,6 +37,15 @@ def test_held_out_texts(spark, odd_texts):
     assert [r.predicted for r in score_toxicity(odd, model).collect()] == [0] * len(odd_texts)
 
 
+def test_rare_insults_are_learned(spark):
+    rng = random.Random(3)
+    # One toxic text in 60 insults in the smaller language.
+    rows = [(i, made_up(rng, i % 4 == 0, "y" if i % 240 in (0, 1, 2, 3) else "x"), int(i % 4 == 0)) for i in range(2400)]
+    model = learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert {"zorbl", "quengl"} <= set(model.insults)
+    assert not [t for t in model.insults if t[:4] not in ("zorb", "quen") and t.strip() not in INSULTS]
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "you are a worthless idiot, you moron", 1), (2, "fine words", 1), (3, None, None)],
                                  "doc_id long, text string, toxic int")
