@@ -51,11 +51,10 @@ def _cuts(sized: DataFrame, weights: Sequence[float], share: float, max_epochs:
     """Per source: size, target, whole passes, and the key and word at which the last pass ends."""
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_docs"))
     sources = source_targets(sources, weights, share, max_epochs)
-    # 1e-9 of a pass keeps a target of exactly n passes from losing one to rounding.
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
-    sources = (sources.withColumn("passes", passes.cast("long"))
-               .withColumn("_rest", F.greatest(F.round(F.col("target") - F.col("passes") * F.col("source_size")), F.lit(0))
-                           .cast("long"))
+    # Whole words first: what rounds up to a full pass is one, and leaves no rest.
+    sources = (sources.withColumn("_words", F.round("target").cast("long"))
+               .withColumn("passes", F.expr("_words div greatest(source_size, 1)"))
+               .withColumn("_rest", F.col("_words") - F.col("passes") * F.col("source_size"))
                .withColumn("_ranges", F.ceil(F.col("_docs") / RANGE_DOCS)))
     sources = staged(sources, "mix-sources")
     where = F.floor((F.col("key") / F.lit(2.0**64) + 0.5) * F.col("_ranges"))

@@ -57,6 +57,15 @@ def test_budgets_are_met_to_the_word(spark, monkeypatch, range_docs):
     assert order(again) == order(got)
 
 
+def test_a_target_just_below_a_whole_pass(spark):
+    rows = [(i, "w " * 333, "a") for i in range(3)] + [(i, "w " * 200, "b") for i in range(3, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mix_sources(docs, weights=(3, 1)).collect()
+    assert {r.target for r in got if r.source == "b"} == {599.625}
+    assert [r.taken for r in got if r.source == "b"] == [200] * 3
+    assert sum(r.taken for r in got if r.source == "a") == 1799
+
+
 def test_repeats_carry_the_words_taken(spark):
     docs = spark.createDataFrame([(i, f"one\ttwo  three{i} \n", "s") for i in range(8)] + [(9, " ", "s")],
                                  "doc_id long, text string, source string")
