@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from rcflow.llm.characters import code_points, gram_hashes, slices, sums
 from rcflow.llm.training import bounded_sample
 
-#: Letters of each script: first and last code point.
+#: Letters of each script: first and last code point. Letters of all scripts that are not named here are a class of their own.
 SCRIPT_RANGES = {
     "latin": [(0x41, 0x5A), (0x61, 0x7A), (0xAA, 0xAA), (0xBA, 0xBA), (0xC0, 0xD6), (0xD8, 0xF6), (0xF8, 0x2AF),
               (0x1E00, 0x1EFF), (0xA722, 0xA7FF), (0xFF21, 0xFF3A), (0xFF41, 0xFF5A)],
@@ -38,7 +38,19 @@ SCRIPT_RANGES = {
     "georgian": [(0x10A0, 0x10FF), (0x1C90, 0x1CBF)],
     "hangul": [(0x1100, 0x11FF), (0x3131, 0x318E), (0xAC00, 0xD7A3)],
     "kana": [(0x3041, 0x3096), (0x309D, 0x309F), (0x30A1, 0x30FA), (0x30FC, 0x30FF), (0xFF66, 0xFF9D)],
-    "han": [(0x3005, 0x3007), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAD9)],
+    "han": [(0x3005, 0x3007), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAD9), (0x20000, 0x323AF)],
+    "gurmukhi": [(0xA01, 0xA51), (0xA59, 0xA5E), (0xA70, 0xA75)],
+    "gujarati": [(0xA81, 0xAE3), (0xAF9, 0xAFF)],
+    "oriya": [(0xB01, 0xB63), (0xB71, 0xB71)],
+    "telugu": [(0xC00, 0xC63)],
+    "kannada": [(0xC80, 0xCE3), (0xCF1, 0xCF3)],
+    "malayalam": [(0xD00, 0xD57), (0xD5F, 0xD63), (0xD7A, 0xD7F)],
+    "sinhala": [(0xD81, 0xDDF), (0xDF2, 0xDF3)],
+    "lao": [(0xE81, 0xECE), (0xEDC, 0xEDF)],
+    "tibetan": [(0xF40, 0xFBC)],
+    "myanmar": [(0x1000, 0x103F), (0x1050, 0x108F), (0xA9E0, 0xA9EF), (0xA9FA, 0xA9FE), (0xAA60, 0xAA7F)],
+    "ethiopic": [(0x1200, 0x135F), (0x1380, 0x138F), (0x2D80, 0x2DDE), (0xAB01, 0xAB2E)],
+    "khmer": [(0x1780, 0x17D3), (0x17DC, 0x17DD)],
 }
 #: Buckets for trigrams, as a power of two.
 _GRAM_BITS = 17
@@ -47,25 +59,29 @@ _GRAMS = 1 << _GRAM_BITS
 _BLOCK = 64
 _IMPOSSIBLE = -1e6
 _letter = regex.compile(r"\p{L}").search
+#: Runs of letters and their marks that belong to a script which is not in SCRIPT_RANGES.
+_other_letters = regex.compile("(?V1)[[\\p{L}\\p{M}]--[\\p{Common}\\p{Inherited}\\p{Hiragana}\\p{Katakana}%s]]+" % "".join(
+    rf"\p{{{name}}}" for name in SCRIPT_RANGES if name != "kana")).finditer
 
 
 @lru_cache(maxsize=1)
 def _tables() -> tuple[np.ndarray, np.ndarray]:
-    """By code point up to 0xFFFF: its script (0: no letter of a known one), and its lower case."""
-    script, lower = np.zeros(0x10000, np.uint8), np.arange(0x10000, dtype=np.uint32)
-    for k, ranges in enumerate(SCRIPT_RANGES.values(), 1):
+    """By code point: its script (0: no letter of any), and its lower case."""
+    script, lower = np.zeros(0x110000, np.uint8), np.arange(0x110000, dtype=np.uint32)
+    every = lower.tobytes().decode("utf-32-le", "surrogatepass")
+    others = [(m.start(), m.end() - 1) for m in _other_letters(every)]
+    for k, ranges in enumerate([*SCRIPT_RANGES.values(), others], 1):
         for first, last in ranges:
             script[first:last + 1] = k
             for c in range(first, last + 1):
-                low = chr(c).lower()
-                lower[c] = ord(low) if len(low) == 1 and ord(low) < 0x10000 else c
+                low = every[c].lower()
+                lower[c] = ord(low) if len(low) == 1 else c
     return script, lower
 
 
 def _words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of all words, runs of letters of one script: where they start, where they end, their script; and trigrams by letter."""
     script_of, lower_of = _tables()
-    codes = np.where(codes < 0x10000, codes, 0)
     script = script_of[codes]
     edges = np.flatnonzero(np.diff(script, prepend=np.uint8(0), append=np.uint8(0)))
     starts, ends = edges[:-1], edges[1:]
@@ -145,14 +161,14 @@ class LanguageModel:
             a, b = starts[i:i + step], ends[i:i + step]
             edges = np.stack((a, b), 1).ravel() - a[0]
             scores[i:i + step] = sums(self.scores[grams[a[0]:b[-1]]], edges)[::2]
-        allowed = self.by_script[_tables()[0][np.minimum(codes[starts], 0xFFFF)]]
+        allowed = self.by_script[_tables()[0][codes[starts]]]
         scores = np.where(allowed, scores, np.where(allowed.any(1, keepdims=True), _IMPOSSIBLE, 0))
         path = best_path(scores, owner, self.penalty)
         letters = sums(np.eye(len(self.languages))[path] * (ends - starts)[:, None], owner)
         for k, text in enumerate(texts):
             a, b = owner[k], owner[k + 1]
             if a == b:
-                # Letters of no known script can be of any language.
+                # Letters that many scripts share can be of any language.
                 yield (self.languages[self.common], 0.0, []) if _letter(text) else ("und", 0.0, [])
                 continue
             turns = np.concatenate(([a], a + 1 + np.flatnonzero(np.diff(path[a:b])), [b]))
@@ -177,7 +193,7 @@ def learn_languages(docs: DataFrame, most_docs: int = 20_000, penalty: float = 1
                 for part in slices(texts.tolist()):
                     codes, _ = code_points(part)
                     starts, ends, grams = _words(codes)
-                    script = _tables()[0][np.minimum(codes, 0xFFFF)]
+                    script = _tables()[0][codes]
                     count[:_GRAMS] += np.bincount(grams[script > 0], minlength=_GRAMS)
                     count[_GRAMS:] += np.bincount(script, minlength=256)
         for lang, count in counts.items():

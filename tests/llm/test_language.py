@@ -49,6 +49,17 @@ def test_held_out_texts_and_spans(spark):
     assert all(got[i].lang_pred in SYLLABLES for i in (4, 5, 6)) and got[7].lang_pred == "ru"
 
 
+def test_every_script_is_learned(spark):
+    # Made-up words in Latin, Telugu, Khmer, Ethiopic, Cherokee and, beyond U+FFFF, Adlam letters.
+    first = {"aa": 0x61, "te": 0xC15, "km": 0x1780, "am": 0x1210, "chr": 0x13A0, "ff": 0x1E922}
+    rng = random.Random(6)
+    words = lambda lang: " ".join("".join(chr(first[lang] + rng.randrange(20)) for _ in range(5)) for _ in range(40))
+    rows = [(i, words(lang), lang) for i, lang in enumerate([*first, *["aa"] * 4] * 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = detect_languages(docs.where("doc_id >= 20"), learn_languages(docs.where("doc_id < 20"))).collect()
+    assert [(r.lang_pred, r.score) for r in got] == [(r.lang, 1.0) for r in got]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text", None), (2, None, "aa")], "doc_id long, text string, lang string")
     assert learn_languages(docs) is None
