@@ -183,12 +183,12 @@ def _near(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``text_hash`` (XXH64 of the text), ``fingerprint`` (long) and ``component_id``.
+    """One row per document: its id, ``text_hash`` (XXH64 of the text), ``fingerprint``, ``component_id`` and ``root``.
 
     Documents whose fingerprints differ in at most ``max_distance`` bits are
     linked; ``component_id`` is the smallest id reachable over links, the
-    document's own included, and null only if no member has an id. Null, empty
-    and blank texts have fingerprint 0 and are linked like any others.
+    document's own included, and null only if no member has an id. ``root``, a
+    fingerprint, tells groups apart even where ids repeat. Null, empty and blank texts have fingerprint 0 and are linked like any others.
     Repeated rows are rows of one group. An empty table gives an empty table.
     """
     @F.pandas_udf("long")
@@ -203,19 +203,19 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     joined = classes.join(found, classes["fingerprint"] == found["node"], "left").select(
         "fingerprint", "_least", F.coalesce("component", "fingerprint").alias("_component"))
     least = joined.groupBy("_component").agg(F.min("_least").alias("component_id"))
-    labels = joined.join(least, "_component").select("fingerprint", "component_id")
-    return prints.join(labels, "fingerprint").select(id_col, "text_hash", "fingerprint", "component_id")
+    labels = joined.join(least, "_component").select("fingerprint", "component_id", F.col("_component").alias("root"))
+    return prints.join(labels, "fingerprint").select(id_col, "text_hash", "fingerprint", "component_id", "root")
 
 
 def one_per_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stand for their group of :func:`simhash_groups`: the one of smallest id (then text hash).
 
-    Rows equal in id and text are one document, which stays once. A group
-    whose members have no id is kept by its smallest text hash.
+    Rows equal in id and text are one document, which stays once. Rows that
+    repeat an id with another text are documents of their own. A group whose
+    members have no id is kept by its smallest text hash.
     """
     row = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("text_hash").alias("hash"))
-    # Without an id nothing but the text tells groups apart.
-    group = [F.col("component_id"), F.when(F.col("component_id").isNull(), F.col("fingerprint"))]
-    chosen = groups.groupBy(*group).agg(F.min(row).alias("_row")).select("_row")
+    chosen = groups.groupBy("root").agg(F.min(row).alias("chosen")).select("chosen")
     own = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
-    return docs.withColumn("_row", own).join(chosen, "_row").dropDuplicates(["_row"]).drop("_row")
+    rows = docs.select(F.struct("*").alias("doc"), own.alias("own"))
+    return rows.join(chosen, F.col("own") == F.col("chosen")).dropDuplicates(["own"]).select("doc.*")

@@ -57,15 +57,18 @@ class TextEncoder:
 
     That holds for byte-level BPE and for all tokenizers that split texts at
     white space first, so a text's ids are the ids of its words in a row.
-    Names of special tokens that occur in a text are ordinary text. Words of
+    Names of special tokens that occur in a text give the special tokens, as the
+    tokenizer has it by default, or are ordinary text if ``plain`` is set. Words of
     plain Latin letters go straight to the vocabulary's merges, if that gives
     some probes the same ids as the whole tokenizer does.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = plain
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._special = () if plain else tuple(t.content for t in added)
         self._merge, self._letters = self._tokenizer.model.tokenize, _byte_letters()
         self._space = self._letters[ord(" ")]
         self._stops = _Words(self._whole)
@@ -126,7 +129,7 @@ class TextEncoder:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
-        if any(s in text for s in _SEPARATORS):
+        if any(s in text for s in (*_SEPARATORS, *self._special)):
             return self._whole(text)
         if len(self._known) > _KEPT_WORDS:
             self._known = _Words(self._word, dict(self._known))
@@ -141,6 +144,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, plain: bool = False) -> TextEncoder:
     """This worker's encoder for the tokenizer file at ``path``."""
-    return TextEncoder(path)
+    return TextEncoder(path, plain)

@@ -5,8 +5,8 @@ aimed at, negations and verbs of reported speech. Small finite-state
 transducers each treat one of these matters, and are composed into one: what
 is denied or quoted is no attack of the writer's, what is aimed at somebody is
 a worse one, and a threat needs somebody to be threatened. Which words insult,
-and how much each clause weighs, is learned from labelled texts. Words are
-learned whole and by how they begin, so forms that no label has shown count too.
+and how much each outcome weighs, is learned from labelled texts; their order,
+from denied insults to threats, is not. Words are learned whole and by how they begin, so forms that no label has shown count too.
 """
 
 from __future__ import annotations
@@ -26,19 +26,24 @@ from pyspark.sql import functions as F
 from rcflow.llm.staging import staged
 from rcflow.llm.training import fit_logistic
 
-NEGATION = """not never no without nicht kein keine nie niemals ohne ne pas jamais sans nunca jamás sin ni""".split()
-REPORTING = """said says called calls quoted wrote claimed sagte sagt nannte schrieb behauptete dit disait écrit écrivait
-    appelait dijo dice llamó escribió""".split()
+NEGATION = """not never no nobody none neither nor without cannot nicht kein keine keinen keinem keiner nie niemals niemand
+    ohne weder ne pas jamais sans aucun aucune personne ni no nunca jamás sin nadie ningún ninguna tampoco""".split()
+REPORTING = """said says saying called calls quoted quotes wrote writes claimed claims reported reports accused alleged
+    according sagte sagt nannte nennt schrieb schreibt behauptete behauptet zitierte meldete laut angeblich dit disait
+    écrit écrivait appelait appelle affirmait prétend selon dijo dice llamó llama escribió escribe afirmó según""".split()
 TARGET = """you your yourself he him she her they them du dich dir ihr euch er sie ihn tu te toi vous il elle ils elles lui
     tú ti usted ustedes él ella ellos ellas""".split()
-THREATS = """kill hurt destroy beat burn stab shoot strangle töten schlagen verletzen umbringen verprügeln tuer frapper brûler
-    égorger matar golpear herir quemar""".split()
+THREATS = """kill hurt destroy beat burn stab shoot strangle murder punch choke crush töten schlagen verletzen umbringen
+    verprügeln erschießen erstechen erwürgen vernichten tuer frapper brûler égorger étrangler poignarder écraser détruire
+    matar golpear herir quemar apuñalar estrangular aplastar destruir""".split()
 INSULTS = """idiot moron imbecile stupid scum loser worthless pathetic dummkopf trottel abschaum wertlos crétin imbécile minable
     abruti idiota imbécil estúpido inútil""".split()
-#: Weight of an insult that no label speaks about, as a logarithm of odds; also that of a threat.
+#: Weight of an insult that no label speaks about, as a logarithm of odds. A threat weighs as much as the worst insult.
 _UNLEARNED = 3.0
 #: What the grammar tells apart in a clause.
-OUTCOMES = ("plain", "aimed", "threat", "unmeant")
+OUTCOMES = ("unmeant", "plain", "aimed", "threat")
+#: Least weight of each outcome beyond that of the milder ones.
+_LEAST_WEIGHTS = (0.0, 0.5, 0.1, 0.1)
 _CLAUSES = re.compile(r"[^.!?;\n]+").finditer
 _WORDS = re.compile(r"[^\W\d_]+").finditer
 _BEGINNINGS = range(4, 9)
@@ -84,19 +89,30 @@ def _within(opening: str, steps: int, changes: dict[str, tuple[str, float]]) ->
     return Transducer(rules, {s: s - 1 for s in range(1, steps + 1)})
 
 
-def grammar() -> Transducer:
-    """Word classes (o: other, n: negation, r: reporting, t: target, i: insult, h: threat) to outcomes.
+#: Classes of words: other, negation, reporting, target, insult, threat.
+SYMBOLS = "onrtih"
+
 
-    Outputs: i a plain insult, a an aimed one, k a threat to somebody, u an insult or threat that is denied or reported.
+def parts() -> tuple[Transducer, ...]:
+    """What negation, reported speech, threats and targets each do to a clause's word classes, in this order.
+
+    Outputs: i a plain insult, a an aimed one, k a threat to somebody, u an insult that is denied or reported.
     """
-    symbols = "onrtih"
     discount = math.log(0.3)
     negation = _within("n", 2, {"i": ("u", discount), "h": ("o", 0.0)})
     # Reported speech lasts to the end of the clause.
     reported = Transducer({(0, "r"): (1, "r", 0.0), (1, "i"): (1, "u", discount), (1, "h"): (1, "o", 0.0)})
-    threat = _within("h", 3, {"t": ("k", 0.0)})
+    threat = _within("h", 3, {"t": ("k", math.log(1.5))})
     insult = _within("t", 4, {"i": ("a", math.log(1.5))})
-    return negation.then(reported, symbols).then(threat, symbols).then(insult, symbols)
+    return negation, reported, threat, insult
+
+
+def grammar() -> Transducer:
+    """The four :func:`parts` composed into one transducer."""
+    first, *others = parts()
+    for part in others:
+        first = first.then(part, SYMBOLS)
+    return first
 
 
 def _classes() -> dict[str, str]:
@@ -116,7 +132,7 @@ class ToxicityModel:
 
     insults: dict[str, float]
     intercept: float = -4.0
-    weights: list[float] = field(default_factory=lambda: [2.0, 3.0, 3.0, 0.5, 1.0])
+    weights: list[float] = field(default_factory=lambda: [0.5, 2.0, 0.5, 0.5])
 
     def __post_init__(self):
         self._machine = None
@@ -149,7 +165,7 @@ class ToxicityModel:
         suspects = self._suspect(text)
         if not suspects:
             return
-        outcome_of = dict(zip("iaku", OUTCOMES))
+        outcome_of, threat = dict(zip("uiak", OUTCOMES)), max(self.insults.values(), default=_UNLEARNED)
         for clause in _CLAUSES(text):
             while suspects and suspects[0] < clause.start():
                 suspects.pop(0)
@@ -162,13 +178,18 @@ class ToxicityModel:
                 insult = self._weight(word[0])
                 state, out, weight = self._grammar.step(state, "i" if insult else self._class_of.get(word[0], "o"))
                 if out in outcome_of:
-                    found[outcome_of[out]] += (insult or _UNLEARNED) * math.exp(weight)
+                    found[outcome_of[out]] += (insult or threat) * math.exp(weight)
             if found:
                 yield clause[0].strip(), dict(found)
 
     def features(self, clauses: list[tuple[str, dict[str, float]]]) -> list[float]:
-        """Weight of each outcome over all clauses, and the number of clauses, as logarithms."""
-        return [math.log1p(sum(c.get(o, 0.0) for _, c in clauses)) for o in OUTCOMES] + [math.log1p(len(clauses))]
+        """For each outcome, how much is at least as bad, as a logarithm.
+
+        A worse outcome thus has all the weight of a milder one and its own on
+        top. No weight is negative, so it never scores lower, whatever the labels say.
+        """
+        sums = [sum(c.get(o, 0.0) for _, c in clauses) for o in OUTCOMES]
+        return [math.log1p(sum(sums[k:])) for k in range(len(OUTCOMES))]
 
     def score(self, features: list[float]) -> float:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.intercept + float(np.dot(self.weights, features))))))
@@ -237,7 +258,7 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([model.features(list(model.clauses(t))) for t in texts])
 
-    fitted = fit_logistic(rows, features("text"), "label", penalty=1e-5)
+    fitted = fit_logistic(rows, features("text"), "label", penalty=1e-5, least=_LEAST_WEIGHTS)
     return ToxicityModel(insults, fitted[0], fitted[1].tolist()) if fitted else model
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +43,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, most: in
 
 
 def fit_logistic(rows: DataFrame, features: str | Column, label: str, penalty: float = 1e-4,
-                 iterations: int = 50) -> tuple[float, np.ndarray] | None:
+                 iterations: int = 50, least: Sequence[float] | None = None) -> tuple[float, np.ndarray] | None:
     """(intercept, weights) for the chance that ``label`` is 1; None unless both labels occur.
 
-    ``features`` is a column of vectors or of arrays of doubles.
+    ``features`` is a column of vectors or of arrays of doubles. No weight is
+    below its number in ``least``, if that is given.
     """
     features = F.col(features) if isinstance(features, str) else features
     table = rows.select(features.alias("features"), F.col(label).cast("double").alias("label")).where("label in (0, 1)")
@@ -53,7 +57,12 @@ def fit_logistic(rows: DataFrame, features: str | Column, label: str, penalty: f
     try:
         if table.select("label").distinct().count() < 2:
             return None
-        model = LogisticRegression(regParam=penalty, maxIter=iterations, standardization=False).fit(table)
-        return float(model.intercept), model.coefficients.toArray()
+        fit = LogisticRegression(regParam=penalty, maxIter=iterations, standardization=False)
+        if least is not None:
+            fit.setLowerBoundsOnCoefficients(Matrices.dense(1, len(least), list(least)))
+        model = fit.fit(table)
+        weights = model.coefficients.toArray()
+        # The weight of a feature that never varies is 0, whatever its bound.
+        return float(model.intercept), weights if least is None else np.maximum(weights, least)
     finally:
         table.unpersist()

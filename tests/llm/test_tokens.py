@@ -18,24 +18,30 @@ from rcflow.llm.tokens import TextEncoder
 
 
 @lru_cache
-def whole(path):
+def whole(path, plain=False):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain
     return tokenizer
 
 
-def plain_ids(path, text):
-    return whole(path).encode(text or "", add_special_tokens=False).ids
+def plain_ids(path, text, plain=False):
+    return whole(path, plain).encode(text or "", add_special_tokens=False).ids
 
 
 def numbers(raw):
     return list(struct.unpack(f"<{len(raw) // 4}I", raw))
 
 
-def test_words_encode_as_whole_texts(tokenizer, odd_texts):
-    encoder = TextEncoder(tokenizer)
+@pytest.mark.parametrize("plain", [False, True])
+def test_words_encode_as_whole_texts(tokenizer, odd_texts, plain):
+    encoder = TextEncoder(tokenizer, plain)
     for text in odd_texts + odd_texts[::-1]:
-        assert numbers(encoder.ids(text)) == plain_ids(tokenizer, text), repr(text)[:80]
+        assert numbers(encoder.ids(text)) == plain_ids(tokenizer, text, plain), repr(text)[:80]
+
+
+def test_names_of_special_tokens(tokenizer):
+    name = "<|endoftext|>"
+    assert len(TextEncoder(tokenizer).ids(name)) == 4 < len(TextEncoder(tokenizer, plain=True).ids(name))
 
 
 def test_random_words_encode_as_by_the_whole_tokenizer(tokenizer):

@@ -1,10 +1,11 @@
 """The toxicity grammar on single clauses, and held-out accuracy. All insults here are made up for the tests."""
 
+import itertools
 import random
 
 import pytest
 
-from rcflow.llm.toxicity import INSULTS, ToxicityModel, learn_toxicity, score_toxicity
+from rcflow.llm.toxicity import INSULTS, SYMBOLS, ToxicityModel, grammar, learn_toxicity, parts, score_toxicity
 
 
 @pytest.mark.parametrize("text, outcomes", [
@@ -17,6 +18,27 @@ def test_clauses(text, outcomes):
     assert {o for _, c in found for o in c} == outcomes
 
 
+def test_composed_grammar_does_what_its_parts_do_in_turn():
+    whole = grammar()
+    for clause in itertools.product(SYMBOLS, repeat=6):
+        symbols, weights = list(clause), [0.0] * len(clause)
+        for part in parts():
+            state = 0
+            for k, symbol in enumerate(symbols):
+                state, symbols[k], weight = part.step(state, symbol)
+                weights[k] += weight
+        state = 0
+        for k, symbol in enumerate(clause):
+            state, out, weight = whole.step(state, symbol)
+            assert (out, round(weight, 9)) == (symbols[k], round(weights[k], 9)), clause
+
+
+def in_order(model):
+    """Scores of what is denied, plain, aimed and a threat, which must rise."""
+    texts = "nobody is an idiot", "what an idiot", "you are an idiot", "I will kill you"
+    return [model.score(model.features(list(model.clauses(t)))) for t in texts]
+
+
 def made_up(rng, toxic, lang):
     syllables = {"x": "ka lo mi tu ren sa", "y": "vor ung ei lich ach"}[lang].split()
     words = ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(rng.randint(20, 200))]
@@ -30,6 +52,7 @@ def test_held_out_texts(spark, odd_texts):
     rows = [(i, made_up(rng, i % 5 == 0, "xy"[i % 2]), int(i % 5 == 0), 9.0) for i in range(500)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, score double")
     model = learn_toxicity(docs.where("doc_id < 350"))
+    assert in_order(model) == sorted(in_order(model)) and len(set(in_order(model))) == 4
     got = score_toxicity(docs.where("doc_id >= 350"), model).collect()
     assert [r.predicted for r in got] == [r.toxic for r in got]
     assert all(0 <= r.score <= 1 and (r.toxic_clauses or not r.toxic) for r in got)
