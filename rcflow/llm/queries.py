@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rcflow.llm.alignment import align_tokenizers
 from rcflow.llm.language import detect_languages, learn_languages
 from rcflow.llm.line_dedup import drop_shared_lines
 from rcflow.llm.mixing import mix_sources
@@ -91,3 +92,10 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Vectors within a cosine of 0.9: links of each and the group that it belongs to."""
     return similar_vectors(_table(spark, tables, "embeddings"), min_cosine=0.9)
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of the byte-level and of the sentencepiece vocabulary go together in each document."""
+    docs = _table(spark, tables, "documents")
+    found = align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -22,7 +22,7 @@ _LAST_LATIN = "\u024f"
 _PROBES = ("a", "Tokens", "of", "Wörter,", "ÉTÉ.", "naïve?!", "zzyzxq|")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that byte-level vocabularies write for each byte: itself if it can be seen, else one from 256 on."""
     seen = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in seen]
@@ -69,7 +69,7 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = plain
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._special = () if plain else tuple(t.content for t in added)
-        self._merge, self._letters = self._tokenizer.model.tokenize, _byte_letters()
+        self._merge, self._letters = self._tokenizer.model.tokenize, byte_letters()
         self._space = self._letters[ord(" ")]
         self._stops = _Words(self._whole)
         self._known, self._spaced = _Words(self._word), _Words(self._after_space)
@@ -80,6 +80,10 @@ class TextEncoder:
         before = ("",) if drops_space else ("", " ", "\n")
         self._merges = all(self._word(b + p) == self._whole(b + p) for p in _PROBES for b in before)
 
+    def vocabulary(self) -> dict[str, int]:
+        """The id of each token, special ones included."""
+        return self._tokenizer.get_vocab(with_added_tokens=True)
+
     def _whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 

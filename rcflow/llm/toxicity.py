@@ -99,7 +99,7 @@ def parts() -> tuple[Transducer, ...]:
     Outputs: i a plain insult, a an aimed one, k a threat to somebody, u an insult that is denied or reported.
     """
     discount = math.log(0.3)
-    negation = _within("n", 2, {"i": ("u", discount), "h": ("o", 0.0)})
+    negation = _within("n", 3, {"i": ("u", discount), "h": ("o", 0.0)})
     # Reported speech lasts to the end of the clause.
     reported = Transducer({(0, "r"): (1, "r", 0.0), (1, "i"): (1, "u", discount), (1, "h"): (1, "o", 0.0)})
     threat = _within("h", 3, {"t": ("k", math.log(1.5))})
