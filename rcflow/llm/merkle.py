@@ -349,12 +349,25 @@ def fold_copies(manifest: Manifest) -> DataFrame:
             for k in range(lengths.max(initial=0)):
                 going = (lengths > k)[own]
                 fold.up(going, path[(first + k)[own[going]]])
-            yield pd.DataFrame({"pos": nodes["pos"].to_numpy(), "tree": nodes["tree"].to_numpy(), "proof": _binary(fold.proof()),
-                                "folded": _binary(fold.node), "subroot": heads["subroot"].to_numpy()[own]})
+            yield nodes[["name", "digest"]].assign(proof=_binary(fold.proof()), folded=_binary(fold.node),
+                                                   subroot=heads["subroot"].to_numpy()[own])
 
-    ways = _with_blocks(manifest.leaves, above, "copied").mapInPandas(
-        folded, "pos long, tree string, proof binary, folded binary, subroot binary")
+    # Python would turn whole numbers with nulls among them into fractions.
+    leaves, kind = manifest.leaves, manifest.leaves.schema["id"].dataType
+    ways = _with_blocks(leaves.withColumn("name", F.col("id").cast("string")), above, "name", "digest", "copied").mapInPandas(
+        folded, "name string, digest binary, proof binary, folded binary, subroot binary")
     digits = lambda c: F.lower(F.hex(c))
-    return manifest.leaves.join(ways, ["tree", "pos"]).select(
-        "id", digits("digest").alias("leaf"), digits("subroot").alias("subroot"), digits("proof").alias("proof"),
-        digits("folded").alias("folded_root"))
+    return ways.select(F.col("name").cast(kind).alias("id"), digits("digest").alias("leaf"), digits("subroot").alias("subroot"),
+                       digits("proof").alias("proof"), digits("folded").alias("folded_root"))
+
+
+def verify_copies(docs: DataFrame, columns: Sequence[str], copy: Mapping[str, Column], id_col: str = "doc_id",
+                  source_col: str = "source") -> DataFrame:
+    """Whether a copy of each document still leads to the root of the manifest of ``docs``; see :func:`build_manifest`.
+
+    Returns the id, ``leaf, subroot, root, proof_sha256, folded_root`` and ``verified``.
+    """
+    manifest = build_manifest(docs, columns, copy, id_col, source_col)
+    return fold_copies(manifest).select(
+        F.col("id").alias(id_col), "leaf", "subroot", F.lit(manifest.root).alias("root"), F.col("proof").alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.lit(manifest.root)).alias("verified"))
