@@ -27,7 +27,7 @@ _AROUND = 14
 #: Phrases that name a family of licences, in words.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Label, distinctive word, and how texts name the licence. "license" stands for both spellings.
+#: Label, distinctive word, and how texts name the licence. As a keyword, "license" stands for both spellings.
 NAMES = [
     ("mit", "mit", "mit <license>"),
     ("mit", "expat", "expat <license>"),
@@ -93,7 +93,7 @@ NAMES = [
     ("unlicense", "unlicense", "<unlicense>"),
     ("odbl-1.0", "database", "open database <license>(?:(?: version| v)? 1 0)?"),
     ("odc-by-1.0", "commons", "open data commons attribution <license>(?:(?: version| v)? 1 0)?"),
-    ("etalab-2.0", "ouverte", "<licence> ouverte(?: 2 0)?"),
+    ("etalab-2.0", "ouverte", "<license> ouverte(?: 2 0)?"),
     ("ogl-uk-3.0", "government", "open government <license>(?:(?: version| v)? v?3 0)?"),
     ("dl-de-by-2.0", "datenlizenz", "<datenlizenz> deutschland namensnennung(?: version)?(?: 2 0)?"),
     ("busl-1.1", "business", "business source <license>(?:(?: version)? 1 1)?"),
@@ -137,7 +137,8 @@ def signature_rules() -> list[tuple]:
     grants = [(label, near, _GRANT + pattern) for label, near, pattern in names]
     phrases = [(label, words.split()[0], " ".join([*words.split()[:-1], f"<{words.split()[-1]}>"])) for words, label in PHRASES.items()]
     ranked = [(rank, rule) for rank, rules in enumerate((tags, grants, names, phrases)) for rule in rules]
-    return [(re.search("<(.+)>", pattern)[1], near, rf"(?<![^ ]){pattern}(?![^ ])", label, rank, nr, rank == 3)
+    either = lambda rank, pattern: pattern if rank == 3 else pattern.replace("<license>", "<licen[sc]e>")
+    return [(re.search("<(.+)>", pattern)[1], near, rf"(?<![^ ]){either(rank, pattern)}(?![^ ])", label, rank, nr, rank == 3)
             for nr, (rank, (label, near, pattern)) in enumerate(ranked)]
 
 
@@ -147,14 +148,15 @@ def _spaces(text: Column) -> Column:
 
 def _places(words: Column, keywords: list[str]) -> Column:
     """Where keywords stand in an array of words, each with the words around it and itself in angle brackets."""
-    places = F.filter(F.transform(words, lambda w, i: F.when(w.isin(keywords), i)), lambda i: i.isNotNull())
+    places = F.filter(F.transform(words, lambda w, i: F.when(w.isin(keywords + ["licence"]), i)), lambda i: i.isNotNull())
 
     def around(i: Column) -> Column:
         before = F.slice(words, F.greatest(i + 1 - _AROUND, F.lit(1)), F.least(i, F.lit(_AROUND)))
         after = F.slice(words, i + 2, F.lit(_AROUND))
         word = F.get(words, i)
         marked = F.array(F.concat(F.lit("<"), word, F.lit(">")))
-        return F.struct(i.alias("at"), word.alias("keyword"), F.array_join(F.concat(before, marked, after), " ").alias("around"))
+        keyword = F.when(word == "licence", "license").otherwise(word)
+        return F.struct(i.alias("at"), keyword.alias("keyword"), F.array_join(F.concat(before, marked, after), " ").alias("around"))
 
     return F.transform(places, around)
 
@@ -200,7 +202,6 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
                        F.regexp_count(text, F.lit(_WORD_ANY_CASE)).cast("long").alias("n_words"),
                        F.explode(F.array(words)).alias("words"))  # split once, however often the words are read
-    rows = rows.withColumn("words", F.transform("words", lambda w: F.when(w == "licence", "license").otherwise(w)))
     rows = staged(rows.select("id", "row", "n_words", _places(F.col("words"), keywords).alias("places")), "license-places")
     found = _standing(_detections(spark, rows.select("row", F.inline("places"))))
     base = F.col("base")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rcflow.llm.alignment import align_tokenizers
 from rcflow.llm.language import detect_languages, learn_languages
+from rcflow.llm.licenses import scan_licenses
 from rcflow.llm.line_dedup import drop_shared_lines
 from rcflow.llm.mixing import mix_sources
 from rcflow.llm.packing import pack_documents
@@ -99,3 +100,9 @@ def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
     docs = _table(spark, tables, "documents")
     found = align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def named_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """The licences that each document names."""
+    found = scan_licenses(_table(spark, tables, "documents"))
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")

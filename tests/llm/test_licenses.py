@@ -66,8 +66,8 @@ def test_rules_fit_their_surroundings():
     rules = signature_rules()
     assert len(rules) > 300 and len({(pattern, label) for _, _, pattern, label, *_ in rules}) == len(rules)
     for keyword, near, pattern, *_ in rules:
-        assert re.compile(pattern) and pattern.count("<" + keyword + ">") == 1
-        assert len(pattern.split("<" + keyword)[0].split(" ")) <= _AROUND
+        assert re.compile(pattern) and pattern.count("<") == 2  # one looks behind
+        assert len(pattern.split("<")[1].split(" ")) <= _AROUND
 
 
 def test_rows_without_id_and_empty_table(spark):
