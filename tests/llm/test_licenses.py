@@ -58,7 +58,7 @@ def test_sentences(labels_of):
     got = labels_of(list(SENTENCES))
     assert [r.labels for r in got] == list(SENTENCES.values())
     # What lies within a find of higher rank is no find of its own.
-    assert [tuple(s) for s in got[0].spans] == [(0, 6, "apache-2.0")]
+    assert [tuple(s) for s in got[0].spans] == [(0, 7, "apache-2.0")]
     assert got[4].score > got[0].score > got[5].score > got[8].score == 0
 
 
