@@ -1,9 +1,9 @@
 """Command line: run one job over a folder of tables and write its result, or a live program.
 
     python -m rcflow JOB TABLES OUTPUT [name=value ...]
-    python -m rcflow live-summary SOURCE WORK [endpoint=URL topics=a,b interval="1 minute" every_s=60 ...]
+    python -m rcflow live-summary SOURCE WORK [endpoint=URL topics=a,b interval="1 minute" every="10 seconds" ...]
     python -m rcflow live-direct SOURCE WORK [...]
-    python -m rcflow live-ingest CAPTURES WORK [brokers=host:port ...]
+    python -m rcflow live-ingest CAPTURES WORK [brokers=host:port heartbeat_url=URL ...]
 
 ``JOB`` is a function of ``rcflow.plans.jobs`` (``summary_replay``,
 ``count_events``, ``offset_heartbeats`` ...); ``TABLES`` holds the log,
@@ -11,7 +11,7 @@ capture, site and offset tables; the result is written to ``OUTPUT`` as
 parquet. Parameters are passed as ``name=value`` (integers are converted);
 jobs that deliver documents record the requests unless ``transport=http``.
 
-Live programs run until they are stopped. ``SOURCE`` is a folder with the
+Live programs run until they are stopped, or for ``seconds``. ``SOURCE`` is a folder with the
 file log or ``kafka://host:port``; ``WORK`` keeps documents, progress and
 checkpoints, and a program started on it again goes on from there.
 """
@@ -29,22 +29,27 @@ def _value(text: str):
 
 
 def live(name: str, source: str, work: str, params: dict) -> int:
-    """Run a live program; ``turns`` ends it after so many rounds."""
+    """Run a live program until it is stopped."""
     from rcflow.session import get_spark
     from rcflow.streaming.ingest import IngestStream
     from rcflow.streaming.live import run_ingest, run_reader
     from rcflow.streaming.readers import ReaderStream
 
-    timing = {k: params.pop(k) for k in ("every_s", "turns") if k in params}
-    if name == "live-ingest":
-        run_ingest(get_spark(), source, IngestStream(work_path=work, **params), **timing)
-        return 0
+    timing, seconds = {k: params.pop(k) for k in ("every",) if k in params}, params.pop("seconds", None)
     profile = name.removeprefix("live-")
-    if profile not in ("summary", "direct"):
+    if profile == "ingest":
+        query = run_ingest(get_spark(), source, IngestStream(work_path=work, **params), **timing)
+    elif profile in ("summary", "direct"):
+        stream = ReaderStream(profile=profile, work_path=work, partition=0 if profile == "summary" else None, **params)
+        query = run_reader(get_spark(), source, stream, **timing)
+    else:
         print(f"unknown program: {name}")
         return 2
-    stream = ReaderStream(profile=profile, work_path=work, partition=0 if profile == "summary" else None, **params)
-    run_reader(get_spark(), source, stream, **timing)
+    if seconds:
+        query.awaitTermination(seconds)
+        query.stop()
+    else:
+        query.awaitTermination()
     return 0
 
 

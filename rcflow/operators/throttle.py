@@ -29,7 +29,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rcflow.functions.time import epoch_ms
@@ -242,6 +242,11 @@ def offset_heartbeats_per_topic(log: DataFrame, start_ms: int, gap_ms: int = 60_
     return hb.select("topic", "time", "offset", "partition")
 
 
+def heartbeat_body() -> Column:
+    """A heartbeat as JSON: ``{"time", "offset", "topic"}``."""
+    return F.to_json(F.struct("time", "offset", "topic"))
+
+
 def heartbeat_documents(heartbeats: DataFrame) -> DataFrame:
-    """``body``: the heartbeat as JSON ``{"time", "offset", "topic"}``."""
-    return heartbeats.select(F.to_json(F.struct("time", "offset", "topic")).alias("body"))
+    """``body``: each heartbeat as JSON."""
+    return heartbeats.select(heartbeat_body().alias("body"))

@@ -3,8 +3,9 @@
 Each document is POSTed with ``Content-Type: application/json``,
 ``Content-Length`` and ``Content-Language: en-US``, plus an
 ``Idempotency-Key`` so a receiver can drop repeats when a send is retried.
-A send that still fails after bounded retries raises, which fails the job so
-it can be rerun.
+Each document has an outcome of its own: one that is refused after a bounded
+number of attempts stops no other. ``post_documents`` fails once all were
+tried; ``rcflow.sinks.outbox`` keeps what was refused for the next run.
 
 The transport is pluggable. ``RecordingTransport`` stores each request in a
 table instead of sending it, for replay, audits and tests.
@@ -18,12 +19,15 @@ import urllib.request
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rcflow.session import new_work_path
+
 CONTENT_TYPE = "application/json"
 CONTENT_LANGUAGE = "en-US"
 REQUEST_SCHEMA = (
     "url STRING, method STRING, content_type STRING, content_language STRING, "
     "content_length BIGINT, idempotency_key STRING, body STRING"
 )
+OUTCOME = "accepted BOOLEAN, attempts INT, error STRING"
 
 
 def request_headers(body: bytes, key: str) -> dict[str, str]:
@@ -35,6 +39,10 @@ def request_headers(body: bytes, key: str) -> dict[str, str]:
     }
 
 
+class DeliveryError(RuntimeError):
+    """Documents that the receiver has refused; all others were delivered."""
+
+
 class HttpTransport:
     """POST over the network with a timeout and bounded retries."""
 
@@ -43,25 +51,35 @@ class HttpTransport:
         self.retries = retries
         self.backoff_s = backoff_s
 
-    def deliver(self, requests: DataFrame) -> None:
-        """POST every ``(url, body, idempotency_key)`` row from the executors."""
-        send = self.send_partition
-        requests.foreachPartition(lambda rows: send((r[0], r[1], r[2]) for r in rows))
-
-    def send_partition(self, rows) -> None:
-        for url, body, key in rows:
-            data = body.encode("utf-8")
-            headers = request_headers(data, key)
-            for attempt in range(self.retries + 1):
-                try:
-                    req = urllib.request.Request(url, data=data, headers=headers, method="POST")
-                    with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
-                        resp.read()
-                    break
-                except Exception:
-                    if attempt == self.retries:
-                        raise
+    def send(self, url: str, data: bytes, headers: dict[str, str]) -> None:
+        """One request; raises when it is refused."""
+        request = urllib.request.Request(url, data=data, headers=headers, method="POST")
+        with urllib.request.urlopen(request, timeout=self.timeout_s) as answer:
+            answer.read()
+
+    def attempt(self, url: str, body: str, key: str) -> tuple[bool, int, str | None]:
+        """Sends a document until it is accepted or out of retries: whether it was, the attempts, and the last error."""
+        data = body.encode("utf-8")
+        for attempt in range(self.retries + 1):
+            try:
+                self.send(url, data, request_headers(data, key))
+                return True, attempt + 1, None
+            except Exception as e:
+                error = f"{type(e).__name__}: {e}"
+                if attempt < self.retries:
                     time.sleep(self.backoff_s * (2 ** attempt))
+        return False, self.retries + 1, error
+
+    def deliver(self, requests: DataFrame) -> DataFrame:
+        """``requests`` (with ``url, body, idempotency_key``) plus ``accepted, attempts, error``.
+
+        The executors send each document when its row is computed, so the
+        result must be written once and read from there.
+        """
+        # A plain function sees few documents at a time, and these may be large.
+        attempt = F.udf(self.attempt, OUTCOME).asNondeterministic()
+        tried = requests.withColumn("outcome", attempt("url", "body", "idempotency_key"))
+        return tried.select(*requests.columns, "outcome.*")
 
 
 class RecordingTransport:
@@ -82,9 +100,17 @@ class RecordingTransport:
         rows.write.mode("append").json(self.folder)
 
 
+def outcomes(transport, requests: DataFrame) -> DataFrame:
+    """Delivers ``requests``; those of a transport that reports no outcomes are all accepted."""
+    tried = transport.deliver(requests)
+    if tried is not None:
+        return tried
+    return requests.withColumns({"accepted": F.lit(True), "attempts": F.lit(1), "error": F.lit(None).cast("string")})
+
+
 def post_documents(docs: DataFrame, transport=None, url_col: str = "url", body_col: str = "body",
                    key_col: str | None = None) -> None:
-    """Deliver every ``(url, body)`` row; without a transport, by HTTP.
+    """Deliver every ``(url, body)`` row; without a transport, by HTTP. Raises at the end if any was refused.
 
     ``key_col`` names a column identifying each document (for example its
     batch and channel); without it the key is a hash of address and body, so
@@ -92,7 +118,14 @@ def post_documents(docs: DataFrame, transport=None, url_col: str = "url", body_c
     """
     url, body = F.col(url_col), F.col(body_col)
     key = F.col(key_col).cast("string") if key_col else F.sha2(F.concat_ws("\n", url, body), 256)
-    (transport or HttpTransport()).deliver(docs.select(url.alias("url"), body.alias("body"), key.alias("idempotency_key")))
+    requests = docs.select(url.alias("url"), body.alias("body"), key.alias("idempotency_key"))
+    tried = outcomes(transport or HttpTransport(), requests).select("idempotency_key", "accepted", "error")
+    stored = new_work_path(docs.sparkSession, "outcomes")
+    tried.write.parquet(stored)
+    refused = docs.sparkSession.read.schema(tried.schema).parquet(stored).where("not accepted")
+    n, error = refused.agg(F.count(F.lit(1)), F.first("error")).first()
+    if n:
+        raise DeliveryError(f"{n} documents were refused, one of them with {error}")
 
 
 def read_recorded_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The long-running programs: both readers and the ingest, on a folder or on Kafka.
 
-A program works in turns. Each turn reads what has come since the last one,
-from the checkpoint, and then reports the intervals that the clock has passed,
-idle ones included. A stopped program goes on where it was.
+Spark's triggers time them. A reader joins the log at its end, as it is when
+the reader first starts, and reports each interval once the clock has passed it, idle
+ones included. A stopped program goes on where it was.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from rcflow.sources.capture import read_capture_files
-from rcflow.sources.log import LOG_SCHEMA, kafka_tail_options, parse_topics, read_kafka
+from rcflow.sources.log import LOG_SCHEMA, kafka_tail_options, parse_topics, read_kafka, read_log
 from rcflow.streaming import ingest, readers
 
 KAFKA = "kafka://"
@@ -36,25 +37,14 @@ def log_stream(spark: SparkSession, source: str, topics: str | None = None, part
     return read_kafka(spark, source.removeprefix(KAFKA), topics, options=options)
 
 
-def _turns(turn, every_s: float, turns: int | None) -> None:
-    done = 0
-    while turns is None or done < turns:
-        began = time.time()
-        turn()
-        done += 1
-        if done != turns:
-            time.sleep(max(0.0, began + every_s - time.time()))
+def run_reader(spark: SparkSession, source: str, rs: readers.ReaderStream, every: str = "10 seconds") -> StreamingQuery:
+    """Start a reader that looks for records, and for intervals to close, every so often."""
+    rs.started_ms = rs.started_ms or int(time.time() * 1000)
+    readers.join_at_end(spark, rs, None if source.startswith(KAFKA) else read_log(spark, source))
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return readers.start(log_stream(spark, source, rs.topics, rs.partition), rs, {"processingTime": every}, ticks)
 
 
-def run_reader(spark: SparkSession, source: str, rs: readers.ReaderStream, every_s: float = 60, turns: int | None = None) -> None:
-    """Run a reader for ever, or for a number of turns."""
-    def turn():
-        readers.start(log_stream(spark, source, rs.topics, rs.partition), rs).awaitTermination()
-        readers.close_until(spark, rs, int(time.time() * 1000) - rs.lateness_ms)
-
-    _turns(turn, every_s, turns)
-
-
-def run_ingest(spark: SparkSession, captures: str, ist: ingest.IngestStream, every_s: float = 60, turns: int | None = None) -> None:
-    """Ingest capture files as they land in a folder, for ever or for a number of turns."""
-    _turns(lambda: ingest.start(read_capture_files(spark, captures, streaming=True), ist).awaitTermination(), every_s, turns)
+def run_ingest(spark: SparkSession, captures: str, ist: ingest.IngestStream, every: str = "10 seconds") -> StreamingQuery:
+    """Start the ingest of capture files as they land in a folder."""
+    return ingest.start(read_capture_files(spark, captures, streaming=True), ist, {"processingTime": every})

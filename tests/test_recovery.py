@@ -101,8 +101,8 @@ def test_http_retries_then_fails(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     monkeypatch.setattr(http.time, "sleep", lambda s: calls.append(s))
-    with pytest.raises(TimeoutError):
-        http.HttpTransport(timeout_s=2, retries=2, backoff_s=1).send_partition([("http://r.example/x", '{"é":1}', "k")])
+    tried = http.HttpTransport(timeout_s=2, retries=2, backoff_s=1).attempt("http://r.example/x", '{"é":1}', "k")
+    assert tried == (False, 3, "TimeoutError: slow receiver")
     assert [c for c in calls if not isinstance(c, tuple)] == [1, 2] and len(calls) == 5
     url, body, headers, timeout = calls[0]
     assert (url, json.loads(body), timeout) == ("http://r.example/x", {"é": 1}, 2)
