@@ -71,6 +71,11 @@ def number_field(doc: Column, path: str) -> Column:
     return F.when(is_number, F.try_variant_get(doc, path, "double"))
 
 
+def boolean_field(doc: Column, path: str) -> Column:
+    """The value at ``path`` when it is a JSON boolean, else NULL."""
+    return F.when(value_kind(doc, path) == "BOOLEAN", F.try_variant_get(doc, path, "boolean"))
+
+
 def boolean_true(doc: Column, path: str) -> Column:
     """True only when the value at ``path`` is the JSON boolean ``true``."""
     return F.coalesce(

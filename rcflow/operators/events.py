@@ -8,7 +8,7 @@ tens of bytes per record rather than the whole event text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +28,15 @@ def reader_events(
     with_json: bool = False,
     extra: Mapping[str, FieldFn] | None = None,
     on_error: str = "quarantine",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Accepted events of a reader profile, one row per record.
 
     Columns: ``topic, partition, offset, timestamp, type, modality,
     server_name`` plus ``batch_start`` (when ``interval`` is given),
     ``event_json`` (the event's JSON text, when ``with_json``) and one
-    column per ``extra`` field function of the parsed document.
+    column per ``extra`` field function of the parsed document, and the
+    log's columns in ``keep``.
 
     ``on_error="quarantine"`` (default) leaves rejected records out (see
     ``rcflow.plans.reports.quarantine`` to keep them); ``"fail"`` stops the
@@ -43,7 +45,7 @@ def reader_events(
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     need_doc = bool(extra)
-    df = log.select(*LOG_KEY, "timestamp", "value")
+    df = log.select(*LOG_KEY, "timestamp", "value", *keep)
     fields = reader_fields(df, profile, keep_doc=need_doc)
     if on_error == "fail":
         failure = F.raise_error(F.concat(F.lit("rejected record "), F.col("topic"), F.lit("/"),
@@ -51,7 +53,7 @@ def reader_events(
                                          F.col("offset").cast("string"), F.lit(": "), F.col("error")))
         fields = fields.withColumn("error", F.when(F.col("error").isNotNull(), failure.cast("string")))
     fields = fields.where(F.col("error").isNull())
-    cols = [*LOG_KEY, "timestamp", "type", "modality", "server_name"]
+    cols = [*LOG_KEY, "timestamp", "type", "modality", "server_name", *keep]
     extras = [fn(F.col("doc")).alias(name) for name, fn in (extra or {}).items()]
     if with_json:
         # An accepted value is exactly one strict JSON object, so its text is

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from rcflow.operators.counts import dimension_counts
 from rcflow.operators.events import reader_events
 from rcflow.operators.throttle import heartbeat_documents, offset_heartbeats
-from rcflow.plans.ingest import ingest_captures
+from rcflow.plans.ingest import EVENT_TIME, ingest_captures
 from rcflow.session import new_work_path
 from rcflow.sinks.http import post_documents, read_recorded_requests
 from rcflow.sinks.log import append_new_records, assign_log_positions, has_table, next_offsets, read_file_log, write_records
+from rcflow.sinks.outbox import Delivery, Outbox
 from rcflow.sources.log import LOG_KEY, read_log
 
 COUNT_COLUMNS = ["batch_start", "dimension", "key", "value"]
@@ -36,7 +37,7 @@ def write_topics(spark: SparkSession, records: DataFrame, path: str, partitions:
 
 
 def ingest_to_log(spark: SparkSession, lines: DataFrame, log_path: str, quarantine_path: str,
-                  clock_ms: int | None = None, partitions: int = 1) -> DataFrame:
+                  clock_ms: int | str | None = None, partitions: int = 1) -> DataFrame:
     """Ingest capture lines into the file log and quarantine; return the stored log records."""
     records, rejected = ingest_captures(lines, clock_ms)
     rejected.write.mode("append").parquet(quarantine_path)
@@ -113,7 +114,8 @@ def file_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_reader(spark: SparkSession, log: DataFrame, profile: str, out_path: str, endpoint: str | None = None,
-               transport=None, topics=None, interval: int | str = "1 hour", capacity: int | None = None) -> DataFrame:
+               transport=None, topics=None, interval: int | str = "1 hour", capacity: int | None = None,
+               by_key: bool = False) -> DataFrame:
     """Replay one reader end to end: documents, quarantine, capacity report, delivery.
 
     Writes ``documents/``, ``quarantine/`` and (with a capacity)
@@ -132,7 +134,7 @@ def run_reader(spark: SparkSession, log: DataFrame, profile: str, out_path: str,
     if capacity is not None:
         # What is over capacity is dropped before parsing, so it is not quarantined either.
         records, report = first_of_each_batch(records, interval, capacity)
-    docs, _ = reader_documents(spark, records, profile, None, interval, None, partition=None, span=span)
+    docs, _ = reader_documents(spark, records, profile, None, interval, None, partition=None, span=span, by_key=by_key)
     docs.write.mode("overwrite").parquet(f"{out_path}/documents")
     quarantine(records, profile).write.mode("overwrite").parquet(f"{out_path}/quarantine")
     if report is not None:
@@ -199,3 +201,22 @@ def publish(spark: SparkSession, docs: DataFrame, base: str, out_path: str, tran
     keyed = stored.withColumn("doc_key", F.concat_ws("|", F.date_format("batch_start", "yyyy-MM-dd'T'HH:mm:ss.SSS"), "url"))
     post_documents(keyed, transport, key_col="doc_key")
     return stored
+
+
+def feed_to_documents(spark: SparkSession, lines: DataFrame, out_path: str, endpoint: str, transport=None,
+                      interval: int | str = "1 hour") -> DataFrame:
+    """Captures replayed as if live: ingested by the time each message names, then read from the log and posted.
+
+    The log, both quarantines and the documents are stored under ``out_path``;
+    returns the direct reader's documents, whose events follow the order of ingest.
+    """
+    ingest_to_log(spark, lines, f"{out_path}/log", f"{out_path}/rejected-messages", EVENT_TIME)
+    return run_reader(spark, read_log(spark, f"{out_path}/log"), "direct", out_path, endpoint, transport, interval=interval, by_key=True)
+
+
+def send_channels(docs: DataFrame, base: str, outbox: Outbox) -> Delivery:
+    """Sends each batch's documents to their channels under ``base``, with all that earlier runs could not deliver."""
+    from rcflow.plans.readers import publish_channels
+
+    key = F.concat_ws("|", F.date_format("batch_start", "yyyy-MM-dd'T'HH:mm:ss.SSS"), "url")
+    return outbox.deliver(publish_channels(docs, base).withColumn("idempotency_key", key))

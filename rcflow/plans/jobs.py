@@ -326,6 +326,11 @@ def distinct_editors_daily(spark, tables):
     return P.distinct_editors_daily(_log(spark, tables))
 
 
+def editor_retention(spark, tables):
+    """Per day on which editors were first seen and each later day, how many of them were active."""
+    return P.editor_retention(_log(spark, tables))
+
+
 def log_action_counts(spark, tables):
     return P.log_action_counts(_log(spark, tables))
 
@@ -461,3 +466,28 @@ def hourly_volume_anomalies(spark, tables, baseline_days: int = 3, threshold: fl
 def sequence_restarts(spark, tables):
     """Numbering segments of the ingest writer's sequence keys: restarts, lost and repeated numbers."""
     return P.sequence_restarts(_log(spark, tables))
+
+
+def build_event_table(spark, tables, table_path: str | None = None, quarantine_path: str | None = None):
+    """Load the log into a typed table of events, partitioned by day; returns the table."""
+    from rcflow.plans.event_table import load_events, read_table
+
+    path = table_path or new_work_path(spark, "events")
+    load_events(spark, _log(spark, tables), path, quarantine_path or new_work_path(spark, "quarantine"))
+    return read_table(spark, path)
+
+
+def repair_rejected_records(spark, tables, out_path: str | None = None):
+    """Mend rejected records where the topic tells what they lack; repaired ones are stored as a log that readers can take."""
+    from rcflow.plans.repair import repair_log
+
+    return repair_log(spark, _log(spark, tables), _sites(spark, tables), out_path or new_work_path(spark, "repair"))
+
+
+def feed_to_documents(spark, tables, interval="1 hour", endpoint: str = "http://receiver.example/api", out_path: str | None = None,
+                      transport="record"):
+    """From capture lines to the direct reader's posted documents, by way of the log."""
+    from rcflow.plans import delivery as D
+
+    out_path = out_path or new_work_path(spark, "feed")
+    return D.feed_to_documents(spark, _lines(spark, tables), out_path, endpoint, _transport(transport, f"{out_path}/requests"), interval)

@@ -13,9 +13,9 @@ and the last non-empty one are all reported; idle ones carry count 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rcflow.functions.time import floor_time
@@ -28,13 +28,13 @@ from rcflow.sources.log import LOG_KEY, select_topics, topic_tail
 EMPTY_BODY = '{"count":0,"list":[]}'
 
 
-def data_documents(events: DataFrame, group: str = "batch_start") -> DataFrame:
-    """One ``data`` document per batch: ``{"count": n, "list": [events in arrival order]}``.
+def data_documents(events: DataFrame, group: str = "batch_start", order: Sequence[Column] = ()) -> DataFrame:
+    """One ``data`` document per batch: ``{"count": n, "list": [events in arrival order]}``, or first in another ``order``.
 
     A document is one row, so a batch's events must fit into one (2 GB);
     ``event_documents`` splits larger batches.
     """
-    items = F.sort_array(F.collect_list(F.struct("timestamp", "topic", "partition", "offset", "event_json")))
+    items = F.sort_array(F.collect_list(F.struct(*[c.alias(f"_{i}") for i, c in enumerate(order)], "timestamp", "topic", "partition", "offset", "event_json")))
     docs = events.groupBy(group).agg(F.count(F.lit(1)).alias("count"), items.alias("_items"))
     body = F.concat(
         F.lit('{"count":'), F.col("count").cast("string"), F.lit(',"list":['),
@@ -70,11 +70,13 @@ def reader_documents(
     capacity: int | None = None,
     partition: int | None = 0,
     span: tuple[int, int] | None = None,
+    by_key: bool = False,
 ) -> tuple[DataFrame, DataFrame | None]:
     """``(documents, cap_report)`` for one reader over the log.
 
     ``documents`` has ``batch_start, channel, count, body``; ``cap_report``
-    (with a capacity) has ``batch_start, records, kept, dropped``.
+    (with a capacity) has ``batch_start, records, kept, dropped``. ``by_key``
+    lists a batch's events by their records' numeric keys.
     """
     records = topic_tail(log, topics, None, partition) if partition is not None else select_topics(log, topics)
     if span is None:
@@ -89,10 +91,11 @@ def reader_documents(
 
     # Both branches below share the scan, parse and de-duplication exchange
     # (Spark reuses the identical exchange), so each value is parsed once.
-    events = reader_events(records, profile, interval, with_json=True)
+    events = reader_events(records, profile, interval, with_json=True, keep=["key"] if by_key else [])
     counts = dimension_counts(events, profile)
     key_docs = summary_documents(counts).withColumnRenamed("dimension", "channel")
-    docs = data_documents(events).unionByName(key_docs)
+    order = [F.col("key").try_cast("bigint")] if by_key else []
+    docs = data_documents(events, order=order).unionByName(key_docs)
 
     grid = interval_grid(spark, span[0], span[1] + 1, interval)
     cells = grid.select("batch_start", F.explode(F.array(*[F.lit(c) for c in ("data", "type", "modality", "language")])).alias("channel"))

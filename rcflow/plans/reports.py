@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rcflow.functions.family import modality_of
-from rcflow.functions.json import boolean_true, integer_field, number_field, string_field
+from rcflow.functions.json import boolean_field, boolean_true, integer_field, number_field, string_field
 from rcflow.functions.time import floor_time, utc_date, utc_hour_of_day
 from rcflow.operators.batching import cap_report, fill_channels, interval_grid
 from rcflow.operators.counts import counts_by_profile, dimension_counts
@@ -86,6 +86,32 @@ def distinct_editors_daily(log: DataFrame) -> DataFrame:
     )
 
 
+def editor_retention(log: DataFrame) -> DataFrame:
+    """Of the editors first seen on a day, how many are active on each later one: ``cohort_day, day, editors, active, share``.
+
+    An editor's days are bits of a few numbers, one for 64 days. Editors of
+    one cohort with the same bits are counted as one row before the bits are
+    read, so no editor is joined to days.
+    """
+    ev = reader_events(log, "summary", None, extra={"user": lambda d: string_field(d, "$.user"), "bot": lambda d: boolean_field(d, "$.bot")})
+    number = F.unix_date(utc_date(F.col("timestamp"))).cast("bigint")
+    days = ev.where(F.col("user").isNotNull() & ~F.col("bot")).select("user", number.alias("d"))
+    bits = days.groupBy("user", F.floor(F.col("d") / 64).alias("block")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(pmod(d, 64) as int))")).alias("bits"), F.min("d").alias("first"))
+    editors = bits.groupBy("user").agg(F.min("first").alias("cohort"), F.sort_array(F.collect_list(F.struct("block", "bits"))).alias("days"))
+    alike = editors.groupBy("cohort", "days").agg(F.count(F.lit(1)).alias("n")).select("cohort", "n", F.inline("days"))
+    set_bits = F.expr("filter(sequence(0, 63), i -> getbit(bits, i) = 1)")
+    active = (alike.select("cohort", "n", "block", F.explode(set_bits).alias("bit"))
+              .groupBy("cohort", (F.col("block") * 64 + F.col("bit")).alias("d")).agg(F.sum("n").alias("active")))
+    # From here on there are at most as many rows as pairs of days.
+    sizes = active.where("d = cohort").select("cohort", F.col("active").alias("editors"))
+    last = active.agg(F.max("d").alias("last"))
+    grid = sizes.join(F.broadcast(last)).withColumn("d", F.explode(F.sequence("cohort", "last")))
+    date = lambda c: F.date_from_unix_date(F.col(c).cast("int"))
+    return grid.join(active, ["cohort", "d"], "left").fillna(0, ["active"]).select(
+        date("cohort").alias("cohort_day"), date("d").alias("day"), "editors", "active", (F.col("active") / F.col("editors")).alias("share"))
+
+
 def log_action_counts(log: DataFrame) -> DataFrame:
     """Log events per day, log type and action."""
     ev = reader_events(log, "summary", None, extra={
