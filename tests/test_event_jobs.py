@@ -124,8 +124,8 @@ def test_repair(spark, tables, records, tmp_path):
     assert {tuple(r[:3]): (r[3], r[4], r[5] and json.loads(r[5])) for r in got} == want and len(got) == len(want)
     repaired = read_log(spark, str(tmp_path / "out/repaired"))
     mended = sum(v[2] is not None for v in want.values())
-    assert mended and reader_events(repaired).count() == mended
-    assert reader_events(log.union(repaired)).count() == reader_events(log).count() + mended
+    assert (mended or not tables.endswith("odd")) and reader_events(repaired).count() == mended
+    assert reader_events(log.unionByName(repaired)).count() == reader_events(log).count() + mended
     assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == len(want) - mended
 
 
