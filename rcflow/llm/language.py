@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from rcflow.llm.characters import code_points, gram_hashes, slices, sums
 from rcflow.llm.training import bounded_sample
+from rcflow.llm.words import spare_name
 
 #: Letters of each script: first and last code point. Letters of all scripts that are not named here are a class of their own.
 SCRIPT_RANGES = {
@@ -232,5 +233,6 @@ def detect_languages(docs: DataFrame, model: LanguageModel | None, text_col: str
         return pd.DataFrame([(lang, score, [dict(zip(("start", "end", "lang"), s)) for s in spans]) for lang, score, spans in rows],
                             columns=["lang_pred", "score", "spans"])
 
-    out = docs.withColumn("_found", detected(text_col))
-    return out.withColumns({c: F.col("_found")[c] for c in result.names}).drop("_found")
+    found = spare_name(docs, "_found")
+    out = docs.withColumn(found, detected(text_col))
+    return out.withColumns({c: F.col(found)[c] for c in result.names}).drop(found)

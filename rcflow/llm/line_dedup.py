@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rcflow.llm.words import SPACES, ascii_lower
+from rcflow.llm.words import SPACES, ascii_lower, spare_name
 
 
 def _lines(text: Column) -> Column:
@@ -43,6 +43,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, i
     becomes ``""``. A text that loses all its lines becomes ``""``. An empty
     table gives an empty table.
     """
+    own, gone, split = (spare_name(docs, n) for n in ("_row", "_gone", "_lines"))
     hashes = _line_hashes(F.col(text_col), min_chars)
     # Rows with one id are told apart by their text; equal rows share the same positions.
     row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
@@ -50,16 +51,16 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, i
               .where("line is not null")
               .groupBy("line").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= min_docs).select("line"))
-    dropped = (docs.select(row.alias("_row"), F.posexplode(hashes).alias("pos", "line"))
+    dropped = (docs.select(row.alias(own), F.posexplode(hashes).alias("pos", "line"))
                .where("line is not null")
                .join(shared, "line", "left_semi")
-               .groupBy("_row").agg(F.collect_set("pos").alias("_gone")))
-    lines = F.col("_lines")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
-    text = F.when(F.col("_gone").isNull(), F.coalesce(F.col(text_col), F.lit(""))).otherwise(
+               .groupBy(own).agg(F.collect_set("pos").alias(gone)))
+    lines = F.col(split)
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
+    text = F.when(F.col(gone).isNull(), F.coalesce(F.col(text_col), F.lit(""))).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    joined = docs.withColumn("_row", row).join(dropped, "_row", "left").withColumn("_lines", _lines(F.col(text_col)))
-    return (joined.withColumn("n_lines", F.size("_lines").cast("long"))
-            .withColumn("n_dropped", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
+    joined = docs.withColumn(own, row).join(dropped, own, "left").withColumn(split, _lines(F.col(text_col)))
+    return (joined.withColumn("n_lines", F.size(split).cast("long"))
+            .withColumn("n_dropped", F.coalesce(F.size(gone), F.lit(0)).cast("long"))
             .withColumn(text_col, text)
-            .drop("_row", "_gone", "_lines"))
+            .drop(own, gone, split))

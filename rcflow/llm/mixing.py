@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rcflow.llm.staging import staged
-from rcflow.llm.words import WORD, word_count
+from rcflow.llm.words import WORD, spare_name, word_count
 
 #: Documents in one range of keys on average: what the task that finds a source's cut has to sort.
 RANGE_DOCS = 4_000
@@ -97,20 +97,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     repeat an id share its key and are taken or cut alike. An empty table gives
     an empty table.
     """
+    own, mix = spare_name(docs, "_key"), spare_name(docs, "_mix")
     size = word_count(F.col(text_col))
     key = _key(id_col, seed)
     sized = staged(docs.select(F.col(source_col).alias("source"), key.alias("key"), size.alias("size")), "mix-sizes")
     # Once written, the table of sources has a known size, and is sent to the documents as long as it is small.
-    cuts = staged(_cuts(sized, weights, share, max_epochs), "mix-cuts").select(F.struct("*").alias("_mix"))
-    part = (F.when(F.col("_key") < F.col("_mix.cut_key"), F.col("size"))
-            .when(F.col("_key") == F.col("_mix.cut_key"), F.least("size", "_mix.cut_words")).otherwise(0))
-    return (docs.withColumn("_key", key).withColumn("size", size)
-            .join(cuts, F.col(source_col).eqNullSafe(F.col("_mix.source")))
-            .withColumn("source_size", F.col("_mix.source_size"))
-            .withColumn("target", F.col("_mix.target"))
-            .withColumn("passes", F.col("_mix.passes"))
+    cuts = staged(_cuts(sized, weights, share, max_epochs), "mix-cuts").select(F.struct("*").alias(mix))
+    part = (F.when(F.col(own) < F.col(f"{mix}.cut_key"), F.col("size"))
+            .when(F.col(own) == F.col(f"{mix}.cut_key"), F.least("size", f"{mix}.cut_words")).otherwise(0))
+    return (docs.withColumn(own, key).withColumn("size", size)
+            .join(cuts, F.col(source_col).eqNullSafe(F.col(f"{mix}.source")))
+            .withColumn("source_size", F.col(f"{mix}.source_size"))
+            .withColumn("target", F.col(f"{mix}.target"))
+            .withColumn("passes", F.col(f"{mix}.passes"))
             .withColumn("taken", F.col("passes") * F.col("size") + part)
-            .drop("_mix", "_key"))
+            .drop(mix, own))
 
 
 def repeated_texts(mixed: DataFrame, text_col: str = "text") -> DataFrame:
@@ -118,12 +119,13 @@ def repeated_texts(mixed: DataFrame, text_col: str = "text") -> DataFrame:
 
     Documents without words, which take nothing from a budget, stay once.
     """
+    copy = spare_name(mixed, "_copy")
     rest = F.col("taken") - F.col("passes") * F.col("size")
     copies = F.when(F.col("size") == 0, 1).otherwise(F.col("passes") + F.when(rest > 0, 1).otherwise(0))
     start = F.concat_ws("", F.slice(F.regexp_extract_all(text_col, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), 1,
                                     F.greatest(rest, F.lit(1)).cast("int")))
-    cut = (F.col("_copy") > F.col("passes")) & (rest > 0) & (rest < F.col("size"))
+    cut = (F.col(copy) > F.col("passes")) & (rest > 0) & (rest < F.col("size"))
     return (mixed.where(copies > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies.cast("long"))))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), copies.cast("long"))))
             .withColumn(text_col, F.when(cut, start).otherwise(F.col(text_col)))
-            .drop("_copy"))
+            .drop(copy))

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from rcflow.llm.characters import code_points, gram_hashes, slices, sums
 from rcflow.llm.training import fit_logistic
-from rcflow.llm.words import SPACES
+from rcflow.llm.words import SPACES, spare_name
 
 SYMBOLS = "#*$%&|<>"
 #: Words in the windows that are compared for repeats.
@@ -190,8 +190,9 @@ def judge_quality(docs: DataFrame, model: QualityModel | None, min_words: int =
             parts.append(pd.DataFrame(found.counts(), columns=COUNTS).assign(quality=model.probability(found) if model else None))
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=result.names)
 
-    out = docs.withColumn("_found", judged(text_col))
-    out = out.withColumns({c: F.col("_found")[c] for c in result.names}).drop("_found")
+    found = spare_name(docs, "_found")
+    out = docs.withColumn(found, judged(text_col))
+    out = out.withColumns({c: F.col(found)[c] for c in result.names}).drop(found)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return out.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("quality") >= threshold, F.lit(True)))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from rcflow.llm.staging import staged
 from rcflow.llm.training import fit_logistic
+from rcflow.llm.words import spare_name
 
 NEGATION = """not never no nobody none neither nor without cannot nicht kein keine keinen keinem keiner nie niemals niemand
     ohne weder ne pas jamais sans aucun aucune personne ni no nunca jamás sin nadie ningún ninguna tampoco""".split()
@@ -276,6 +277,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
         return pd.DataFrame({"score": [model.score(model.features(c)) for c in found],
                              "toxic_clauses": [[clause for clause, _ in c] for c in found]})
 
-    out = docs.withColumn("_found", scored(text_col))
-    return (out.withColumn("score", F.col("_found.score")).withColumn("toxic_clauses", F.col("_found.toxic_clauses"))
-            .withColumn("predicted", (F.col("score") >= threshold).cast("int")).drop("_found"))
+    found = spare_name(docs, "_found")
+    out = docs.withColumn(found, scored(text_col))
+    return (out.withColumn("score", F.col(found)["score"]).withColumn("toxic_clauses", F.col(found)["toxic_clauses"])
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")).drop(found))
