@@ -49,17 +49,22 @@ def _composite(pdf: pd.DataFrame, keys: list[str]) -> tuple[pd.DataFrame, np.nda
     in another group means the chain ends.
     """
     pdf = pdf.sort_values([*keys, "time"], kind="stable").reset_index(drop=True)
-    group = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy(dtype=np.int64)
+    group = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy(dtype=np.int64) if keys else np.zeros(len(pdf), np.int64)
     times = pdf["time"].to_numpy(dtype=np.int64)
     base = int(times.min()) if len(times) else 0
     return pdf, group, group * STRIDE + (times - base)
 
 
-def _next_index(comp: np.ndarray, group: np.ndarray, gap: int) -> np.ndarray:
-    nxt = np.searchsorted(comp, comp + gap, side="left")
-    n = len(comp)
-    same = nxt < n
-    same[same] = group[nxt[same]] == group[same]
+def _next_index(comp: np.ndarray, group: np.ndarray, gap: int, since: np.ndarray | None = None,
+                groups: np.ndarray | None = None) -> np.ndarray:
+    """The first row at least ``gap`` after each row (or after ``since``) in its group, -1 if there is none.
+
+    ``groups`` are those of the rows searched, where they are not those that search.
+    """
+    groups = group if groups is None else groups
+    nxt = np.searchsorted(comp, (comp if since is None else since) + gap, side="left")
+    same = nxt < len(comp)
+    same[same] = groups[nxt[same]] == group[same]
     return np.where(same, nxt, -1)
 
 
@@ -113,54 +118,43 @@ def _replay(keys: list[str], gap: int, bucket_ms: int, out_cols: list[str]):
     return fn
 
 
-def _in_order(pdf: pd.DataFrame, unit: str):
-    """The entries and exits of a table sorted by ``unit`` and entry, and where each unit begins."""
-    pdf = pdf.sort_values([unit, "entry"], kind="stable").reset_index(drop=True)
-    units = pdf[unit].to_numpy(dtype=np.int64)
-    bounds = np.flatnonzero(np.r_[True, units[1:] != units[:-1], True])
-    return pdf, pdf["entry"].to_numpy(dtype=np.int64), pdf["exit"].to_numpy(dtype=np.int64), bounds
-
+def _linked(pdf: pd.DataFrame, by: list[str], gap: int):
+    """Candidates of several units sorted by group and entry, and for each the one by which the gate goes on after its exit.
 
-def _each(by: list[str], fn):
-    """``fn`` for each ``by`` group of a pandas table that holds several."""
-    if not by:
-        return fn
-    return lambda pdf: pd.concat([fn(own) for _, own in pdf.groupby(by, sort=False, dropna=False)], ignore_index=True)
+    A unit's exit is its last emission, so the first candidate at least a gap
+    after it is the way into a later unit. One search finds it for all groups.
+    """
+    pdf = pdf.rename(columns={"entry": "time"})
+    pdf, group, comp = _composite(pdf, by)
+    later = comp + (pdf["exit"] - pdf["time"]).to_numpy(dtype=np.int64)
+    return pdf, group, comp, _next_index(comp, group, gap, later)
 
 
-def _span_exits(keys: list[str], gap: int, bucket_ms: int):
+def _span_exits(by: list[str], gap: int, bucket_ms: int):
     """For every possible way into a span of buckets, the last emission in it."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, entries, exits, bounds = _in_order(pdf, "_bucket")
-        lo = int(pdf["_origin"].iloc[0]) + int(pdf["_span"].iloc[0]) * SPAN_BUCKETS * bucket_ms
+        pdf, group, comp, nxt = _linked(pdf, by, gap)
+        times = pdf["time"].to_numpy(dtype=np.int64)
+        lo = pdf["_origin"].to_numpy(dtype=np.int64) + pdf["_span"].to_numpy(dtype=np.int64) * SPAN_BUCKETS * bucket_ms
         # The emission before the span is older than ``lo``, so the way in is an entry of its first gap or the next one.
-        starts = np.unique(entries)
-        starts = starts[: np.searchsorted(starts, lo + gap, side="left") + 1]
-        last = starts - gap
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            k = a + np.searchsorted(entries[a:b], last + gap, side="left")
-            last = np.where(k < b, exits[np.minimum(k, b - 1)], last)
-        out = pdf.loc[np.zeros(len(starts), dtype=int), [*keys, "_span", "_origin"]].reset_index(drop=True)
-        out["entry"], out["exit"] = starts, last
+        starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]] | np.r_[True, times[:-1] < (lo + gap)[:-1]])
+        last, _ = _follow(nxt, starts, len(pdf))
+        out = pdf.loc[starts, [*by, "_span", "_origin"]].reset_index(drop=True)
+        out["entry"], out["exit"] = times[starts], pdf["exit"].to_numpy()[last]
         return out
 
     return fn
 
 
-def _chain(keys: list[str], unit: str, gap: int, before: str):
+def _chain(by: list[str], unit: str, gap: int, before: str):
     """The entry by which the gate comes into each ``unit``, starting from the time in column ``before``."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, entries, exits, bounds = _in_order(pdf, unit)
-        last = int(pdf[before].iloc[0]) if len(pdf) else 0
-        picks = []
-        for lo, hi in zip(bounds[:-1], bounds[1:]):
-            k = lo + int(np.searchsorted(entries[lo:hi], last + gap, side="left"))
-            if k < hi:
-                picks.append(k)
-                last = int(exits[k])
-        out = pdf.loc[picks, [*keys, unit]].reset_index(drop=True)
-        out["_seed"] = entries[picks]
-        return out
+        pdf, group, comp, nxt = _linked(pdf, by, gap)
+        first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+        since = (pdf[before] - pdf["time"]).to_numpy(dtype=np.int64)[first]
+        starts = _next_index(comp, group[first], gap, comp[first] + since, group)
+        _, visited = _follow(nxt, starts[starts >= 0], len(pdf), collect=True)
+        return pdf.loc[np.unique(visited), [*by, unit, "time"]].rename(columns={"time": "_seed"})
 
     return fn
 
@@ -218,11 +212,11 @@ def throttle(
     shard = F.pmod(F.xxhash64(*by), F.lit(shards)).alias("_shard") if by else F.lit(0).alias("_shard")
     candidates = candidates.select("*", shard)
     spans = candidates.groupBy("_span", "_shard").applyInPandas(
-        _each(by, _span_exits(by, gap_ms, bucket_ms)), span_keys + ", _origin BIGINT, entry BIGINT, exit BIGINT")
+        _span_exits(by, gap_ms, bucket_ms), span_keys + ", _origin BIGINT, entry BIGINT, exit BIGINT")
     into_spans = spans.select("*", shard).groupBy("_shard").applyInPandas(
-        _each(by, _chain(by, "_span", gap_ms, "_origin")), span_keys + ", _seed BIGINT")
+        _chain(by, "_span", gap_ms, "_origin"), span_keys + ", _seed BIGINT")
     begun = candidates.join(into_spans.select(*by, "_span", (F.col("_seed") - gap_ms).alias("_last")), on=[*by, "_span"])
-    seed_df = begun.groupBy("_span", "_shard").applyInPandas(_each(by, _chain(by, "_bucket", gap_ms, "_last")), ddl(keys) + ", _seed BIGINT")
+    seed_df = begun.groupBy("_span", "_shard").applyInPandas(_chain(by, "_bucket", gap_ms, "_last"), ddl(keys) + ", _seed BIGINT")
     out_cols = [*by, "time", *ties]
     # One seed per emitting (group, bucket); adaptive execution broadcasts the
     # seed table when its measured size allows.
