@@ -15,8 +15,8 @@ _PIECES = re.compile(r"\s*\S+|\s+").findall
 _STOPS = ".,;:!?|"
 #: White space to Python, but ordinary signs to the tokenizers' own patterns.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
-#: Encoded words in each of the two halves of a worker's memory, about 80 MB a half.
-_KEPT_WORDS = 500_000
+#: Encoded words in each of the two halves of a worker's memory, about 16 MB a half.
+_KEPT_WORDS = 100_000
 #: Latin letters up to here have one lower case, wherever they stand.
 _LAST_LATIN = "\u024f"
 _PROBES = ("a", "Tokens", "of", "Wörter,", "ÉTÉ.", "naïve?!", "zzyzxq|")
