@@ -1,7 +1,8 @@
 """Jobs over a folder of tables: each takes ``(spark, tables, **params)``.
 
 ``tables`` is a folder holding ``change_log.parquet``, ``capture_lines.parquet``,
-``sites.parquet`` and ``consumer_offsets.parquet`` (or folders of those names).
+``sites.parquet``, ``consumer_offsets.parquet`` and ``web_archives.parquet`` (or
+folders of those names).
 Each job returns a lazy DataFrame; jobs that deliver or store results also
 write them to the given paths.
 """
@@ -19,9 +20,11 @@ from rcflow.operators.batching import cap_per_batch, tumble
 from rcflow.operators.documents import event_documents as _event_documents
 from rcflow.operators.documents import summary_documents as _summary_documents
 from rcflow.operators.events import events_by_profile, reader_events
+from rcflow.operators.field_profile import profile_event_fields as profile_fields
 from rcflow.operators.throttle import offset_heartbeats as _heartbeats
 from rcflow.operators.throttle import offset_heartbeats_per_topic as _heartbeats_per_topic
 from rcflow.operators.validate import ingest_fields, reader_fields
+from rcflow.operators.web_archives import audit_archives
 from rcflow.plans import ingest as I
 from rcflow.plans import readers as R
 from rcflow.plans import reports as P
@@ -55,6 +58,10 @@ def _sites(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/sites.parquet")
 
 
+def _archives(spark: SparkSession, tables: str) -> DataFrame:
+    return spark.read.parquet(f"{tables}/web_archives.parquet")
+
+
 def _offsets(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/consumer_offsets.parquet")
 
@@ -408,6 +415,16 @@ def approx_heavy_hitter_titles(spark, tables, support: float = 0.002):
     return K.heavy_hitter_titles(_log(spark, tables), support)
 
 
+def profile_event_fields(spark, tables):
+    """Which fields the events carry, by event type and JSON kind, how often and since when."""
+    return profile_fields(spark, _log(spark, tables))
+
+
+def web_archive_audit(spark, tables):
+    """Every record and every damaged stretch of the stored web archives, with its state."""
+    return audit_archives(_archives(spark, tables))
+
+
 # ---- storage and delivery ------------------------------------------------
 
 def write_topics(spark, tables, clock_ms: int | None = None, log_path: str | None = None):
