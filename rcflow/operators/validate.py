@@ -26,6 +26,7 @@ BAD_MODALITY = "bad_modality"
 BAD_SERVER_NAME = "bad_server_name"
 BAD_WIKI = "bad_wiki"
 EMPTY_WIKI = "empty_wiki"
+BAD_ID = "bad_id"
 
 
 def _check_profile(profile: str) -> None:

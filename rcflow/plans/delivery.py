@@ -15,7 +15,7 @@ from rcflow.operators.throttle import heartbeat_documents, offset_heartbeats
 from rcflow.plans.ingest import EVENT_TIME, ingest_captures
 from rcflow.session import new_work_path
 from rcflow.sinks.http import post_documents, read_recorded_requests
-from rcflow.sinks.log import append_new_records, assign_log_positions, has_table, next_offsets, read_file_log, write_records
+from rcflow.sinks.log import append_new_records, assign_log_positions, has_table, log_ends, write_records
 from rcflow.sinks.outbox import Delivery, Outbox
 from rcflow.sources.log import LOG_KEY, read_log
 
@@ -29,7 +29,7 @@ def write_topics(spark: SparkSession, records: DataFrame, path: str, partitions:
     the record time is the ingest time stamped on the record.
     """
     starts_path = new_work_path(spark, "next-offsets")
-    next_offsets(read_file_log(spark, path)).write.parquet(starts_path)
+    log_ends(spark, path).write.parquet(starts_path)
     placed = assign_log_positions(records, partitions, F.timestamp_millis(F.col("producer_time")),
                                   starts=spark.read.parquet(starts_path))
     write_records(placed, path)

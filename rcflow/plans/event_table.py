@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from rcflow.functions.json import boolean_field, epoch_seconds_field, integer_field, string_field
 from rcflow.functions.time import utc_date
-from rcflow.operators.validate import reader_fields
+from rcflow.operators.validate import BAD_ID, reader_fields
 from rcflow.session import new_work_path
 from rcflow.sinks.log import has_table
 from rcflow.sources.log import LOG_COLUMNS
 
-BAD_ID = "bad_id"
 EVENT_COLUMNS = ["event_uuid", "topic", "arrived_at", "event_time", "type", "modality", "namespace", "title", "user", "bot", "minor",
                  "old_length", "new_length", "old_revision", "new_revision"]
 #: Where an event's record lies; the least is the event's first.

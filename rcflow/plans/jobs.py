@@ -9,6 +9,8 @@ write them to the given paths.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +68,16 @@ def _offsets(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/consumer_offsets.parquet")
 
 
+def _stored_log(spark: SparkSession, tables: str, path: str | None) -> str:
+    """``path``, or that of a new file log with the records of the log's exports."""
+    from rcflow.plans.delivery import merge_exports
+
+    if path is None:
+        path = new_work_path(spark, "file-log")
+        merge_exports(spark, _log(spark, tables), path)
+    return path
+
+
 # ---- sources -------------------------------------------------------------
 
 def read_sse_capture(spark: SparkSession, tables: str) -> DataFrame:
@@ -475,6 +487,31 @@ def file_log_merge(spark, tables, log_path: str | None = None):
     return D.file_log(spark, path)
 
 
+def backfill_log_from_captures(spark, tables, clock_ms: int | None = None, log_path: str | None = None, quarantine_path: str | None = None):
+    """Append the captured events that the log lacks to a file log; one that isn't given is made from the log's exports."""
+    from rcflow.plans.backfill import backfill_log
+
+    return backfill_log(spark, _lines(spark, tables), _stored_log(spark, tables, log_path), quarantine_path or new_work_path(spark, "quarantine"),
+                        clock_ms)
+
+
+def expire_log_records(spark, tables, now_ms: int = FEED_END_MS, keep_days: float = 3, log_path: str | None = None):
+    """Delete records that are old and read by all from a file log; one that isn't given is made from the log's exports."""
+    from rcflow.plans.retention import expire_records
+
+    return expire_records(spark, _stored_log(spark, tables, log_path), _offsets(spark, tables),
+                          dt.datetime.fromtimestamp(now_ms / 1000, dt.timezone.utc), dt.timedelta(days=keep_days))
+
+
+def build_page_table(spark, tables, table_path: str | None = None):
+    """Load the log into a table of pages with their latest revision; returns the table."""
+    from rcflow.plans.page_table import load_pages, read_pages
+
+    path = table_path or new_work_path(spark, "pages")
+    load_pages(spark, _log(spark, tables), path)
+    return read_pages(spark, path)
+
+
 def hourly_volume_anomalies(spark, tables, baseline_days: int = 3, threshold: float = 3.0):
     """Hours whose per-family counts depart from the same hour on the preceding days."""
     return P.hourly_volume_anomalies(spark, _log(spark, tables), baseline_days, threshold)

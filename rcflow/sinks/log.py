@@ -16,6 +16,11 @@ from rcflow.session import new_work_path
 from rcflow.sources.log import LOG_COLUMNS, LOG_KEY, LOG_SCHEMA
 
 
+#: As stored, where ``start_offset`` is set only in marks: rows without an offset that tell where a partition
+#: starts since its older records were deleted.
+STORED_SCHEMA = LOG_SCHEMA + ", start_offset BIGINT"
+
+
 def next_offsets(log: DataFrame) -> DataFrame:
     """Per topic partition of a log, the offset its next record gets: ``topic, partition, next_offset``."""
     return log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
@@ -74,7 +79,15 @@ def read_file_log(spark: SparkSession, path: str) -> DataFrame:
     """The stored file log (empty with the log's schema when nothing is stored yet)."""
     if not has_table(spark, path):
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
+    return spark.read.schema(LOG_SCHEMA).parquet(path).where("offset is not null").select(*LOG_COLUMNS)
+
+
+def log_ends(spark: SparkSession, path: str) -> DataFrame:
+    """``next_offsets`` of the stored file log, also for partitions that have lost all their records."""
+    if not has_table(spark, path):
+        return next_offsets(read_file_log(spark, path))
+    stored = spark.read.schema(STORED_SCHEMA).parquet(path)
+    return stored.groupBy("topic", "partition").agg(F.greatest(F.max("offset") + 1, F.max("start_offset")).alias("next_offset"))
 
 
 def append_new_records(spark: SparkSession, exports: DataFrame, path: str) -> int:

@@ -27,7 +27,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     row groups is parsed by as few tasks, unless the session setting
     ``spark.rcflow.log.partitions`` names a number to deal its records out to.
     """
-    log = spark.read.schema(LOG_SCHEMA).parquet(path)
+    log = spark.read.schema(LOG_SCHEMA).parquet(path).where("offset is not null")  # rows without one are marks, see ``sinks.log``
     partitions = spark.conf.get("spark.rcflow.log.partitions", None)
     return log.repartition(int(partitions), *LOG_KEY) if partitions else log
 
