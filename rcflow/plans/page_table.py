@@ -67,10 +67,10 @@ def load_pages(spark: SparkSession, log: DataFrame, path: str) -> None:
         return
     known = _stored(spark, f"{path}/revisions", REVISION_SCHEMA, parts).groupBy("topic", "revision").agg(F.min("place").alias("known"))
     new = _firsts(changes.where("revision is not null")).join(known, ["topic", "revision"], "left").where("known is null or place < known")
-    _append(new.drop("known"), f"{path}/revisions")
+    _append(new.drop("known"), "revision", f"{path}/revisions")
     known = _stored(spark, f"{path}/deletions", DELETION_SCHEMA, parts).groupBy("topic", "title").agg(F.max("seconds").alias("known"))
     last = changes.where("revision is null").groupBy("part", "topic", "title").agg(F.max("seconds").alias("seconds"))
-    _append(last.join(known, ["topic", "title"], "left").where("known is null or seconds > known").drop("known"), f"{path}/deletions")
+    _append(last.join(known, ["topic", "title"], "left").where("known is null or seconds > known").drop("known"), "title", f"{path}/deletions")
 
     latest = F.max_by(F.struct("length", "editor", "seconds"), "revision").alias("latest")
     pages = _firsts(_stored(spark, f"{path}/revisions", REVISION_SCHEMA, parts)).groupBy("part", "topic", "title").agg(
@@ -83,8 +83,9 @@ def load_pages(spark: SparkSession, log: DataFrame, path: str) -> None:
         "part").parquet(f"{path}/pages")
 
 
-def _append(rows: DataFrame, path: str) -> None:
-    rows.repartitionByRange("part", "topic").write.mode("append").partitionBy("part").parquet(path)
+def _append(rows: DataFrame, key: str, path: str) -> None:
+    """Appends rows that ``key`` tells apart within a wiki, so that many tasks can write a large one."""
+    rows.repartitionByRange("part", "topic", key).write.mode("append").partitionBy("part").parquet(path)
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
