@@ -24,8 +24,9 @@ def ordered_position(
     partition_by: Sequence[str] = (),
     name: str = "position",
     start: int = 1,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Add ``name``: ``start`` plus the number of rows before this one in ``order``.
+    """Add ``name``: ``start`` plus the number of rows before this one in ``order``, or the sum of their ``weight``.
 
     ``buckets`` are columns of ``df`` that order rows coarsely and must be
     consistent with ``order`` (every row of an earlier bucket sorts first).
@@ -36,15 +37,19 @@ def ordered_position(
     # One non-nullable struct key, so the optimizer infers no extra filters
     # for the join and the two branches read the same scan exchange.
     keyed = df.withColumn("_okey", F.struct(*keys))
-    sizes = keyed.groupBy("_okey").agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    size = F.sum(weight) if weight else F.count(F.lit(1))
+    sizes = keyed.groupBy("_okey").agg(size.alias("_bucket_rows"))
     before = (Window.partitionBy(*[F.col("_okey")[c] for c in part])
               .orderBy(*[F.col("_okey")[c] for c in buckets])
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select("_okey", F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_bucket_first"))
     inside = Window.partitionBy("_okey").orderBy(*order)
+    earlier = F.row_number().over(inside) - 1
+    if weight:
+        earlier = F.coalesce(F.sum(weight).over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (
         keyed.join(offsets, on="_okey", how="inner")
-        .withColumn(name, F.col("_bucket_first") + F.row_number().over(inside) + F.lit(start - 1))
+        .withColumn(name, F.col("_bucket_first") + earlier + F.lit(start))
         .drop("_bucket_first", "_okey")
     )
 

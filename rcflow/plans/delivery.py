@@ -6,7 +6,7 @@ checkpoint folder) and returns what was stored, read back from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rcflow.operators.counts import dimension_counts
@@ -17,11 +17,17 @@ from rcflow.session import new_work_path
 from rcflow.sinks.http import post_documents, read_recorded_requests
 from rcflow.sinks.log import append_new_records, assign_log_positions, has_table, log_ends, write_records
 from rcflow.sinks.outbox import Delivery, Outbox
+from rcflow.sinks.parts import post_parts
 from rcflow.sources.log import LOG_KEY, read_log
 
 COUNT_COLUMNS = ["batch_start", "dimension", "key", "value"]
 
 
+def document_key(name: str) -> Column:
+    """What tells delivered documents apart: their batch, and their channel or address in ``name``."""
+    return F.concat_ws("|", F.date_format("batch_start", "yyyy-MM-dd'T'HH:mm:ss.SSS"), name)
+
+
 def write_topics(spark: SparkSession, records: DataFrame, path: str, partitions: int = 1) -> DataFrame:
     """Append routed records ``(topic, key, value, producer_time)`` to the file log at ``path``; read it back.
 
@@ -123,28 +129,70 @@ def run_reader(spark: SparkSession, log: DataFrame, profile: str, out_path: str,
     plus its channel name when an endpoint is given. Returns the stored
     documents.
     """
-    from rcflow.plans.readers import batch_span, channel_url, first_of_each_batch, reader_documents
+    from rcflow.plans.readers import channel_url, reader_documents
+
+    records, span = _reader_input(log, profile, out_path, topics, interval, capacity)
+    docs, _ = reader_documents(spark, records, profile, None, interval, None, partition=None, span=span, by_key=by_key)
+    docs.write.mode("overwrite").parquet(f"{out_path}/documents")
+    stored = spark.read.parquet(f"{out_path}/documents")
+    if endpoint:
+        keyed = stored.select(channel_url(endpoint, F.col("channel")).alias("url"), "body", document_key("channel").alias("doc_key"))
+        post_documents(keyed, transport, key_col="doc_key")
+    return stored
+
+
+def _reader_input(log: DataFrame, profile: str, out_path: str, topics, interval: int | str,
+                  capacity: int | None) -> tuple[DataFrame, tuple[int, int] | None]:
+    """The records that a reader reads and their span of batches; rejected and dropped ones are stored."""
+    from rcflow.plans.readers import batch_span, first_of_each_batch
     from rcflow.plans.reports import quarantine
     from rcflow.sources.log import select_topics
 
-    records, report = select_topics(log, topics), None
+    records = select_topics(log, topics)
     if profile == "summary":
         records = records.where(F.col("partition") == 0)
     span = batch_span(records, interval)
     if capacity is not None:
         # What is over capacity is dropped before parsing, so it is not quarantined either.
         records, report = first_of_each_batch(records, interval, capacity)
-    docs, _ = reader_documents(spark, records, profile, None, interval, None, partition=None, span=span, by_key=by_key)
-    docs.write.mode("overwrite").parquet(f"{out_path}/documents")
-    quarantine(records, profile).write.mode("overwrite").parquet(f"{out_path}/quarantine")
-    if report is not None:
         report.where(F.col("dropped") > 0).write.mode("overwrite").parquet(f"{out_path}/dropped")
-    stored = spark.read.parquet(f"{out_path}/documents")
+    quarantine(records, profile).write.mode("overwrite").parquet(f"{out_path}/quarantine")
+    return records, span
+
+
+def run_reader_in_parts(spark: SparkSession, log: DataFrame, profile: str, out_path: str, endpoint: str | None = None,
+                        transport=None, topics=None, interval: int | str = "1 hour", capacity: int | None = None,
+                        part_bytes: int = 4 << 20) -> DataFrame:
+    """``run_reader`` for intervals of any length: no document has to fit into a row or a task's memory.
+
+    Documents are stored in parts (``batch_start, channel, part, bytes, text``) under
+    ``out_path/parts`` and each is posted as one request. If some are refused,
+    ``resume_posting`` sends the rest. Returns the stored parts.
+    """
+    from rcflow.operators.batching import interval_grid
+    from rcflow.plans.readers import CHANNELS, EMPTY_BODY, reader_document_parts
+
+    path = f"{out_path}/parts"
+    records, span = _reader_input(log, profile, out_path, topics, interval, capacity)
+    sized = lambda parts: parts.select("batch_start", "channel", "part", F.octet_length("text").cast("bigint").alias("bytes"), "text")
+    sized(reader_document_parts(records, profile, interval, part_bytes)).write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    if span is not None:
+        cells = interval_grid(spark, span[0], span[1] + 1, interval).withColumn("channel", F.explode(F.array(*map(F.lit, CHANNELS))))
+        idle = cells.join(stored.select("batch_start", "channel"), ["batch_start", "channel"], "left_anti")
+        sized(idle.withColumns({"part": F.lit(0).cast("bigint"), "text": F.lit(EMPTY_BODY)})).write.mode("append").parquet(path)
     if endpoint:
-        keyed = stored.select(channel_url(endpoint, F.col("channel")).alias("url"), "body",
-                              F.concat_ws("|", F.date_format("batch_start", "yyyy-MM-dd'T'HH:mm:ss.SSS"), "channel").alias("doc_key"))
-        post_documents(keyed, transport, key_col="doc_key")
-    return stored
+        resume_posting(spark, out_path, endpoint, transport)
+    return spark.read.parquet(path)
+
+
+def resume_posting(spark: SparkSession, out_path: str, endpoint: str, transport=None) -> int:
+    """Posts the documents in parts at ``out_path`` that were not accepted yet; returns how many there were."""
+    from rcflow.plans.readers import channel_url
+
+    parts = spark.read.parquet(f"{out_path}/parts").withColumns(
+        {"url": channel_url(endpoint, F.col("channel")), "idempotency_key": document_key("channel")})
+    return post_parts(parts, f"{out_path}/delivered", transport)
 
 
 def resume_summary(spark: SparkSession, log: DataFrame, offsets: DataFrame, commits_path: str,
@@ -198,7 +246,7 @@ def publish(spark: SparkSession, docs: DataFrame, base: str, out_path: str, tran
 
     publish_channels(docs, base).write.mode("overwrite").parquet(f"{out_path}/published")
     stored = spark.read.parquet(f"{out_path}/published")
-    keyed = stored.withColumn("doc_key", F.concat_ws("|", F.date_format("batch_start", "yyyy-MM-dd'T'HH:mm:ss.SSS"), "url"))
+    keyed = stored.withColumn("doc_key", document_key("url"))
     post_documents(keyed, transport, key_col="doc_key")
     return stored
 
@@ -218,5 +266,4 @@ def send_channels(docs: DataFrame, base: str, outbox: Outbox) -> Delivery:
     """Sends each batch's documents to their channels under ``base``, with all that earlier runs could not deliver."""
     from rcflow.plans.readers import publish_channels
 
-    key = F.concat_ws("|", F.date_format("batch_start", "yyyy-MM-dd'T'HH:mm:ss.SSS"), "url")
-    return outbox.deliver(publish_channels(docs, base).withColumn("idempotency_key", key))
+    return outbox.deliver(publish_channels(docs, base).withColumn("idempotency_key", document_key("url")))

@@ -292,6 +292,17 @@ def direct_replay(spark: SparkSession, tables: str, topics=None, interval="1 hou
                       _transport(transport, f"{out_path}/requests"), topics, interval)
 
 
+def direct_documents_in_parts(spark: SparkSession, tables: str, topics=None, interval="1 day", part_bytes: int = 4 << 20,
+                              endpoint: str | None = "http://receiver.example/api", out_path: str | None = None,
+                              transport="record") -> DataFrame:
+    """Direct reader over long intervals, whose documents are stored and delivered in parts."""
+    from rcflow.plans.delivery import run_reader_in_parts
+
+    out_path = out_path or new_work_path(spark, "direct-parts")
+    return run_reader_in_parts(spark, _log(spark, tables), "direct", out_path, endpoint,
+                               _transport(transport, f"{out_path}/requests"), topics, interval, part_bytes=part_bytes)
+
+
 def publish_channels(spark: SparkSession, tables: str, base: str = "http://receiver.example/api",
                      out_path: str | None = None, transport="record") -> DataFrame:
     """Summary documents per batch addressed under ``base``, stored and delivered."""

@@ -21,18 +21,19 @@ from pyspark.sql import functions as F
 from rcflow.functions.time import floor_time
 from rcflow.operators.batching import cap_per_batch, interval_grid
 from rcflow.operators.counts import dimension_counts
-from rcflow.operators.documents import summary_documents
+from rcflow.operators.documents import document_parts, summary_documents
 from rcflow.operators.events import reader_events
 from rcflow.sources.log import LOG_KEY, select_topics, topic_tail
 
 EMPTY_BODY = '{"count":0,"list":[]}'
+CHANNELS = ("data", "type", "modality", "language")
 
 
 def data_documents(events: DataFrame, group: str = "batch_start", order: Sequence[Column] = ()) -> DataFrame:
     """One ``data`` document per batch: ``{"count": n, "list": [events in arrival order]}``, or first in another ``order``.
 
     A document is one row, so a batch's events must fit into one (2 GB);
-    ``event_documents`` splits larger batches.
+    ``reader_document_parts`` builds larger ones, ``event_documents`` splits them.
     """
     items = F.sort_array(F.collect_list(F.struct(*[c.alias(f"_{i}") for i, c in enumerate(order)], "timestamp", "topic", "partition", "offset", "event_json")))
     docs = events.groupBy(group).agg(F.count(F.lit(1)).alias("count"), items.alias("_items"))
@@ -98,7 +99,7 @@ def reader_documents(
     docs = data_documents(events, order=order).unionByName(key_docs)
 
     grid = interval_grid(spark, span[0], span[1] + 1, interval)
-    cells = grid.select("batch_start", F.explode(F.array(*[F.lit(c) for c in ("data", "type", "modality", "language")])).alias("channel"))
+    cells = grid.select("batch_start", F.explode(F.array(*[F.lit(c) for c in CHANNELS])).alias("channel"))
     out = cells.join(docs, on=["batch_start", "channel"], how="left").select(
         "batch_start",
         "channel",
@@ -108,6 +109,18 @@ def reader_documents(
     return out, report
 
 
+def reader_document_parts(records: DataFrame, profile: str, interval: int | str = "1 hour", part_bytes: int = 4 << 20) -> DataFrame:
+    """The documents of all batches with events as ``batch_start, channel, part, text`` (see ``document_parts``).
+
+    ``records`` are those that the reader reads. Its counters are small documents of one part.
+    """
+    events = reader_events(records, profile, interval, with_json=True)
+    data = document_parts(events, part_bytes).withColumn("channel", F.lit("data"))
+    keys = summary_documents(dimension_counts(events, profile)).select(
+        "batch_start", F.col("dimension").alias("channel"), F.lit(0).cast("bigint").alias("part"), F.col("body").alias("text"))
+    return keys.unionByName(data)
+
+
 def summary_replay(spark: SparkSession, log: DataFrame, topics=None, interval: int | str = "1 hour",
                    capacity: int | None = None) -> DataFrame:
     """Summary reader documents per batch (partition 0, optional capacity)."""

@@ -9,13 +9,19 @@ tried; ``rcflow.sinks.outbox`` keeps what was refused for the next run.
 
 The transport is pluggable. ``RecordingTransport`` stores each request in a
 table instead of sending it, for replay, audits and tests.
+
+Documents that are larger than a row are given in parts, which
+``rcflow.sinks.parts`` sends one after the other in a single request.
 """
 
 from __future__ import annotations
 
+import itertools
 import time
 import urllib.request
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +36,10 @@ REQUEST_SCHEMA = (
 OUTCOME = "accepted BOOLEAN, attempts INT, error STRING"
 
 
-def request_headers(body: bytes, key: str) -> dict[str, str]:
+def request_headers(length: int, key: str) -> dict[str, str]:
     return {
         "Content-Type": CONTENT_TYPE,
-        "Content-Length": str(len(body)),
+        "Content-Length": str(length),
         "Content-Language": CONTENT_LANGUAGE,
         "Idempotency-Key": key,
     }
@@ -51,8 +57,8 @@ class HttpTransport:
         self.retries = retries
         self.backoff_s = backoff_s
 
-    def send(self, url: str, data: bytes, headers: dict[str, str]) -> None:
-        """One request; raises when it is refused."""
+    def send(self, url: str, data: bytes | Iterable[bytes], headers: dict[str, str]) -> None:
+        """One request, whose body may come in pieces; raises when it is refused."""
         request = urllib.request.Request(url, data=data, headers=headers, method="POST")
         with urllib.request.urlopen(request, timeout=self.timeout_s) as answer:
             answer.read()
@@ -62,7 +68,7 @@ class HttpTransport:
         data = body.encode("utf-8")
         for attempt in range(self.retries + 1):
             try:
-                self.send(url, data, request_headers(data, key))
+                self.send(url, data, request_headers(len(data), key))
                 return True, attempt + 1, None
             except Exception as e:
                 error = f"{type(e).__name__}: {e}"
@@ -81,6 +87,27 @@ class HttpTransport:
         tried = requests.withColumn("outcome", attempt("url", "body", "idempotency_key"))
         return tried.select(*requests.columns, "outcome.*")
 
+    def deliver_parts(self, parts: DataFrame) -> DataFrame:
+        """Sends each document of ``parts`` (see ``rcflow.sinks.parts``) once: ``idempotency_key, accepted, error``.
+
+        A task holds a batch of parts at a time, not the document.
+        """
+        columns = ["idempotency_key", "url", "content_length", F.col("text").cast("binary").alias("text")]
+        in_order = parts.repartition("idempotency_key").sortWithinPartitions("idempotency_key", F.col("part").asc_nulls_first())
+        return in_order.select(*columns).mapInArrow(self._send_parts, "idempotency_key STRING, accepted BOOLEAN, error STRING")
+
+    def _send_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for key, document in itertools.groupby(rows, lambda row: row[0].as_py()):
+            _, url, length, _ = next(document)
+            error = None
+            try:
+                self.send(url.as_py(), (text.as_py() for *_, text in document), request_headers(length.as_py(), key))
+            except Exception as e:
+                error = f"{type(e).__name__}: {e}"
+            yield pa.record_batch([pa.array([key]), pa.array([error is None]), pa.array([error], pa.string())],
+                                  names=["idempotency_key", "accepted", "error"])
+
 
 class RecordingTransport:
     """Store each request as a row of the JSON table at ``folder`` instead of sending it.
@@ -89,9 +116,15 @@ class RecordingTransport:
     idempotency key.
     """
 
+    retries, backoff_s = 0, 0.0
+
     def __init__(self, folder: str):
         self.folder = folder
 
+    def deliver_parts(self, parts: DataFrame) -> DataFrame:
+        parts.write.mode("append").json(self.folder)
+        return parts.where("part is null").select("idempotency_key", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("error"))
+
     def deliver(self, requests: DataFrame) -> None:
         rows = requests.select(
             "url", F.lit("POST").alias("method"), F.lit(CONTENT_TYPE).alias("content_type"),
