@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from rcflow.plans import jobs
 from rcflow.plans.delivery import resume_posting, run_reader_in_parts
 from rcflow.plans.readers import reader_documents
 from rcflow.sinks.http import DeliveryError, HttpTransport, RecordingTransport
@@ -85,3 +86,10 @@ def test_capacity_and_records_of_requests(spark, tmp_path):
 
 def test_empty_log(spark, tmp_path):
     assert run_reader_in_parts(spark, log_rows(spark, []), "direct", str(tmp_path), URL, receiver(tmp_path)).isEmpty()
+
+
+def test_job_gives_the_replayed_documents(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    expected = {(r.batch_start, r.channel): r.body for r in jobs.direct_replay(spark, tables, interval="1 day", endpoint=None).collect()}
+    parts = jobs.direct_documents_in_parts(spark, tables, part_bytes=50_000, endpoint=None)
+    assert bodies(parts) == expected and parts.where("channel = 'data' and part > 1").count() > 1
