@@ -3,8 +3,10 @@ import json
 from pyspark.sql import functions as F
 
 from rows import log_rows
+from rcflow.plans.delivery import file_log
 from rcflow.sinks.http import RecordingTransport, post_documents, read_recorded_requests
 from rcflow.sinks.log import append_new_records, read_file_log
+from rcflow.sources.log import LOG_COLUMNS
 
 
 def test_recording_transport(spark, tmp_path):
@@ -32,6 +34,11 @@ def test_log_merge_is_idempotent(spark, tmp_path):
     assert json.loads(stored.where((F.col("topic") == "b") & (F.col("offset") == 1)).first()["value"]) == {"x": 2}
 
 
+def test_merged_log_of_an_empty_folder_is_empty(spark, tmp_path):
+    stored = file_log(spark, str(tmp_path / "none"))
+    assert stored.columns == LOG_COLUMNS and stored.isEmpty()
+
+
 def test_kafka_tail_options():
     from rcflow.sources.log import kafka_tail_options
 
