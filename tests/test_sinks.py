@@ -3,6 +3,7 @@ import json
 from pyspark.sql import functions as F
 
 from rows import log_rows
+from rcflow.plans import jobs
 from rcflow.plans.delivery import file_log
 from rcflow.sinks.http import RecordingTransport, post_documents, read_recorded_requests
 from rcflow.sinks.log import append_new_records, read_file_log
@@ -39,6 +40,14 @@ def test_merged_log_of_an_empty_folder_is_empty(spark, tmp_path):
     assert stored.columns == LOG_COLUMNS and stored.isEmpty()
 
 
+def test_exports_merged_twice_are_stored_once(spark, tmp_path):
+    rows = [("a", 0, 0, 1000, '{"x":1}'), ("a", 0, 0, 1000, '{"x":1}'), ("a", 0, 1, 2000, None), ("b", 1, 0, 3000, "[1]")]
+    log_rows(spark, rows).write.parquet(str(tmp_path / "change_log.parquet"))
+    stored = jobs.file_log_merge(spark, str(tmp_path))
+    assert sorted(stored.select("topic", "partition", "offset", "value").collect()) == [
+        ("a", 0, 0, '{"x":1}'), ("a", 0, 1, None), ("b", 1, 0, "[1]")]
+
+
 def test_kafka_tail_options():
     from rcflow.sources.log import kafka_tail_options
 
