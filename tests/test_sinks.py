@@ -15,6 +15,7 @@ def test_recording_transport(spark, tmp_path):
                                  "url string, body string")
     post_documents(docs, RecordingTransport(str(tmp_path / "req")))
     post_documents(docs.limit(1), RecordingTransport(str(tmp_path / "req")))  # a repeated send
+    assert not list((tmp_path / "req").glob("*.json")) and list((tmp_path / "req").glob("*.json.gz"))
     got = {r["body"]: r for r in read_recorded_requests(spark, str(tmp_path / "req")).collect()}
     assert len(got) == 2
     r = got['{"time":1,"offset":2,"topic":"é"}']
