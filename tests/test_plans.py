@@ -5,6 +5,7 @@ import json
 from rows import log_rows
 from rcflow.operators.counts import dimension_counts
 from rcflow.operators.events import reader_events
+from rcflow.plans.readers import reader_documents
 from rcflow.sources.log import read_log, topic_tail
 
 
@@ -140,3 +141,13 @@ def test_both_profiles_share_one_scan(spark, tmp_path):
     log = spark.read.parquet(f"{tmp_path}/change_log.parquet")
     for df in (jobs.count_distinct_keys(spark, str(tmp_path)), profile_language_diff(log)):
         assert df._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_documents_are_dealt_out_once(spark):
+    doc = json.dumps({"type": "edit", "modality": "wikidata"})
+    log = log_rows(spark, [("enwiki", 0, i, 1000 * i, doc) for i in range(20)])
+    docs, _ = reader_documents(spark, log, "direct", partition=None)
+    # Events move once, to the task of their batch; what else moves are grids and counters.
+    exchanges = [line for line in _plan(docs).splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 5 and not any("event_json" in line for line in exchanges)
+    assert docs.where("channel = 'data'").first()["count"] == 20
