@@ -7,7 +7,7 @@ moves the event to that record's day. Only days that a load changes are written
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rcflow.functions.json import boolean_field, epoch_seconds_field, integer_field, string_field
@@ -50,12 +50,9 @@ def _place(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(prefix + c).alias(c) for c in _PLACE])
 
 
-def _store(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Replaces the days that ``rows`` have; written apart first, since they come from the table itself."""
-    staged = new_work_path(spark, "event-days")
-    rows.write.parquet(staged)
-    rows = spark.read.schema(rows.schema).parquet(staged).repartitionByRange("day", "event_uuid")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+def _store(rows: DataFrame, path: str) -> None:
+    """Replaces the days that ``rows`` have, which must not be read from the table; a large day is dealt out to many tasks."""
+    rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
 def load_events(spark: SparkSession, log: DataFrame, path: str, quarantine_path: str) -> int:
@@ -71,9 +68,12 @@ def load_events(spark: SparkSession, log: DataFrame, path: str, quarantine_path:
     typed = spark.read.schema(typed.schema).parquet(parsed)
     _quarantine(spark, typed.where("error is not null"), quarantine_path)
     columns = [c.split()[0] for c in TABLE_SCHEMA.split(", ")]
-    firsts = typed.where("error is null").groupBy("event_uuid").agg(F.min_by(F.struct(*columns), _place()).alias("row")).select("row.*")
+    # An event's first record is the one with none before it.
+    in_order = Window.partitionBy("event_uuid").orderBy(*_PLACE)
+    firsts = typed.where("error is null").select(*columns, F.lag("moved").over(in_order).alias("earlier"))
+    firsts = firsts.where("earlier is null").drop("earlier")
     if not has_table(spark, path):
-        _store(spark, firsts, path)
+        _store(firsts, path)
         return read_table(spark, path).count()
     staged = new_work_path(spark, "first-events")
     firsts.write.parquet(staged)
@@ -95,7 +95,10 @@ def load_events(spark: SparkSession, log: DataFrame, path: str, quarantine_path:
         touched = stored.where(F.col("day").isin(days)).withColumn("place", _place())
         left = gone.select("event_uuid", "place", F.lit(True).alias("leaves"))
         kept = touched.join(left, ["event_uuid", "place"], "left").withColumn("moved", F.col("moved") | F.coalesce("leaves", F.lit(False)))
-        _store(spark, kept.select(*columns).unionByName(new.select(*columns)), path)
+        # Written apart first, since they come from the table itself.
+        staged = new_work_path(spark, "event-days")
+        kept.select(*columns).unionByName(new.select(*columns)).write.parquet(staged)
+        _store(spark.read.schema(TABLE_SCHEMA).parquet(staged), path)
     return new.count()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import brute as B
 from rcflow.operators.events import reader_events
-from rcflow.plans import jobs
+from rcflow.plans import event_table, jobs
 from rcflow.plans.event_table import EVENT_COLUMNS, load_events, read_table
 from rcflow.plans.repair import repair_log
 from rcflow.sources.log import read_log
@@ -178,3 +178,13 @@ def test_feed_to_documents(spark, tables):
             key = (d["server_name"][:2] if own else d["modality"]) if r.channel == "language" else d[r.channel]
             counts[key] += own
         assert [(x["key"], x["value"]) for x in body["list"]] == sorted(counts.items()) and r["count"] == len(counts)
+
+
+def test_first_load_writes_events_once(spark, tmp_path, monkeypatch):
+    staged = []
+    monkeypatch.setattr(event_table, "new_work_path", lambda _, name: staged.append(name) or str(tmp_path / f"{name}-{len(staged)}"))
+    value = json.dumps({"type": "edit", "modality": "wikidata", "meta": {"id": "e1"}})
+    log = log_rows(spark, [("wikidatawiki", 0, 1, 2000, value), ("wikidatawiki", 0, 0, 1000, value)])
+    assert load_events(spark, log, str(tmp_path / "events"), str(tmp_path / "rejected")) == 1
+    assert staged == ["typed-events"]
+    assert read_table(spark, str(tmp_path / "events")).first()["arrived_at"].second == 1
