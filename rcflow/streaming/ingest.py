@@ -69,7 +69,10 @@ def _micro_batch(ist: IngestStream):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged = new_work_path(spark, "messages")
-        validated_messages(number_lines(batch)).write.parquet(staged)
+        msgs = validated_messages(number_lines(batch))
+        # Accepted messages are kept parsed, rejected ones as text.
+        msgs = msgs.select("capture_file", "message_line", "doc", "wiki", "error", F.when(F.col("error").isNotNull(), F.col("data")).alias("data"))
+        msgs.write.parquet(staged)
         msgs = spark.read.parquet(staged)
         before = snapshots.before(spark, batch_id)
         before = before if before is not None else spark.createDataFrame([], NEXT_SCHEMA)
