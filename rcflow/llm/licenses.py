@@ -22,7 +22,7 @@ from rcflow.llm.words import ascii_lower
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Words on either side of a keyword in which a rule may match.
-_AROUND = 16
+_AROUND = 17
 
 #: Phrases that name a family of licences, in words.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
