@@ -151,3 +151,27 @@ def test_documents_are_dealt_out_once(spark):
     exchanges = [line for line in _plan(docs).splitlines() if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 5 and not any("event_json" in line for line in exchanges)
     assert docs.where("channel = 'data'").first()["count"] == 20
+
+
+def test_late_events_are_sorted_in_bounded_parts(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from rcflow.operators import sessions
+
+    monkeypatch.setattr(sessions, "SORTED_ROWS", 50)
+    events = spark.range(2000).select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds(F.col("id") / 2).alias("timestamp"), (F.col("id") * 7919 % 9000).cast("double").alias("et"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, -1)  # as for a log that is too large to be sent to all tasks
+    try:
+        parts = sessions.flag_late(events, 3600, n_rows=2000)
+        rows = parts.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert len({r.task for r in rows}) > 30
+    greatest, late = float("-inf"), {}
+    for r in sorted(rows, key=lambda r: r.offset):
+        late[r.offset] = r.et < greatest - 3600
+        greatest = max(greatest, r.et)
+    assert {r.offset: r.late for r in rows} == late
