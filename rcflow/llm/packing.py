@@ -103,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = text_encoder(tokenizer)
-        encoded = ((doc, encoder.ids(text) + end) for batch in batches for doc, text in zip(batch["id"].array, batch["text"]))
+        encoded = ((doc, ids + end) for batch in batches for doc, ids in zip(batch["id"].array, encoder.each(batch["text"])))
         number, rows, size = TaskContext.get().partitionId() * _TASK_SEQUENCES, [], 0
         table = lambda: pd.DataFrame(rows, columns=schema.names).astype({id_col: "object"})
         for sequence in sequences(encoded, length):

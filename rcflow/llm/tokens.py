@@ -4,21 +4,33 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: A run of white space with the word after it, or white space at the end.
 _PIECES = re.compile(r"\s*\S+|\s+").findall
-#: Signs that a word may end with and still be one word to the vocabulary.
-_STOPS = ".,;:!?|"
+_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+#: Finds white space other than single spaces and line feeds between words.
+_ODD_SPACE = f"[ \n](?:[ \n]|\\z)|[{_SPACE.replace(' ', '').replace('\n', '')}]"
+#: Stands between the pieces of a text that are looked up.
+CUT = "\x1f"
+#: Characters of text whose pieces are looked up at once.
+_AT_ONCE = 1 << 21
+#: Signs after a word that the tokenizers always cut off from it.
+_STOPS = string.punctuation
 #: White space to Python, but ordinary signs to the tokenizers' own patterns.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 #: Encoded words in each of the two halves of a worker's memory, about 16 MB a half.
 _KEPT_WORDS = 100_000
-#: Latin letters up to here have one lower case, wherever they stand.
-_LAST_LATIN = "\u024f"
+#: Finds words of Latin letters alone that have one lower case, wherever they stand.
+_LATIN = re.compile(f"[{''.join(c for c in map(chr, range(0x250)) if c.isalpha() and c != 'İ')}]+").fullmatch
 _PROBES = ("a", "Tokens", "of", "Wörter,", "ÉTÉ.", "naïve?!", "zzyzxq|")
 
 
@@ -37,7 +49,7 @@ def _packed(ids: list[int]) -> bytes:
     return _FORMATS[n](*ids) if n < 32 else struct.pack(f"<{n}I", *ids)
 
 
-class _Words(dict):
+class Words(dict):
     """Ids of words, each found when it is first asked for."""
 
     def __init__(self, find, old: dict[str, bytes] | None = None):
@@ -47,9 +59,41 @@ class _Words(dict):
         found = self[word] = self._old.get(word) or self._find(word)
         return found
 
+    def renewed(self, most: int) -> Words:
+        """These words, or once there are more than ``most`` an empty table that takes over those still asked for."""
+        if len(self) <= most:
+            return self
+        self._old = {}
+        return Words(self._find, self)
 
-class _OddSpace(Exception):
-    """A text has other white space than single spaces and line feeds between its words."""
+
+def oddly_spaced(texts: list[str]) -> list[bool]:
+    """Which texts have white space other than single spaces and line feeds between words."""
+    return pc.match_substring_regex(pa.array(texts, pa.large_string()), _ODD_SPACE).to_pylist()
+
+
+def joined_ids(texts: list[str], known: Words) -> list[bytes]:
+    """The ids of texts whose pieces are set apart by ``CUT``; each distinct piece is looked up once."""
+    pieces = pc.split_pattern(pa.array(texts, pa.large_string()), CUT)
+    each = pieces.flatten().dictionary_encode()
+    found = pa.array(list(map(known.__getitem__, each.dictionary.to_pylist())), pa.large_binary()).take(each.indices)
+    _, ends, ids = found.buffers()
+    at = np.frombuffer(ends, np.int64)[pieces.offsets.to_numpy()].tolist()
+    raw = memoryview(ids or b"")
+    return [bytes(raw[i:j]) for i, j in zip(at, at[1:])]
+
+
+def in_parts(texts: Iterable[str | None], most: int = _AT_ONCE) -> Iterator[list[str | None]]:
+    """The texts in lists, each of which ends with the text that brings it to ``most`` characters."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text or "")
+        if size >= most:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
 
 
 class TextEncoder:
@@ -71,8 +115,8 @@ class TextEncoder:
         self._special = () if plain else tuple(t.content for t in added)
         self._merge, self._letters = self._tokenizer.model.tokenize, byte_letters()
         self._space = self._letters[ord(" ")]
-        self._stops = _Words(self._whole)
-        self._known, self._spaced = _Words(self._word), _Words(self._after_space)
+        self._stops = Words(self._whole)
+        self._known = Words(self._word)
         self._lowers = self._whole("A") == self._whole("a")
         drops_space = self._whole(" a") == self._whole("a") == self._whole("\na\n")
         self._drops_space = drops_space
@@ -89,62 +133,46 @@ class TextEncoder:
 
     def _word(self, piece: str) -> bytes:
         """The ids of a word with the white space before it."""
-        word = piece[1:] if piece[0] == " " else piece
         if not self._merges:
             return self._whole(piece)
-        if word.isalpha() and word.isascii() and (not self._lowers or word.islower()):
-            return _packed([t.id for t in self._merge(word if word is piece else self._space + word)])
-        if piece[0] == "\n" and piece[1:2].isalpha():
+        if piece[:1] == "\n" and piece[1:2].isalpha():
             return self._stops["\n"] + self._known[piece[1:]]
         word = piece.rstrip(_STOPS)
-        letters = word[1:] if word[:1] == " " else word
-        if not letters.isalpha() or not letters.isascii() and (max(letters) > _LAST_LATIN or "İ" in letters):
+        if not _LATIN(word, word[:1] == " "):
             return self._whole(piece)
         if self._lowers:
             word = word.lower()
         if word != piece:  # the same word may be known without stops or in lower case
             return self._known[word] + (self._stops[piece[len(word):]] if len(word) < len(piece) else b"")
-        return _packed([t.id for t in self._merge(word.encode().decode("latin-1").translate(self._letters))])
-
-    def _after_space(self, word: str) -> bytes:
-        """The ids of a space and ``word``."""
-        if word.isalpha():
-            return self._word(" " + word)
-        if word.split() != [word]:
-            raise _OddSpace
-        core = word.rstrip(_STOPS)
-        if core != word and core.isalpha() and self._merges:
-            return self._spaced[core] + self._stops[word[len(core):]]
-        return self._word(" " + word)
-
-    def _lines(self, text: str) -> bytes:
-        """The ids of a text whose words are set apart by single spaces and line feeds."""
-        known, spaced, parts = self._known, self._spaced.__getitem__, []
-        for line in text.split("\n"):
-            words = line.split(" ")
-            if not words[0] or words[0].split() != words[:1]:
-                raise _OddSpace
-            parts.append(known[words[0]])
-            parts.append(b"".join(map(spaced, words[1:])))
-            parts.append(self._stops["\n"])
-        return b"".join(parts[:-1])
+        return self._merged(word)
+
+    def _merged(self, word: str) -> bytes:
+        """The ids of a word of letters, with a space before it or none."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self._letters)
+        elif word[0] == " ":
+            word = self._space + word[1:]
+        return _packed([t.id for t in self._merge(word)])
+
+    def _cut(self, texts: list[str]) -> list[str]:
+        """The texts with ``CUT`` between words, each with the white space before it if that counts."""
+        if self._drops_space:
+            return [CUT.join(t.split()) for t in texts]
+        return [CUT.join(_PIECES(t)) if odd else t.replace(" ", CUT + " ").replace("\n", CUT + "\n")
+                for t, odd in zip(texts, oddly_spaced(texts))]
+
+    def each(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
+        whole = (*_SEPARATORS, *self._special)
+        for part in in_parts(texts):
+            self._known = self._known.renewed(_KEPT_WORDS)
+            alone = {i: self._whole(t) for i, t in enumerate(part) if t and any(s in t for s in whole)}
+            found = joined_ids(self._cut(["" if i in alone else t or "" for i, t in enumerate(part)]), self._known)
+            yield from (alone.get(i, ids) for i, ids in enumerate(found))
 
     def ids(self, text: str | None) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers; none for null."""
-        if not text:
-            return b""
-        if any(s in text for s in (*_SEPARATORS, *self._special)):
-            return self._whole(text)
-        if len(self._known) > _KEPT_WORDS:
-            self._known = _Words(self._word, dict(self._known))
-        if len(self._spaced) > _KEPT_WORDS:
-            self._spaced = _Words(self._after_space, dict(self._spaced))
-        if self._drops_space:
-            return b"".join(map(self._known.__getitem__, text.split()))
-        try:
-            return self._lines(text)
-        except _OddSpace:
-            return b"".join(map(self._known.__getitem__, _PIECES(text)))
+        """The ids of one text."""
+        return next(self.each([text]))
 
 
 @lru_cache(maxsize=2)

@@ -149,3 +149,14 @@ def test_damage_is_found():
         unpack_frame(bytes(frame), f["checksum"])
     with pytest.raises(ValueError, match="seek table"):
         read_tables(io.BytesIO(raw[:-1]), len(raw) - 1)
+
+
+def test_words_of_many_texts_are_encoded_once(tokenizer):
+    encoder, seen = TextEncoder(tokenizer), []
+    merge, whole_text = encoder._merge, encoder._whole
+    encoder._merge = lambda word: seen.append(word) or merge(word)
+    encoder._whole = lambda text: seen.append(text) or whole_text(text)
+    texts = ["so quickly&&& they ran***", "they ran so quickly$$$", None, "", "they ran\nso"] * 50  # made up for the test
+    assert [numbers(ids) for ids in encoder.each(texts)] == [plain_ids(tokenizer, t) for t in texts]
+    assert len(seen) == len(set(seen)) < 12
+    assert not any(word[-1:] in "&*$" and word[:1].isalpha() for word in seen)
