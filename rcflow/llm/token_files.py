@@ -129,8 +129,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         task, encoder = TaskContext.get(), text_encoder(tokenizer)
         where, path = open_folder(folder)
         name, attempt = f"tokens-{task.partitionId():06d}.zst", f"_attempt-{task.taskAttemptId()}"
-        rows = ((None if pd.isna(doc) else int(doc), encoder.ids(text) + end)
-                for batch in batches for doc, text in zip(batch["id"].array, batch["text"]))
+        rows = ((None if pd.isna(doc) else int(doc), ids + end)
+                for batch in batches for doc, ids in zip(batch["id"].array, encoder.each(batch["text"])))
         with where.open_output_stream(f"{path}/{attempt}") as out:
             n, frames = write_file(out, rows)
         where.move(f"{path}/{attempt}", f"{path}/{name}")
