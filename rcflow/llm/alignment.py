@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rcflow.llm.staging import staged
-from rcflow.llm.tokens import byte_letters, text_encoder
+from rcflow.llm.tokens import CUT, Words, byte_letters, joined_ids, oddly_spaced, text_encoder
 
 #: Tokens of the first tokenizer in one stretch of a text.
 STRETCH = 256
@@ -35,8 +35,8 @@ STRETCH = 256
 _AT_ONCE = 1 << 21
 #: Pairs of ids that are sent to all tasks (12 bytes each), and pairs that a task counts before it passes them on.
 COMMON_PAIRS, _COUNTED_PAIRS = 1 << 17, 1 << 20
-#: Words whose pieces a worker keeps.
-_KEPT_WORDS = 500_000
+#: Words whose pieces a worker keeps in each of two halves of its memory.
+_KEPT_WORDS = 250_000
 #: Spaces with what follows them up to the next space, a line feed, or what follows that.
 _SEGMENTS = re.compile(r" +[^ \n]*|\n|[^ \n]+").findall
 _B_BITS = 20
@@ -57,11 +57,13 @@ class PieceEncoder:
                                  for i, p in enumerate(pieces)], np.int64)
         self.bytes = [bytes([int(p[3:5], 16)]) if self._model.is_byte(i) else p.replace("▁", " ").encode()
                       for i, p in enumerate(pieces)]
-        self._known: dict[str, bytes] = {}
+        self._known = Words(self._segment)
 
     def _segment(self, segment: str) -> bytes:
         # The model puts a space before what it is given.
-        if segment == " ":
+        if not segment:
+            ids = []
+        elif segment == " ":
             ids = [self._model.piece_to_id("▁")]
         elif segment[0] == " ":
             ids = self._model.encode(segment[1:])
@@ -71,19 +73,19 @@ class PieceEncoder:
             ids = self._model.encode("\n" + segment)[2:]
         return np.array(ids, "<u4").tobytes()
 
+    def each(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of a space and each text."""
+        alone = {i: np.array(self._model.encode(t), np.uint32) for i, t in enumerate(texts)
+                 if not self._by_word or "▁" in t or CUT in t}
+        texts = ["" if i in alone else " " + t for i, t in enumerate(texts)]
+        cut = [CUT.join(_SEGMENTS(t)) if odd else t.replace(" ", CUT + " ").replace("\n", f"{CUT}\n{CUT}")
+               for t, odd in zip(texts, oddly_spaced(texts))]
+        self._known = self._known.renewed(_KEPT_WORDS)
+        return [alone.get(i, np.frombuffer(ids, "<u4")) for i, ids in enumerate(joined_ids(cut, self._known))]
+
     def ids(self, text: str) -> np.ndarray:
         """The ids of a space and ``text``."""
-        if not self._by_word or "▁" in text:
-            return np.array(self._model.encode(text), np.uint32)
-        if len(self._known) > _KEPT_WORDS:
-            self._known = {}
-        known, parts = self._known, []
-        for segment in _SEGMENTS(" " + text):
-            found = known.get(segment)
-            if found is None:
-                found = known[segment] = self._segment(segment)
-            parts.append(found)
-        return np.frombuffer(b"".join(parts), "<u4")
+        return self.each([text])[0]
 
 
 class ByteEncoder:
@@ -98,9 +100,9 @@ class ByteEncoder:
             self.bytes[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
         self.lengths = np.array([len(b) for b in self.bytes], np.int64)
 
-    def ids(self, text: str) -> np.ndarray:
-        """The ids of a space and ``text``."""
-        return np.frombuffer(self._encoder.ids(" " + text), "<u4")
+    def each(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of a space and each text."""
+        return [np.frombuffer(ids, "<u4") for ids in self._encoder.each(" " + t for t in texts)]
 
 
 @lru_cache(maxsize=2)
@@ -181,11 +183,12 @@ def align(texts: list[str | None], first: str, second: str) -> pd.DataFrame:
     encode_a, encode_b = _encoders(first, second)
     a, b = [], []
     none = np.zeros(0, np.uint32)
-    for text in texts:
-        ids_a, ids_b = none, none
-        if text:
+    filled = [t or "" for t in texts]
+    for text, ids_a, ids_b in zip(filled, encode_a.each(filled), encode_b.each(filled)):
+        if not text:
+            ids_a, ids_b = none, none
+        else:
             raw = (" " + text).encode()
-            ids_a, ids_b = encode_a.ids(text), encode_b.ids(text)
             if not (_same_bytes(ids_a, encode_a.bytes, raw) and _same_bytes(ids_b, encode_b.bytes, raw)):
                 ids_a, ids_b = none, none
         a.append(ids_a)
