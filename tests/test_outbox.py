@@ -1,8 +1,10 @@
 """Delivery to a receiver that refuses some documents. All documents are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from rcflow.sinks.http import DeliveryError, HttpTransport, post_documents
+from rcflow.sinks.http import DeliveryError, HttpTransport, RecordingTransport, post_documents
 from rcflow.sinks.outbox import Outbox
 
 
@@ -42,3 +44,12 @@ def test_posting_fails_after_all_were_tried(spark):
     with pytest.raises(DeliveryError, match="1 documents were refused, one of them with ConnectionError"):
         post_documents(docs(spark, "abc"), receiver("b"))
     post_documents(docs(spark, "ac"), receiver("b"))
+
+
+def test_large_documents_are_read_a_few_at_a_time(spark, tmp_path):
+    body = F.expr("array_join(transform(sequence(1, 40000), n -> sha2(concat_ws('-', id, n), 256)), '')")  # 2.5 MB that compress badly
+    docs = spark.range(6, numPartitions=1).select(F.lit("http://r.example/").alias("url"), body.alias("body"), F.col("id").cast("string").alias("idempotency_key"))
+    Outbox(str(tmp_path / "out"), RecordingTransport(str(tmp_path / "sent"))).deliver(docs.coalesce(1), stored=True)
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "out").rglob("*.parquet")]
+    groups = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(groups) == 6 and max(groups) <= 2
