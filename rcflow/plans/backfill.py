@@ -17,13 +17,13 @@ _PLACE = ["capture_file", "message_line"]
 def missing_messages(messages: DataFrame, log: DataFrame) -> DataFrame:
     """The first of the ``messages`` of each event that no record of ``log`` holds, whatever its topic.
 
-    Events are told apart by ``event_uuid``, which must not be null. Only ids
-    and places are compared; texts move once, when the firsts are picked.
+    Events are told apart by ``event_uuid``, which must not be null. All columns
+    go through the shuffle that finds the firsts, so leave texts out.
     """
     known = with_doc(log.select("value"), "value").select(string_field(F.col("doc"), "$.meta.id").alias("event_uuid"))
-    firsts = messages.groupBy("event_uuid").agg(F.min(F.struct(*_PLACE)).alias("first"))
-    lacking = firsts.join(known.where("event_uuid is not null").distinct(), "event_uuid", "left_anti")
-    return messages.join(lacking.select("first.*"), _PLACE, "left_semi")
+    others = [c for c in messages.columns if c not in (*_PLACE, "event_uuid")]
+    firsts = messages.groupBy("event_uuid").agg(F.min(F.struct(*_PLACE, *others)).alias("first"))
+    return firsts.join(known.where("event_uuid is not null").distinct(), "event_uuid", "left_anti").select("event_uuid", "first.*")
 
 
 def backfill_log(spark: SparkSession, lines: DataFrame, log_path: str, quarantine_path: str, clock_ms: int | None = None,
@@ -39,20 +39,23 @@ def backfill_log(spark: SparkSession, lines: DataFrame, log_path: str, quarantin
     checked = validated_messages(lines).withColumn("event_uuid", string_field(F.col("doc"), "$.meta.id"))
     checked = checked.withColumn("reason", F.coalesce("error", F.when(F.col("event_uuid").isNull(), BAD_ID)))
     staged = new_work_path(spark, "captured")
-    checked.select(*_PLACE, "data", "event_uuid", "reason").write.parquet(staged)
+    checked.select(*_PLACE, "data", "event_uuid", F.col("wiki").alias("topic"), "reason").write.parquet(staged)
     checked = spark.read.parquet(staged)
     rejected = checked.where("reason is not null").select(*_PLACE, "data", "reason")
     if has_table(spark, quarantine_path):
         rejected = rejected.join(spark.read.schema(rejected.schema).parquet(quarantine_path).select(*_PLACE), _PLACE, "left_anti")
     rejected.write.mode("append").parquet(quarantine_path)
 
-    missing = missing_messages(checked.where("reason is null").drop("reason"), read_file_log(spark, log_path))
-    encoded = encode_events(stamp_ingest_time(assign_sequence(ingest_fields(missing, keep_doc=True)), clock_ms))
-    found, ends = new_work_path(spark, "missing"), new_work_path(spark, "log-ends")
-    encoded.select("event_uuid", F.col("wiki").alias("topic"), F.col("seq").cast("string").alias("key"), "value",
-                   "producer_time").write.parquet(found)
-    log_ends(spark, log_path).write.parquet(ends)
+    accepted = checked.where("reason is null")
+    missing, found = new_work_path(spark, "missing"), new_work_path(spark, "found")
+    missing_messages(accepted.select(*_PLACE, "event_uuid", "topic"), read_file_log(spark, log_path)).write.parquet(missing)
+    # Events get their places in the log before their texts are fetched, which are thus joined and parsed once.
+    numbered = assign_sequence(spark.read.parquet(missing)).withColumn("key", F.col("seq").cast("string"))
+    placed = assign_log_positions(numbered, partitions, starts=log_ends(spark, log_path), keep=[*_PLACE, "event_uuid"])
+    texts = accepted.select(*_PLACE, "data").join(placed.drop("key", "timestamp"), _PLACE)
+    encoded = encode_events(stamp_ingest_time(ingest_fields(texts, keep_doc=True), clock_ms))
+    encoded.select("event_uuid", F.lit(None).cast("string").alias("key"), "value", "topic", "partition", "offset",
+                   F.timestamp_millis("producer_time").alias("timestamp")).write.parquet(found)
     new = spark.read.parquet(found)
-    placed = assign_log_positions(new, partitions, F.timestamp_millis("producer_time"), starts=spark.read.parquet(ends))
-    write_records(placed.withColumn("key", F.lit(None).cast("string")), log_path)
+    write_records(new, log_path)
     return new.select("event_uuid", "topic", "value")
