build_page_table: read each event field once

Symptom: Most of the CPU time of build_page_table goes into the stage that reads events from the log.
Evidence: Filters on title, revision and time were pushed below the columns they use, so each took its fields from the JSON document again; the time alone was looked up about a dozen times. That stage took 35 CPU seconds over 503,498 records.
Fix: The fields that a job asks for are read once per event and filters use the results. The time is looked up as an integer and then checked for its range.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 591 -> 548 s, shuffle 1.42 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2790 -> 1961 s, shuffle 6.82 -> 8.13 GB, spill 0.00 -> 0.00 GB, read 8.13 -> 8.15 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 707 -> 589 s, shuffle 1.15 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rcflow.functions.time import floor_time
-from rcflow.operators.validate import reader_fields
+from rcflow.operators.validate import computed_once, reader_fields
 from rcflow.sources.log import LOG_KEY
 
 FieldFn = Callable[[Column], Column]
@@ -53,13 +53,14 @@ def reader_events(
                                          F.col("offset").cast("string"), F.lit(": "), F.col("error")))
         fields = fields.withColumn("error", F.when(F.col("error").isNotNull(), failure.cast("string")))
     fields = fields.where(F.col("error").isNull())
-    cols = [*LOG_KEY, "timestamp", "type", "modality", "server_name", *keep]
-    extras = [fn(F.col("doc")).alias(name) for name, fn in (extra or {}).items()]
+    if extra:  # callers filter on these, and would otherwise read them from the document again for each filter
+        fields = computed_once(fields, **{name: fn(F.col("doc")) for name, fn in extra.items()})
+    cols = [*LOG_KEY, "timestamp", "type", "modality", "server_name", *keep, *(extra or {})]
     if with_json:
         # An accepted value is exactly one strict JSON object, so its text is
         # embedded as is (no re-serialisation).
-        extras.append(F.col("value").alias("event_json"))
-    out = fields.select(*cols, *extras)
+        cols.append(F.col("value").alias("event_json"))
+    out = fields.select(*cols)
     if dedup:
         # Rows sharing a record key are exact copies, so a distinct over the
         # narrow row equals de-duplication by key and runs as a hash aggregate.

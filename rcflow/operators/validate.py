@@ -60,11 +60,11 @@ def reader_error(doc: Column, type_: Column, modality: Column, server_name: Colu
 
 def with_doc(df: DataFrame, text_col: str, name: str = "doc") -> DataFrame:
     """Add ``name``: ``text_col`` parsed as a strict JSON object (NULL otherwise), parsing it once."""
-    wrapped = _generated(df, **{f"_{name}_array": object_in_array(F.col(text_col))})
+    wrapped = computed_once(df, **{f"_{name}_array": object_in_array(F.col(text_col))})
     return wrapped.withColumn(name, first_object(F.col(f"_{name}_array"))).drop(f"_{name}_array")
 
 
-def _generated(df: DataFrame, **columns: Column) -> DataFrame:
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns through a one-row generator.
 
     Filters on the new columns cannot be pushed below a generator, so an
@@ -86,7 +86,7 @@ def reader_fields(df: DataFrame, profile: str = "summary", value_col: str = "val
     _check_profile(profile)
     parsed = with_doc(df, value_col)
     doc = F.col("doc")
-    out = _generated(
+    out = computed_once(
         parsed,
         type=string_field(doc, "$.type"),
         modality=string_field(doc, "$.modality"),
@@ -102,7 +102,7 @@ def reader_fields_by_profile(df: DataFrame, profiles=PROFILES, value_col: str =
     """Add ``type, modality, server_name`` and ``error_<profile>`` for several profiles, parsing once."""
     parsed = with_doc(df, value_col)
     doc = F.col("doc")
-    out = _generated(
+    out = computed_once(
         parsed,
         type=string_field(doc, "$.type"),
         modality=string_field(doc, "$.modality"),
@@ -117,7 +117,7 @@ def reader_fields_by_profile(df: DataFrame, profiles=PROFILES, value_col: str =
 def ingest_fields(df: DataFrame, data_col: str = "data", keep_doc: bool = False) -> DataFrame:
     """Add ``wiki`` and ``error`` for ingest: a strict JSON object with a non-empty string ``wiki``."""
     parsed = with_doc(df, data_col)
-    out = _generated(parsed, wiki=string_field(F.col("doc"), "$.wiki"))
+    out = computed_once(parsed, wiki=string_field(F.col("doc"), "$.wiki"))
     err = (
         F.when(F.col("doc").isNull(), NOT_OBJECT)
         .when(F.col("wiki").isNull(), BAD_WIKI)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rcflow.functions.json import epoch_seconds_field, integer_field, string_field
+from rcflow.functions.json import MAX_EPOCH_S, MIN_EPOCH_S, integer_field, string_field
 from rcflow.operators.events import reader_events
 from rcflow.session import new_work_path
 from rcflow.sinks.log import has_table
@@ -27,11 +27,11 @@ PARTS = 64
 
 def page_changes(log: DataFrame) -> DataFrame:
     """Revisions, and deletions with a null ``revision``, among the accepted events; copies of a record are left in."""
-    seconds = lambda doc: F.when(integer_field(doc, "$.timestamp").isNotNull(), epoch_seconds_field(doc, "$.timestamp")).cast("bigint")
     fields = {"title": lambda doc: string_field(doc, "$.title"), "revision": lambda doc: integer_field(doc, "$.revision.new"),
               "length": lambda doc: integer_field(doc, "$.length.new"), "editor": lambda doc: string_field(doc, "$.user"),
-              "seconds": seconds, "action": lambda doc: string_field(doc, "$.log_action")}
+              "seconds": lambda doc: integer_field(doc, "$.timestamp"), "action": lambda doc: string_field(doc, "$.log_action")}
     events = reader_events(log, "summary", interval=None, dedup=False, extra=fields).where("title is not null")
+    events = events.withColumn("seconds", F.when(F.col("seconds").between(MIN_EPOCH_S, MAX_EPOCH_S), F.col("seconds")))
     edits = F.col("type").isin("edit", "new") & F.col("revision").isNotNull()
     deletions = (F.col("type") == "log") & (F.col("action") == "delete") & F.col("seconds").isNotNull()
     return events.where(edits | deletions).select(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute as B
-from rcflow.plans.page_table import load_pages, read_pages
+from rcflow.plans.page_table import load_pages, page_changes, read_pages
 from rcflow.sources.log import read_log
 from rows import log_rows
 from test_against_python import _ms
@@ -70,6 +70,20 @@ def test_late_records_move_revisions_between_pages(spark, tmp_path):
     assert {k: v[5] for k, v in found(spark, path).items()} == {("a/b %", "New"): False, ("a/b %", "Old"): False, ("7", "p "): True, ("7", "p"): False}
 
 
+def test_only_whole_seconds_that_a_timestamp_holds_are_times(spark, tmp_path):
+    times = [100, -62135596800, 253402300799, 253402300800, 2**62, 100.5, "100", None]
+    rows = [("a", 0, i, i, event(title=f"P{i}", revision=i, at=at)) for i, at in enumerate(times)]
+    load_pages(spark, log_rows(spark, rows + rows[:2]), str(tmp_path / "pages"))
+    got = read_pages(spark, str(tmp_path / "pages")).select("title", F.unix_seconds("edited_at"), "revisions").collect()
+    assert {r[0]: tuple(r[1:]) for r in got} == {f"P{i}": (at if i < 3 else None, 1) for i, at in enumerate(times)} and len(got) == len(times)
+
+
+def test_each_field_is_read_once(spark):
+    plan = page_changes(log_rows(spark, [("a", 0, 1, 1, event())]))._jdf.queryExecution().executedPlan().toString()
+    # For its kind and for its value, however many filters use it.
+    assert {f: plan.count(f"$.{f},") for f in ("title", "timestamp", "revision.new", "log_action")} == dict.fromkeys(("title", "timestamp", "revision.new", "log_action"), 2)
+
+
 def test_nothing_to_load(spark, tmp_path):
     load_pages(spark, log_rows(spark, [("a", 0, 1, 1, None)]), str(tmp_path / "pages"))
     assert read_pages(spark, str(tmp_path / "pages")).collect() == []
