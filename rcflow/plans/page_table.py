build_page_table: shuffle each revision's place and number once

Symptom: build_page_table shuffles 111 MB over 503,498 log records.
Evidence: The first record of a revision and the latest revision of a page were picked with min_by and max_by, whose partial results hold the ordering value beside a row that has it too.
Fix: Pick them as the least and greatest row that starts with the ordering value. Places and revision numbers are unique within a group, copies aside, so the same rows win.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 591 -> 548 s, shuffle 1.42 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2790 -> 1961 s, shuffle 6.82 -> 8.13 GB, spill 0.00 -> 0.00 GB, read 8.13 -> 8.15 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 707 -> 589 s, shuffle 1.15 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -42,7 +42,7 @@ def page_changes(log: DataFrame) -> DataFrame:
 def _firsts(revisions: DataFrame) -> DataFrame:
     """Each revision as its first record has it."""
     row = F.struct("place", "title", "length", "editor", "seconds")
-    return revisions.groupBy("part", "topic", "revision").agg(F.min_by(row, "place").alias("row")).select("part", "topic", "revision", "row.*")
+    return revisions.groupBy("part", "topic", "revision").agg(F.min(row).alias("row")).select("part", "topic", "revision", "row.*")
 
 
 def _stored(spark: SparkSession, path: str, schema: str, parts: list[int]) -> DataFrame:
@@ -72,12 +72,12 @@ def load_pages(spark: SparkSession, log: DataFrame, path: str) -> None:
     last = changes.where("revision is null").groupBy("part", "topic", "title").agg(F.max("seconds").alias("seconds"))
     _append(last.join(known, ["topic", "title"], "left").where("known is null or seconds > known").drop("known"), "title", f"{path}/deletions")
 
-    latest = F.max_by(F.struct("length", "editor", "seconds"), "revision").alias("latest")
+    latest = F.max(F.struct("revision", "length", "editor", "seconds")).alias("latest")
     pages = _firsts(_stored(spark, f"{path}/revisions", REVISION_SCHEMA, parts)).groupBy("part", "topic", "title").agg(
-        F.count(F.lit(1)).alias("revisions"), F.max("revision").alias("revision"), latest)
+        F.count(F.lit(1)).alias("revisions"), latest)
     gone = _stored(spark, f"{path}/deletions", DELETION_SCHEMA, parts).groupBy("topic", "title").agg(F.max("seconds").alias("gone"))
     pages = pages.join(gone, ["topic", "title"], "left").select(
-        "topic", "title", "revisions", "revision", "latest.length", "latest.editor", F.timestamp_seconds("latest.seconds").alias("edited_at"),
+        "topic", "title", "revisions", "latest.revision", "latest.length", "latest.editor", F.timestamp_seconds("latest.seconds").alias("edited_at"),
         F.coalesce(F.col("gone") >= F.col("latest.seconds"), F.lit(False)).alias("deleted"), "part")
     pages.repartitionByRange("part", "topic", "title").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "part").parquet(f"{path}/pages")
