@@ -10,3 +10,16 @@ def log_rows(spark, rows):
     ]
     return spark.createDataFrame(
         data, "key STRING, value STRING, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
+
+
+def counted(df, column):
+    """``df``, and an accumulator that counts how often a value of its text ``column`` is read."""
+    from pyspark.sql import functions as F
+
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    return df.withColumn(column, F.udf(read, "string")(column)), reads
