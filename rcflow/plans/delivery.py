ingest_capture_to_log: check and encode messages once

Symptom: ingest_capture_to_log shuffles 308 MB and reads 1,723,983 rows for 99,479 stored records.
Evidence: The quarantine, the numbering of messages and the counts behind both numberings each put the messages together and parsed them again, four times in all.
Fix: The ingest keeps the checked and encoded messages in its work folder; quarantine and log are written from there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 741 -> 566 s, shuffle 2.38 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.72 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 2396 -> 1359 s, shuffle 14.41 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 4.37 GB, longest task 15 -> 25 s, peak JVM execution memory of a task 337 -> 337 MB; with hot keys, at 1 GB of input CPU 649 -> 435 s, shuffle 1.64 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.51 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -46,7 +46,7 @@ def write_topics(spark: SparkSession, records: DataFrame, path: str, partitions:
 def ingest_to_log(spark: SparkSession, lines: DataFrame, log_path: str, quarantine_path: str,
                   clock_ms: int | str | None = None, partitions: int = 1) -> DataFrame:
     """Ingest capture lines into the file log and quarantine; return the stored log records."""
-    records, rejected = ingest_captures(lines, clock_ms)
+    records, rejected = ingest_captures(lines, clock_ms, work_path=new_work_path(spark, "messages"))
     rejected.write.mode("append").parquet(quarantine_path)
     return write_topics(spark, records, log_path, partitions)
 
