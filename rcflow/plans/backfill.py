@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rcflow.functions.json import string_field
-from rcflow.operators.validate import BAD_ID, ingest_fields, with_doc
+from rcflow.operators.validate import BAD_ID, computed_once, ingest_fields, with_doc
 from rcflow.plans.ingest import assign_sequence, encode_events, stamp_ingest_time, validated_messages
 from rcflow.session import new_work_path
 from rcflow.sinks.log import assign_log_positions, has_table, log_ends, read_file_log, write_records
@@ -20,7 +20,7 @@ def missing_messages(messages: DataFrame, log: DataFrame) -> DataFrame:
     Events are told apart by ``event_uuid``, which must not be null. All columns
     go through the shuffle that finds the firsts, so leave texts out.
     """
-    known = with_doc(log.select("value"), "value").select(string_field(F.col("doc"), "$.meta.id").alias("event_uuid"))
+    known = computed_once(with_doc(log.select("value"), "value"), event_uuid=string_field(F.col("doc"), "$.meta.id")).select("event_uuid")
     others = [c for c in messages.columns if c not in (*_PLACE, "event_uuid")]
     firsts = messages.groupBy("event_uuid").agg(F.min(F.struct(*_PLACE, *others)).alias("first"))
     return firsts.join(known.where("event_uuid is not null").distinct(), "event_uuid", "left_anti").select("event_uuid", "first.*")
